@@ -48,3 +48,19 @@ def round_money(c: Column | str, places: int = 2) -> Column:
 def mean_of(total: Column | str, count: Column | str) -> Column:
     """Mean as a double: the exact total turned into a double, over the count."""
     return as_double(total) / _col(count).cast(T.DoubleType())
+
+
+def rounded_mean_column(total: str, count: str, places: int = 2) -> Column:
+    """Exact mean of a fixed-point column, rounded half away from zero.
+
+    ``total`` names an exact decimal sum whose scale is at most ``places`` and
+    ``count`` the number of summed values.  Integer division on the scaled sum
+    avoids the double rounding a decimal quotient of limited scale can
+    introduce.  NULL when ``count`` is 0.
+    """
+    scale = 10**places
+    units = f"CAST({total} * {scale} AS DECIMAL(38,0))"
+    n = f"CAST(NULLIF({count}, 0) AS DECIMAL(38,0))"
+    magnitude = f"((2 * ABS({units}) + {n}) DIV (2 * {n}))"
+    rounded = f"CASE WHEN {units} < 0 THEN -{magnitude} ELSE {magnitude} END"
+    return F.expr(f"CAST(CAST({rounded} AS DECIMAL(38,0)) / {scale} AS DECIMAL(38,{places}))")

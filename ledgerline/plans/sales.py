@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_iso_date
-from ledgerline.functions.money import as_double, exact, exact_sum, mean_of, round_money
+from ledgerline.functions.money import as_double, exact_sum, mean_of, round_money
 from ledgerline.operators.joins import join_distinct
 from ledgerline.operators.ranking import global_rank, number_within, rank_at_most
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "country", "city", "state", "postal_code", "region"]
@@ -145,9 +146,26 @@ def sales_normalize(spark: SparkSession, data_dir: str, target_dir: str | None =
 # ---------------------------------------------------------------------------
 
 
-def _lines_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def order_lines_of(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct order lines, narrowed to ``columns`` (the line id is always kept).
+
+    The extract promises that rows sharing a ``row_id`` are copies, so a
+    projection that keeps the id still has exactly one row per distinct line.
+    De-duplicating the narrow projection shuffles only the columns a query
+    reads instead of all eleven.
+    """
+    if columns is None:
+        return normalize_orders_of(raw)
+    return conform_orders(raw).select("id", *[c for c in columns if c != "id"]).distinct()
+
+
+def _lines_and_names(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     raw = _raw(spark, data_dir)
-    return normalize_orders_of(raw), customer_names_of(raw)
+    return order_lines_of(raw, columns), customer_names_of(raw)
+
+
+SALES = ["customer_id", "sales"]
+LINE_DETAIL = ["customer_id", "order_id", "sales"]
 
 
 def _totals_by_customer(lines: DataFrame, keep_null_id: bool = False) -> DataFrame:
@@ -161,15 +179,17 @@ def _line_mean(lines: DataFrame):
     return lines.select(mean_of(exact_sum("sales"), F.count("sales"))).scalar()
 
 
-def lines_above_average_of(lines: DataFrame) -> DataFrame:
-    mean = _line_mean(lines)
+def lines_above_average_of(lines: DataFrame, line_sales: DataFrame | None = None) -> DataFrame:
+    """``line_sales`` (default ``lines``) supplies the mean; pass a narrow
+    (id, sales) projection so the mean's de-duplication shuffles two columns."""
+    mean = _line_mean(line_sales if line_sales is not None else lines)
     return lines.where(F.col("sales") > mean).withColumn("avg_sales", round_money(mean))
 
 
 def lines_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sales exceed the mean line, with the rounded mean."""
-    lines, _ = _lines_and_names(spark, data_dir)
-    return lines_above_average_of(lines)
+    raw = _raw(spark, data_dir)
+    return lines_above_average_of(order_lines_of(raw), order_lines_of(raw, ["sales"]))
 
 
 def customer_max_lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -191,7 +211,7 @@ def customer_max_lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customer_max_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, LINE_DETAIL)
     return customer_max_lines_of(lines, names)
 
 
@@ -204,14 +224,25 @@ def customer_totals_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded total sales per customer name row."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return customer_totals_of(lines, names)
 
 
 def customers_above_line_average_of(lines: DataFrame, names: DataFrame) -> DataFrame:
-    mean = _line_mean(lines)
+    """Customers whose rounded total exceeds the mean line.
+
+    One per-customer aggregate (NULL id included) yields both the customer
+    totals and the line mean (all sales over all sales counted), so the lines
+    are de-duplicated and shuffled once; the small aggregate is checkpointed
+    because it is read twice.
+    """
+    per = reliable_checkpoint(
+        lines.groupBy("customer_id").agg(exact_sum("sales").alias("_total"), F.count("sales").alias("_n"))
+    )
+    mean = per.select(mean_of(F.sum("_total"), F.sum("_n"))).scalar()
+    totals = join_distinct(per.where(F.col("customer_id").isNotNull()), names, "customer_id", ["customer_name"])
     return (
-        customer_totals_of(lines, names)
+        totals.select("customer_id", "customer_name", round_money("_total").alias("total_sales"))
         .where(F.col("total_sales") > mean)
         .withColumn("avg_sales", round_money(mean))
         .orderBy("customer_id")
@@ -220,7 +251,7 @@ def customers_above_line_average_of(lines: DataFrame, names: DataFrame) -> DataF
 
 def customers_above_line_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose rounded total exceeds the mean sales of one line."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return customers_above_line_average_of(lines, names)
 
 
@@ -229,9 +260,9 @@ def customers_above_average_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
     The NULL customer_id forms one group and takes part in the mean, but
     never matches a name.  The per-customer totals are read twice (mean and
-    filter); Spark reuses the one aggregation exchange for both.
+    filter), so they are checkpointed once instead of recomputing the lines.
     """
-    totals = _totals_by_customer(lines, keep_null_id=True)
+    totals = reliable_checkpoint(_totals_by_customer(lines, keep_null_id=True))
     mean = totals.select(mean_of(F.sum("_total"), F.count("_total"))).scalar()
     above = totals.where(as_double("_total") > mean)
     return join_distinct(above, names, "customer_id", ["customer_name"]).select(
@@ -240,7 +271,7 @@ def customers_above_average_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return customers_above_average_of(lines, names)
 
 
@@ -257,7 +288,7 @@ def customer_max_value_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def customer_max_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest single line value per customer name row."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return customer_max_value_of(lines, names)
 
 
@@ -277,7 +308,7 @@ def single_order_customers_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def single_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with exactly one line (an order of two lines is two)."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, ["customer_id", "order_id"])
     return single_order_customers_of(lines, names)
 
 
@@ -296,7 +327,7 @@ def customer_rank_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return customer_rank_of(lines, names)
 
 
@@ -321,7 +352,7 @@ def customer_line_numbers_of(lines: DataFrame, names: DataFrame, sample_from: Da
 def customer_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return customer_line_numbers_of(
-        normalize_orders_of(raw), customer_names_of(raw), sample_from=raw.select("sales")
+        order_lines_of(raw, LINE_DETAIL), customer_names_of(raw), sample_from=raw.select("sales")
     )
 
 
@@ -339,7 +370,7 @@ def top_ranked_customers_of(lines: DataFrame, names: DataFrame, k: int = 3) -> D
 
 
 def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return top_ranked_customers_of(lines, names, k)
 
 
@@ -357,7 +388,7 @@ def sales_leaderboard_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end from the raw extract: normalize, sum, join names, rank."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return sales_leaderboard_of(lines, names)
 
 
@@ -369,13 +400,13 @@ def _named_totals_sorted(lines: DataFrame, names: DataFrame, ascending: bool, k:
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` name rows with the highest rounded totals (ties cut)."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return _named_totals_sorted(lines, names, ascending=False, k=k)
 
 
 def bottom_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` name rows with the lowest rounded totals (ties cut)."""
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, SALES)
     return _named_totals_sorted(lines, names, ascending=True, k=k)
 
 
@@ -399,7 +430,7 @@ def sales_customer_summary_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def sales_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, names = _lines_and_names(spark, data_dir)
+    lines, names = _lines_and_names(spark, data_dir, LINE_DETAIL)
     return sales_customer_summary_of(lines, names)
 
 

@@ -24,6 +24,8 @@ table and is used by the tests as an independent check.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ from ledgerline.functions.dates import parse_iso_date
 from ledgerline.functions.money import as_double, exact_sum, mean_of, round_money
 from ledgerline.operators.joins import join_distinct
 from ledgerline.operators.ranking import global_rank, number_within, rank_at_most
-from ledgerline.session import reliable_checkpoint
+from ledgerline.session import reliable_checkpoint, work_dir
+from ledgerline.sources.schemas import SALES_CUSTOMERS, SALES_ORDERS, SALES_PRODUCTS
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.warehouse import create_database, create_table, insert_select
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 ORDER_COLUMNS = [
@@ -107,34 +111,38 @@ def normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_products_of(_raw(spark, data_dir))
 
 
-def write_normalized(raw: DataFrame, target_dir: str) -> dict[str, str]:
-    """Write the customers, orders and products tables under ``target_dir``.
+def write_normalized(raw: DataFrame, database: str, location: str) -> dict[str, str]:
+    """Create the customers, orders and products tables of ``database`` (stored
+    under ``location``) with declared types, and fill them from the extract.
 
-    Each table is written with overwrite semantics, so a rerun (or a rerun
-    after a stop part-way) replaces the tables instead of doubling them.
-    Returns the path of each table.
+    Each table is filled with an overwriting insert, so a rerun (or a rerun
+    after a stop part-way) replaces the rows instead of doubling them.
+    Returns the qualified name of each table.
     """
-    paths = {}
-    for name, frame in (
-        ("customers", normalize_customers_of(raw)),
-        ("orders", normalize_orders_of(raw)),
-        ("products", normalize_products_of(raw)),
+    spark = raw.sparkSession
+    create_database(spark, database, location)
+    names = {}
+    for name, schema, frame in (
+        ("customers", SALES_CUSTOMERS, normalize_customers_of(raw)),
+        ("orders", SALES_ORDERS, normalize_orders_of(raw)),
+        ("products", SALES_PRODUCTS, normalize_products_of(raw)),
     ):
-        path = f"{target_dir.rstrip('/')}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+        full = f"{database}.{name}"
+        if not spark.catalog.tableExists(full):
+            create_table(spark, database, name, schema, f"{location.rstrip('/')}/{name}")
+        insert_select(frame, full, overwrite=True)
+        names[name] = full
+    return names
 
 
-def sales_normalize(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def sales_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the three normalized tables and report their row counts."""
-    from ledgerline.session import work_dir
-
-    target = target_dir or work_dir(spark, "sales-normalized")
-    paths = write_normalized(_raw(spark, data_dir), target)
+    target = location or work_dir(spark, "sales-normalized")
+    database = "sales_" + os.path.basename(target.rstrip("/")).replace("-", "_")
+    tables = write_normalized(_raw(spark, data_dir), database, target)
     counts = None
-    for name, path in paths.items():
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name, full in tables.items():
+        c = spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = c if counts is None else counts.unionByName(c)

@@ -218,3 +218,40 @@ ORDER_ITEMS_SPEC = TableSpec(
 SHOP_SPECS: dict[str, TableSpec] = {
     s.name: s for s in (CUSTOMERS_SPEC, PRODUCTS_SPEC, ORDERS_SPEC, ORDER_ITEMS_SPEC)
 }
+
+
+# ---------------------------------------------------------------------------
+# Tables split out of the sales extract.
+# ---------------------------------------------------------------------------
+
+SALES_CUSTOMERS = _struct(
+    ("customer_id", STR),
+    ("customer_name", STR),
+    ("segment", STR),
+    ("country", STR),
+    ("city", STR),
+    ("state", STR),
+    ("postal_code", INT),
+    ("region", STR),
+)
+
+SALES_ORDERS = _struct(
+    ("id", LONG),
+    ("order_id", STR),
+    ("order_date", DATE),
+    ("ship_date", DATE),
+    ("ship_mode", STR),
+    ("customer_id", STR),
+    ("product_id", STR),
+    ("sales", DBL),
+    ("quantity", INT),
+    ("discount", DBL),
+    ("profit", DBL),
+)
+
+SALES_PRODUCTS = _struct(
+    ("product_id", STR),
+    ("product_name", STR),
+    ("category", STR),
+    ("sub_category", STR),
+)

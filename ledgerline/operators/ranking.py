@@ -166,3 +166,31 @@ def rank_at_most(df: DataFrame, value: str, k: int, out: str = "rank") -> DataFr
     """
     w = Window.orderBy(F.col(value).desc_nulls_last())
     return df.withColumn(out, F.rank().over(w)).where(F.col(out) <= k)
+
+
+def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str = "group_max") -> DataFrame:
+    """Rows whose ``value`` equals the largest non-NULL value of their
+    ``keys`` group, ties kept; rows with a NULL key or value never qualify.
+
+    The per-group maximum is combined map-side; rows are matched back on
+    (keys, value), which hashes a hot group's rows by value across tasks
+    instead of sending the whole group to one.
+    """
+    keys = list(keys)
+    valid = df.where(F.col(value).isNotNull())
+    for k in keys:
+        valid = valid.where(F.col(k).isNotNull())
+    highest = valid.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.max(value).alias(out))
+    on = F.col(value) == F.col(out)
+    for k in keys:
+        on = on & (F.col(k) == F.col(f"_g_{k}"))
+    return valid.join(highest, on).drop(*[f"_g_{k}" for k in keys])
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` (ties at the cut are cut).
+
+    Planned as a partial top-k per task followed by one small merge, never
+    a full sort of the input.
+    """
+    return df.orderBy(*order).limit(k)

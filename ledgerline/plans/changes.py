@@ -4,8 +4,10 @@ updates, order placement and a validated load.
 Spark's Parquet tables have no transactions, UPDATE or MERGE, and do not
 enforce keys.  Every change here therefore builds the complete new version
 of each affected table as a DataFrame, checks the rules set-wise, and writes
-the new versions to fresh folders.  A rejected batch contributes nothing, and
-a rerun rebuilds the same tables instead of applying anything twice.
+the new versions to fresh folders; writing into an existing folder is an
+error, so nothing already stored is ever replaced or deleted.  A rejected
+batch contributes nothing, and a rerun builds the same tables in a new folder
+instead of applying anything twice.
 
 Batch order dependencies (a key added by an earlier accepted batch, stock used
 up by one) are resolved by ``ledgerline.operators.batches.resolve_in_order``.
@@ -45,7 +47,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write a new table at ``path``; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -76,7 +79,7 @@ def append_rows(target: str, rows: DataFrame, columns: list[str]) -> None:
 def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the customers table, append every sign-up row unchecked, return it."""
     target = out_dir or work_dir(spark, "customers-appended")
-    _t(spark, data_dir, "shop_customers").write.mode("overwrite").parquet(target)
+    _t(spark, data_dir, "shop_customers").write.mode("errorifexists").parquet(target)
     signups = _t(spark, data_dir, "customer_signups").drop("batch_id")
     append_rows(target, signups, SHOP_CUSTOMERS.fieldNames())
     return spark.read.schema(SHOP_CUSTOMERS).parquet(target)
@@ -223,10 +226,10 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
             for c in SHOP_CUSTOMERS.fieldNames()
         ]
     )
-    customers.unionByName(accepted).write.mode("overwrite").parquet(os.path.join(out_dir, "customers"))
+    customers.unionByName(accepted).write.mode("errorifexists").parquet(os.path.join(out_dir, "customers"))
     _union([violations, _dynamic_rejections(batches, verdict)]).join(
         verdict.where(~F.col("accepted")), "batch_id", "left_semi"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
+    ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
     return _report(batches, verdict)
 
 
@@ -264,10 +267,10 @@ def checked_append_products_of(products: DataFrame, submissions: DataFrame, out_
     )
     verdict = resolve_in_order(batches, rules)
     accepted = subs.join(verdict.where("accepted"), "batch_id", "left_semi").select(*SHOP_PRODUCTS.fieldNames())
-    products.unionByName(accepted).write.mode("overwrite").parquet(os.path.join(out_dir, "products"))
+    products.unionByName(accepted).write.mode("errorifexists").parquet(os.path.join(out_dir, "products"))
     _union([violations, _dynamic_rejections(batches, verdict)]).join(
         verdict.where(~F.col("accepted")), "batch_id", "left_semi"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
+    ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
     return _report(batches, verdict)
 
 
@@ -374,12 +377,12 @@ def place_order_batches_of(
     added_orders = new_orders.join(accepted, "batch_id", "left_semi").select(*SHOP_ORDERS.fieldNames())
     added_items = new_items.join(accepted, "batch_id", "left_semi").select(*SHOP_ORDER_ITEMS.fieldNames())
     used = added_items.groupBy("product_id").agg(F.sum("quantity").alias("delta"))
-    orders.unionByName(added_orders).write.mode("overwrite").parquet(os.path.join(out_dir, "orders"))
-    items.unionByName(added_items).write.mode("overwrite").parquet(os.path.join(out_dir, "items"))
-    apply_deltas(products, used, "product_id", "stock_qty").write.mode("overwrite").parquet(os.path.join(out_dir, "products"))
+    orders.unionByName(added_orders).write.mode("errorifexists").parquet(os.path.join(out_dir, "orders"))
+    items.unionByName(added_items).write.mode("errorifexists").parquet(os.path.join(out_dir, "items"))
+    apply_deltas(products, used, "product_id", "stock_qty").write.mode("errorifexists").parquet(os.path.join(out_dir, "products"))
     _union([violations, _dynamic_rejections(batches, verdict)]).join(
         verdict.where(~F.col("accepted")), "batch_id", "left_semi"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
+    ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
 
     return batches.join(verdict, "batch_id").select(
         "batch_id",
@@ -454,7 +457,7 @@ def validated_load(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         tagged = reliable_batches(tagged)
         good = tagged.where(F.size("_failed") == 0).select(*spec.schema.fieldNames())
         bad = tagged.where(F.size("_failed") > 0)
-        good.write.mode("overwrite").parquet(os.path.join(out_dir, spec.name))
+        good.write.mode("errorifexists").parquet(os.path.join(out_dir, spec.name))
         loaded[spec.name] = spark.read.schema(spec.schema).parquet(os.path.join(out_dir, spec.name))
         quarantines.append(
             bad.select(
@@ -477,7 +480,7 @@ def validated_load(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
                 (F.col("_distinct") - F.col("rows_loaded")).alias("rows_quarantined"),
             )
         )
-    _union(quarantines).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    _union(quarantines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     return _union(reports)
 
 

@@ -32,7 +32,7 @@ def write_clustered(
     (
         df.repartitionByRange(n, *cluster_by)
         .sortWithinPartitions(*cluster_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(*partition_by)
         .parquet(path)
     )

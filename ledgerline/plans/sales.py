@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_iso_date
 from ledgerline.functions.money import as_double, exact_sum, mean_of, round_money
 from ledgerline.operators.joins import join_distinct
-from ledgerline.operators.ranking import global_rank, number_within, rank_at_most
-from ledgerline.session import reliable_checkpoint, work_dir
+from ledgerline.operators.ranking import global_rank, number_within, rank_at_most, rows_at_group_max, top_k
+from ledgerline.session import new_version_path, reliable_checkpoint, work_dir
 from ledgerline.sources.schemas import SALES_CUSTOMERS, SALES_ORDERS, SALES_PRODUCTS
 from ledgerline.sources.tables import read_table
-from ledgerline.sources.warehouse import create_database, create_table, insert_select
+from ledgerline.sources.warehouse import create_database, create_table, publish_version
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 ORDER_COLUMNS = [
@@ -115,8 +115,9 @@ def write_normalized(raw: DataFrame, database: str, location: str) -> dict[str,
     """Create the customers, orders and products tables of ``database`` (stored
     under ``location``) with declared types, and fill them from the extract.
 
-    Each table is filled with an overwriting insert, so a rerun (or a rerun
-    after a stop part-way) replaces the rows instead of doubling them.
+    Each table's rows are published as a new version folder and the table is
+    pointed at it, so a rerun (or a rerun after a stop part-way) gives the
+    same tables instead of doubled ones, and no earlier file is deleted.
     Returns the qualified name of each table.
     """
     spark = raw.sparkSession
@@ -128,9 +129,10 @@ def write_normalized(raw: DataFrame, database: str, location: str) -> dict[str,
         ("products", SALES_PRODUCTS, normalize_products_of(raw)),
     ):
         full = f"{database}.{name}"
+        table_dir = f"{location.rstrip('/')}/{name}"
         if not spark.catalog.tableExists(full):
-            create_table(spark, database, name, schema, f"{location.rstrip('/')}/{name}")
-        insert_select(frame, full, overwrite=True)
+            create_table(spark, database, name, schema, new_version_path(table_dir))
+        publish_version(frame, full, table_dir)
         names[name] = full
     return names
 
@@ -207,10 +209,7 @@ def customer_max_lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
     back on (customer_id, sales) hashes the hot customer's lines by value, so
     no task receives all of one customer's lines.
     """
-    valid = lines.where(F.col("customer_id").isNotNull() & F.col("sales").isNotNull())
-    highest = valid.groupBy(F.col("customer_id").alias("_cid")).agg(F.max("sales").alias("highest_sale"))
-    on = (F.col("customer_id") == F.col("_cid")) & (F.col("sales") == F.col("highest_sale"))
-    top = valid.join(highest, on).drop("_cid")
+    top = rows_at_group_max(lines, ["customer_id"], "sales", out="highest_sale")
     return (
         join_distinct(top, names, "customer_id", ["customer_name"])
         .select("customer_id", "customer_name", "order_id", "highest_sale")
@@ -403,7 +402,7 @@ def sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named_totals_sorted(lines: DataFrame, names: DataFrame, ascending: bool, k: int) -> DataFrame:
     totals = customer_totals_of(lines, names)
     first = F.col("total_sales").asc_nulls_first() if ascending else F.col("total_sales").desc_nulls_last()
-    return totals.orderBy(first, F.col("customer_id").asc_nulls_last(), F.col("customer_name").asc_nulls_last()).limit(k)
+    return top_k(totals, [first, F.col("customer_id").asc_nulls_last(), F.col("customer_name").asc_nulls_last()], k)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,11 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root.rstrip("/"), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def new_version_path(base: str) -> str:
+    """A new, never-used version folder under ``base``; names sort by creation time."""
+    return os.path.join(base.rstrip("/"), f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
 

@@ -33,11 +33,12 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as one headed CSV data set (a folder of part files).
 
     NULL is written as an empty field and an empty string as ``""``; no index
-    column is added.  Overwrite mode makes a rerun replace, not append.
+    column is added.  By default an existing ``path`` is an error, so a rerun
+    never appends to (or silently replaces) an earlier export.
     """
     df.write.mode(mode).options(**_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
     return path

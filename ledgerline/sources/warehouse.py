@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import new_version_path
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -40,10 +42,27 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(df.columns, schema.fields)])
 
 
-def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
-    """Insert a query result into ``table`` by position (append or overwrite)."""
+def insert_select(df: DataFrame, table: str) -> None:
+    """Append a query result to ``table`` by position."""
     schema = df.sparkSession.table(table).schema
-    conform_to(df, schema).write.insertInto(table, overwrite=overwrite)
+    conform_to(df, schema).write.insertInto(table)
+
+
+def publish_version(df: DataFrame, table: str, location: str) -> str:
+    """Write ``df`` (matched to the table's schema by position) as a new
+    version folder under ``location`` and point ``table`` at it.
+
+    Earlier versions stay where they are; the table switches to the new rows
+    only once they are completely written, so a rerun replaces the table's
+    contents without deleting anything and a stopped run leaves the previous
+    version in place.
+    """
+    spark = df.sparkSession
+    path = new_version_path(location)
+    conform_to(df, spark.table(table).schema).write.mode("errorifexists").parquet(path)
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return path
 
 
 def insert_rows(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> None:

@@ -14,6 +14,7 @@ state; use the RocksDB state store provider for large extracts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,9 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 
 def _version_path(target: str, batch_id: int) -> str:
-    return os.path.join(target, f"version={batch_id:020d}")
+    """A new folder for the state after micro-batch ``batch_id``; a replayed
+    batch gets its own folder, so no published version is ever replaced."""
+    return os.path.join(target, f"version={batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
 
 def update_totals(
@@ -111,12 +114,13 @@ def update_totals(
     """Keep a stored customer totals table current as extract files arrive.
 
     Each micro-batch publishes the complete totals as a new version folder
-    named by its batch id; a replayed batch rewrites the same version, so the
-    published state is idempotent.  Readers take the newest version.
+    named by its batch id; a batch replayed after a restart publishes the
+    same state again in a folder of its own.  Readers take the newest
+    completely written version.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version_path(target, batch_id))
+        batch.write.mode("errorifexists").parquet(_version_path(target, batch_id))
 
     query = (
         running_totals(distinct_lines(read_extract_stream(spark, source, files_per_trigger, name_glob)))
@@ -134,7 +138,10 @@ def read_totals(spark: SparkSession, target: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(jvm_path) if s.getPath().getName().startswith("version=")
+        s.getPath().getName()
+        for s in fs.listStatus(jvm_path)
+        if s.getPath().getName().startswith("version=")
+        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
     if not versions:
         return spark.createDataFrame([], "customer_id string, line_count bigint, total_sales double")

@@ -132,7 +132,7 @@ def catalog_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------
 
 _NAN_FREE = """

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.batches import BatchRules, resolve_in_order, row_failures
 from ledgerline.operators.quality import comparable
-from ledgerline.session import work_dir
+from ledgerline.session import reliable_checkpoint, work_dir
 from ledgerline.sources.schemas import (
     CUSTOMERS_SPEC,
     ORDER_ITEMS_SPEC,
@@ -212,7 +212,7 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
             email_in_batch,
         ]
     )
-    batches = reliable_batches(_batch_table(signups, violations))
+    batches = reliable_checkpoint(_batch_table(signups, violations))
     rules = BatchRules(
         claims={
             "customer_id": signups.where(F.col("customer_id").isNotNull()).select("batch_id", F.col("customer_id").alias("key")),
@@ -233,12 +233,6 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
     return _report(batches, verdict)
 
 
-def reliable_batches(batches: DataFrame) -> DataFrame:
-    from ledgerline.session import reliable_checkpoint
-
-    return reliable_checkpoint(batches)
-
-
 def checked_append_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return checked_append_customers_of(
         _t(spark, data_dir, "shop_customers"),
@@ -261,7 +255,7 @@ def checked_append_products_of(products: DataFrame, submissions: DataFrame, out_
             _repeated_in_batch(subs, "product_id", "key_repeated"),
         ]
     )
-    batches = reliable_batches(_batch_table(subs, violations))
+    batches = reliable_checkpoint(_batch_table(subs, violations))
     rules = BatchRules(
         claims={"product_id": subs.where(F.col("product_id").isNotNull()).select("batch_id", F.col("product_id").alias("key"))}
     )
@@ -355,7 +349,7 @@ def place_order_batches_of(
                 F.coalesce("items_added", F.lit(0)).alias("items_added"))
     )
     bad = violations.select("batch_id").distinct().withColumn("_bad", F.lit(True))
-    batches = reliable_batches(
+    batches = reliable_checkpoint(
         counts.join(bad, "batch_id", "left").select(
             "batch_id", "orders_added", "items_added", F.col("_bad").isNull().alias("static_ok")
         )
@@ -454,7 +448,7 @@ def validated_load(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
             checks[rule] = F.col(column).isNull() | F.col(f"_pk_{column}").isNull()
         tags = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks.items()])
         tagged = rows.withColumn("_failed", F.filter(tags, lambda x: x.isNotNull()))
-        tagged = reliable_batches(tagged)
+        tagged = reliable_checkpoint(tagged)
         good = tagged.where(F.size("_failed") == 0).select(*spec.schema.fieldNames())
         bad = tagged.where(F.size("_failed") > 0)
         good.write.mode("errorifexists").parquet(os.path.join(out_dir, spec.name))
@@ -490,7 +484,7 @@ def shop_validated_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------
 
 APPLY_DEFAULTS_SQL = """

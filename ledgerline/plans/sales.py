@@ -442,7 +442,7 @@ def sales_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same results, over the raw extract.
+# The same results in DuckDB SQL over the raw extract, used by the tests.
 # ---------------------------------------------------------------------------
 
 SALES_LINES_AND_NAMES_CTE = """

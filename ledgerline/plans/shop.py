@@ -242,7 +242,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------
 
 CUSTOMERS_SCAN_SQL = "SELECT * FROM shop_customers"

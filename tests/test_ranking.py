@@ -74,7 +74,7 @@ def test_rank_at_most_keeps_ties(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_tie_fixture_ranks(spark):
+def test_tied_totals_share_ranks(spark):
     # Made-up customer totals with a tie at third place.
     df = spark.createDataFrame([("A", 200.0), ("B", 120.0), ("C", 70.0), ("D", 70.0), ("E", 10.0)], "c string, t double")
     assert [r.rk for r in global_rank(df, "t", out="rk").orderBy("c").collect()] == [1, 2, 3, 3, 5]

@@ -27,6 +27,8 @@ round to keep lineage short.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,19 +106,55 @@ def _usage_flags(usage: DataFrame, capacity: DataFrame, status: DataFrame) -> Da
     return rows.select(*_flags(F.col("batch_id"), fail, ~F.coalesce(fail, F.lit(False)) & ~clear))
 
 
-def resolve_in_order(batches: DataFrame, rules: BatchRules, max_rounds: int | None = None) -> DataFrame:
+def _save_status(status: DataFrame, progress_dir: str | None, rounds: int) -> DataFrame:
+    """Cut the status lineage: to ``progress_dir`` when given (so a later run
+    can resume from it), else to the reliable checkpoint folder."""
+    if progress_dir is None:
+        return reliable_checkpoint(status)
+    # Named by creation time, so the newest status sorts last across reruns.
+    path = f"{progress_dir.rstrip('/')}/round={time.time_ns():020d}-{rounds:06d}-{uuid.uuid4().hex[:8]}"
+    status.write.mode("errorifexists").parquet(path)
+    return status.sparkSession.read.schema(status.schema).parquet(path)
+
+
+def _resume_status(spark, progress_dir: str | None) -> DataFrame | None:
+    """The newest completely written status of an earlier run, if any."""
+    if progress_dir is None:
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(progress_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = sorted(
+        s.getPath().toString()
+        for s in fs.listStatus(root)
+        if s.getPath().getName().startswith("round=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    )
+    return spark.read.schema("batch_id bigint, state string").parquet(done[-1]) if done else None
+
+
+def resolve_in_order(
+    batches: DataFrame, rules: BatchRules, max_rounds: int | None = None, progress_dir: str | None = None
+) -> DataFrame:
     """Decide each batch: (batch_id, accepted).
 
     ``batches`` holds one row per batch: (batch_id, static_ok) where
     ``static_ok`` is false when the batch breaks a rule that does not depend
-    on other batches.
+    on other batches.  With ``progress_dir``, each round's status is kept
+    there and a rerun over the same inputs resumes from the newest one:
+    batches already decided stay decided and are never judged twice.
     """
-    status = reliable_checkpoint(
-        batches.select(
-            "batch_id",
-            F.when(F.col("static_ok"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("state"),
+    status = _resume_status(batches.sparkSession, progress_dir)
+    if status is None:
+        status = _save_status(
+            batches.select(
+                "batch_id",
+                F.when(F.col("static_ok"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("state"),
+            ),
+            progress_dir,
+            0,
         )
-    )
     claims = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.claims.items()}
     needs = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.needs.items()}
     usage = None
@@ -146,7 +184,7 @@ def resolve_in_order(batches: DataFrame, rules: BatchRules, max_rounds: int | No
             F.max(F.col("fail").cast("int")).alias("_f"), F.max(F.col("pending").cast("int")).alias("_p")
         )
         state = F.col("state")
-        status = reliable_checkpoint(
+        status = _save_status(
             status.join(verdict, "batch_id", "left").select(
                 "batch_id",
                 F.when(state != UNDECIDED, state)
@@ -154,7 +192,9 @@ def resolve_in_order(batches: DataFrame, rules: BatchRules, max_rounds: int | No
                 .when(F.coalesce(F.col("_p"), F.lit(0)) == 1, F.lit(UNDECIDED))
                 .otherwise(F.lit(ACCEPTED))
                 .alias("state"),
-            )
+            ),
+            progress_dir,
+            rounds,
         )
     return status.select("batch_id", (F.col("state") == ACCEPTED).alias("accepted"))
 

@@ -58,21 +58,31 @@ def clean_catalog(df: DataFrame) -> DataFrame:
 
 
 def catalog_clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the catalog, export it as one headed CSV data set, and return
-    the exported rows as read back from the CSV with their declared types."""
-    cleaned = clean_catalog(_catalog(spark, data_dir))
-    path = out_dir or work_dir(spark, "catalog-clean-csv")
-    write_csv(cleaned, path)
-    return read_csv_exact(spark, path, cleaned.schema)
+    """Clean the catalog and export it as one headed CSV data set.
 
-
-def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column before filling, and after filling and dropping videos."""
+    Writes ``<out_dir>/cleaned`` (the CSV) and ``<out_dir>/missing_counts``
+    (missing values per column before and after filling, also as CSV), and
+    returns the exported rows as read back from the CSV with their types.
+    """
     raw = _catalog(spark, data_dir)
+    cleaned = clean_catalog(raw)
+    base = (out_dir or work_dir(spark, "catalog-export")).rstrip("/")
+    write_csv(catalog_missing_counts(raw), f"{base}/missing_counts")
+    write_csv(cleaned, f"{base}/cleaned")
+    return read_csv_exact(spark, f"{base}/cleaned", cleaned.schema)
+
+
+def catalog_missing_counts(raw: DataFrame) -> DataFrame:
+    """Missing values per column of the raw catalog, before and after filling."""
     after = drop_columns(fill_missing(raw, FILL_DEFAULTS), DROPPED)
     return staged_null_counts({"before": raw, "after": after})
 
 
+def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column before filling, and after filling and dropping videos."""
+    return catalog_missing_counts(_catalog(spark, data_dir))
+
+
 def catalog_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each catalog column."""
     return schema_profile(_catalog(spark, data_dir))

@@ -290,6 +290,7 @@ def place_order_batches_of(
     request_items: DataFrame,
     out_dir: str,
     as_of: dt.date = AS_OF,
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Place requested order batches in batch order, each all or nothing.
 
@@ -298,6 +299,10 @@ def place_order_batches_of(
     used by earlier accepted batches.  Writes ``orders``, ``items``,
     ``products`` and ``violations`` under ``out_dir``; returns one row per
     batch: (batch_id, accepted, orders_added, items_added).
+
+    The decision progress is kept under ``progress_dir`` (default
+    ``<out_dir>/_progress``); a run stopped part-way and started again with
+    the same folders resumes from the batches already decided.
     """
     new_orders = apply_order_defaults(requests, as_of)
     new_items = request_items.withColumn(
@@ -365,7 +370,7 @@ def place_order_batches_of(
         usage=new_items.select("batch_id", F.col("product_id").alias("resource"), F.col("quantity").cast("long").alias("amount")),
         capacity=capacity,
     )
-    verdict = resolve_in_order(batches, rules)
+    verdict = resolve_in_order(batches, rules, progress_dir=progress_dir or os.path.join(out_dir, "_progress"))
     accepted = verdict.where("accepted").select("batch_id")
 
     added_orders = new_orders.join(accepted, "batch_id", "left_semi").select(*SHOP_ORDERS.fieldNames())

@@ -216,3 +216,24 @@ def test_rejected_batch_changes_nothing(spark, tmp_path):
     assert stock == 1
     placed = spark.read.parquet(str(tmp_path / "orders")).first()
     assert placed.status == "Pending" and placed.order_date == dt.date(2025, 1, 2)
+
+
+def test_order_batches_resume_from_saved_progress(spark, odd_dir, tmp_path):
+    names = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "order_requests", "request_items"]
+    frames = [spark.read.parquet(os.path.join(odd_dir, f"{n}.parquet")) for n in names]
+    progress = str(tmp_path / "progress")
+    first = changes.place_order_batches_of(*frames, str(tmp_path / "run1"), progress_dir=progress)
+    again = changes.place_order_batches_of(*frames, str(tmp_path / "run2"), progress_dir=progress)
+    assert sorted(first.collect()) == sorted(again.collect())
+    a = spark.read.parquet(str(tmp_path / "run1" / "orders"))
+    b = spark.read.parquet(str(tmp_path / "run2" / "orders"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_clean_export_writes_missing_counts(spark, odd_dir, tmp_path):
+    from ledgerline.plans import catalog
+    from ledgerline.sources.csv import read_csv
+
+    catalog.catalog_clean_export(spark, odd_dir, str(tmp_path / "export")).count()
+    counts = read_csv(spark, str(tmp_path / "export" / "missing_counts"))
+    assert counts.where("stage = 'before'").count() == 13 and counts.where("stage = 'after'").count() == 12

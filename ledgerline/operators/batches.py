@@ -15,7 +15,8 @@ per batch (accepted / rejected / undecided):
   fail if no earlier batch that may be accepted did;
 * **usage** draws on a capacity (units of stock).  Lower and upper bounds of
   what earlier batches consumed come from running sums per resource, over
-  accepted batches and over accepted-or-undecided ones.
+  accepted batches and over accepted-or-undecided ones; the sums are split
+  over batch-id buckets, so a resource used by most batches is not one task.
 
 Each round decides every batch whose outcome is already certain; the
 earliest undecided batch is always among them, so the loop ends.  Keys are
@@ -31,9 +32,10 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ranking import cut_points, default_buckets, running_sums
 from ledgerline.session import reliable_checkpoint
 
 ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
@@ -92,13 +94,16 @@ def _need_flags(needs: DataFrame, claims: DataFrame, status: DataFrame) -> DataF
     return rows.select(*_flags(b, ~possible, ~met & possible))
 
 
-def _usage_flags(usage: DataFrame, capacity: DataFrame, status: DataFrame) -> DataFrame:
+def _usage_flags(usage: DataFrame, capacity: DataFrame, status: DataFrame, cuts: list[float]) -> DataFrame:
     live = usage.join(status, "batch_id").where(F.col("state") != REJECTED)
-    earlier = Window.partitionBy("resource").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     amount = F.col("amount")
-    low = F.coalesce(F.sum(F.when(F.col("state") == ACCEPTED, amount)).over(earlier), F.lit(0))
-    high = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    ranged = live.withColumn("_low", low).withColumn("_high", high).where(F.col("state") == UNDECIDED)
+    ranged = running_sums(
+        live,
+        ["resource"],
+        "batch_id",
+        {"_low": F.when(F.col("state") == ACCEPTED, amount).otherwise(F.lit(0)), "_high": amount},
+        cuts,
+    ).where(F.col("state") == UNDECIDED)
     rows = ranged.join(capacity, "resource", "left")
     cap = F.col("cap")
     fail = cap - F.col("_low") - amount < 0
@@ -157,11 +162,14 @@ def resolve_in_order(
         )
     claims = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.claims.items()}
     needs = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.needs.items()}
-    usage = None
+    usage, cuts = None, []
     if rules.usage is not None:
         usage = reliable_checkpoint(
             rules.usage.groupBy("batch_id", "resource").agg(F.sum("amount").alias("amount"))
         )
+        # Batch-id cut points, found once: they split a much-used resource's
+        # running sums over many tasks in every round.
+        cuts = cut_points(usage, "batch_id", default_buckets(usage))
 
     rounds = 0
     while status.where(F.col("state") == UNDECIDED).limit(1).count() > 0:
@@ -171,7 +179,7 @@ def resolve_in_order(
         parts = [_claim_flags(c, status) for c in claims.values()]
         parts += [_need_flags(n, claims[k], status) for k, n in needs.items()]
         if usage is not None:
-            parts.append(_usage_flags(usage, rules.capacity, status))
+            parts.append(_usage_flags(usage, rules.capacity, status, cuts))
         if not parts:
             status = status.withColumn(
                 "state", F.when(F.col("state") == UNDECIDED, F.lit(ACCEPTED)).otherwise(F.col("state"))

@@ -194,3 +194,45 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     a full sort of the input.
     """
     return df.orderBy(*order).limit(k)
+
+
+def running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    amounts: dict[str, Column],
+    cuts: Sequence[float],
+) -> DataFrame:
+    """Add, for each name in ``amounts``, the sum of that amount over the rows
+    of the same ``keys`` group that come strictly earlier in ``order``.
+
+    ``order`` must be numeric and unique within a group.  Rows of a group are
+    spread over ``order`` buckets at ``cuts``: each (group, bucket) sums its
+    own earlier rows, and a per-(group, bucket) total table (at most
+    ``len(cuts) + 2`` rows per group) supplies the sums of earlier buckets.
+    A group holding a large share of the rows is therefore summed by many
+    tasks, never one.
+    """
+    keys = list(keys)
+    d = df.withColumn("_b", bucket_of(F.col(order).cast("double"), cuts))
+    for name, amount in amounts.items():
+        d = d.withColumn(f"_a_{name}", amount)
+    local = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    for name in amounts:
+        d = d.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_a_{name}").over(local), F.lit(0)))
+    sizes = d.groupBy(*keys, "_b").agg(*[F.sum(f"_a_{n}").alias(f"_s_{n}") for n in amounts])
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_b").alias("_ob"),
+        *[F.coalesce(F.sum(f"_s_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in amounts],
+    )
+    cond = F.col("_b") == F.col("_ob")
+    for k in keys:
+        cond = cond & d[k].eqNullSafe(F.col(f"_k_{k}"))
+    out = d.join(offsets, cond)
+    for name in amounts:
+        out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}"))
+    helpers = ["_b", "_ob", *[f"_k_{k}" for k in keys]]
+    helpers += [f"_{p}_{n}" for n in amounts for p in ("a", "l", "o")]
+    return out.drop(*helpers)

@@ -78,3 +78,19 @@ def test_tied_totals_share_ranks(spark):
     # Made-up customer totals with a tie at third place.
     df = spark.createDataFrame([("A", 200.0), ("B", 120.0), ("C", 70.0), ("D", 70.0), ("E", 10.0)], "c string, t double")
     assert [r.rk for r in global_rank(df, "t", out="rk").orderBy("c").collect()] == [1, 2, 3, 3, 5]
+
+
+@pytest.mark.parametrize("nbuckets", [1, 5])
+def test_running_sums_match_brute_force(spark, nbuckets):
+    from ledgerline.operators.ranking import cut_points, running_sums
+
+    rng = random.Random(3)
+    # Made-up usage: one resource holds most rows.
+    rows = [(b, "hot" if rng.random() < 0.6 else f"r{rng.randint(0, 5)}", rng.randint(1, 9)) for b in range(1, 400)]
+    df = spark.createDataFrame(rows, "batch_id long, resource string, amount long")
+    cuts = cut_points(df, "batch_id", nbuckets)
+    got = {(r.resource, r.batch_id): r.before for r in running_sums(df, ["resource"], "batch_id", {"before": F.col("amount")}, cuts).collect()}
+    want = {}
+    for b, res, _ in rows:
+        want[(res, b)] = sum(a for bb, rr, a in rows if rr == res and bb < b)
+    assert got == want

@@ -95,10 +95,12 @@ def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of the catalog in stored order (file, then position in file)."""
     return head(_catalog(spark, data_dir), n)
 
 
 def catalog_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last rows of the catalog, returned in stored order."""
     return tail(_catalog(spark, data_dir), n)
 
 
@@ -110,10 +112,12 @@ def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def catalog_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row with missing discount and text fields filled by their defaults."""
     return fill_missing(_catalog(spark, data_dir), FILL_DEFAULTS)
 
 
 def catalog_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row without the videos column."""
     return drop_columns(_catalog(spark, data_dir), DROPPED)
 
 
@@ -138,6 +142,7 @@ def catalog_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row plus total_amount (final price x 1)."""
     return with_total_amount(_catalog(spark, data_dir), "final_price")
 
 

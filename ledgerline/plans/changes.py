@@ -68,6 +68,7 @@ def apply_order_defaults(requests: DataFrame, as_of: dt.date = AS_OF) -> DataFra
 
 
 def apply_defaults(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Order requests with the declared defaults filled where status or date was not supplied."""
     return apply_order_defaults(_t(spark, data_dir, "order_requests"), as_of)
 
 
@@ -234,6 +235,7 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
 
 
 def checked_append_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply sign-up batches to the customers table in batch order, all or nothing."""
     return checked_append_customers_of(
         _t(spark, data_dir, "shop_customers"),
         _t(spark, data_dir, "customer_signups"),
@@ -269,6 +271,7 @@ def checked_append_products_of(products: DataFrame, submissions: DataFrame, out_
 
 
 def checked_append_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply product submission batches in batch order, all or nothing."""
     return checked_append_products_of(
         _t(spark, data_dir, "shop_products"),
         _t(spark, data_dir, "product_submissions"),
@@ -484,6 +487,7 @@ def validated_load(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def shop_validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the four shop tables with a quarantine for rows that break a rule."""
     tables = {n: _t(spark, data_dir, n) for n in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")}
     return validated_load(tables, out_dir or work_dir(spark, "shop-validated-load"))
 

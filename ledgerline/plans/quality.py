@@ -59,26 +59,32 @@ def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys of the four shop tables."""
     return primary_key_violations(_tables(spark, data_dir))
 
 
 def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose e-mail (ignoring case and accents) is used by another customer."""
     return email_violations(_tables(spark, data_dir))
 
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the required columns of the shop tables."""
     return not_null_violations(_tables(spark, data_dir))
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the price, stock, status, total, quantity or discount rules."""
     return rule_violations(_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and items referring to customers, orders or products that do not exist."""
     return reference_violations(_tables(spark, data_dir))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared column length."""
     return length_violations(_tables(spark, data_dir))
 
 

@@ -100,14 +100,17 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct typed customer address rows of the sales extract."""
     return normalize_customers_of(_raw(spark, data_dir))
 
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct typed order lines of the sales extract."""
     return normalize_orders_of(_raw(spark, data_dir))
 
 
 def normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product rows of the sales extract."""
     return normalize_products_of(_raw(spark, data_dir))
 
 
@@ -218,6 +221,7 @@ def customer_max_lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customer_max_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's largest line or lines, with every name spelling."""
     lines, names = _lines_and_names(spark, data_dir, LINE_DETAIL)
     return customer_max_lines_of(lines, names)
 
@@ -278,6 +282,7 @@ def customers_above_average_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose unrounded total exceeds the mean customer total."""
     lines, names = _lines_and_names(spark, data_dir, SALES)
     return customers_above_average_of(lines, names)
 
@@ -334,6 +339,7 @@ def customer_rank_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer name row ranked by unrounded total sales."""
     lines, names = _lines_and_names(spark, data_dir, SALES)
     return customer_rank_of(lines, names)
 
@@ -357,6 +363,7 @@ def customer_line_numbers_of(lines: DataFrame, names: DataFrame, sample_from: Da
 
 
 def customer_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's lines numbered from highest to lowest sales."""
     raw = _raw(spark, data_dir)
     return customer_line_numbers_of(
         order_lines_of(raw, LINE_DETAIL), customer_names_of(raw), sample_from=raw.select("sales")
@@ -377,6 +384,7 @@ def top_ranked_customers_of(lines: DataFrame, names: DataFrame, k: int = 3) -> D
 
 
 def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Customers ranked in the top ``k`` by total (ranked before the name join, ties kept)."""
     lines, names = _lines_and_names(spark, data_dir, SALES)
     return top_ranked_customers_of(lines, names, k)
 
@@ -437,6 +445,7 @@ def sales_customer_summary_of(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def sales_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count, rounded total, largest line and sales rank per customer name row."""
     lines, names = _lines_and_names(spark, data_dir, LINE_DETAIL)
     return sales_customer_summary_of(lines, names)
 

@@ -117,6 +117,7 @@ def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of order rows, repeats and NULLs included."""
     return _t(spark, data_dir, "shop_orders").agg(F.count(F.lit(1)).alias("total_orders"))
 
 

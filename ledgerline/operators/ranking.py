@@ -35,18 +35,25 @@ def default_buckets(df: DataFrame) -> int:
 
 def cut_points(df: DataFrame, value: str, buckets: int) -> list[float]:
     """Sorted, distinct approximate quantiles splitting ``value`` into buckets."""
+    return cut_points_and_hot_values(df, value, buckets)[0]
+
+
+def cut_points_and_hot_values(df: DataFrame, value: str, buckets: int) -> tuple[list[float], list[float]]:
+    """Distinct quantile cut points, and the values that fill a whole bucket
+    or more (they come out as two or more of the quantiles)."""
     if buckets <= 1:
-        return []
+        return [], []
     src = df.select(F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = src.approxQuantile("_v", probs, 1.0 / (4 * buckets))
-    return sorted({c for c in cuts if c is not None and not math.isnan(c)})
+    cuts = [c for c in src.approxQuantile("_v", probs, 1.0 / (4 * buckets)) if c is not None and not math.isnan(c)]
+    hot = sorted({c for c in cuts if cuts.count(c) > 1})
+    return sorted(set(cuts)), hot
 
 
-def bucket_of(x: Column, cuts: Sequence[float]) -> Column:
-    """Number of cut points strictly below ``x`` (NULL goes to bucket -1).
+def bucket_of(x: Column, cuts: Sequence[float], null_bucket: int = -1) -> Column:
+    """Number of cut points strictly below ``x``; NULL goes to ``null_bucket``.
 
     Built as a balanced tree of CASE expressions, so it is a binary search that
     stays inside whole-stage code generation.
@@ -58,7 +65,7 @@ def bucket_of(x: Column, cuts: Sequence[float]) -> Column:
         mid = (lo + hi) // 2
         return F.when(x > F.lit(cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
 
-    return F.when(x.isNull(), F.lit(-1)).otherwise(build(0, len(cuts)))
+    return F.when(x.isNull(), F.lit(null_bucket)).otherwise(build(0, len(cuts)))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -117,42 +124,63 @@ def number_within(
     out: str = "row_number",
     buckets: int | None = None,
     sample_from: DataFrame | None = None,
+    tie_id: str | None = None,
+    tie_sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3... within each ``keys`` group by ``value`` descending
-    (NULL last), then by ``tiebreak``.
+    (NULL last), then by ``tie_id`` ascending (NULL last) when given, then by
+    ``tiebreak``.
 
     Rows are spread over (key, value bucket) partitions, so a key holding a
-    large share of the rows is numbered by many tasks.  Cut points come from
-    ``sample_from`` (default ``df``); pass a cheap source of the same values,
-    such as a pruned scan, to avoid recomputing an expensive input.
+    large share of the rows is numbered by many tasks.  With a numeric
+    ``tie_id`` (a line id), rows of a hot value (one filling a bucket or
+    more) are spread further over id buckets, so even a key whose rows all
+    tie on one value is split.
+    Cut points come from ``sample_from`` / ``tie_sample_from`` (default
+    ``df``); pass a cheap source of the same values, such as a pruned scan,
+    to avoid recomputing an expensive input.
     """
     keys = list(keys)
     nb = buckets or default_buckets(df)
-    cuts = cut_points(sample_from if sample_from is not None else df, value, nb)
-    d = df.withColumn("_b", bucket_of(F.col(value).cast("double"), cuts))
-
-    part = Window.partitionBy(*keys, "_b")
-    d = d.withColumn(
-        "_local", F.row_number().over(part.orderBy(F.col(value).desc_nulls_last(), *tiebreak))
-    ).withColumn("_bn", F.count(F.lit(1)).over(part))
+    cuts, hot = cut_points_and_hot_values(sample_from if sample_from is not None else df, value, nb)
+    x = F.col(value).cast("double")
+    d = df.withColumn("_b", bucket_of(x, cuts))
+    order = [F.col(value).desc_nulls_last()]
+    if tie_id is not None and hot:
+        # A hot value is the top of its value bucket, so its rows come first in
+        # that bucket; give them their own sub-buckets by line id.
+        id_cuts = cut_points(tie_sample_from if tie_sample_from is not None else df, tie_id, nb)
+        d = d.withColumn("_e", F.coalesce(x.isin(*hot), F.lit(False)).cast("int")).withColumn(
+            "_i", F.when(F.col("_e") == 1, bucket_of(F.col(tie_id).cast("double"), id_cuts, len(id_cuts) + 1)).otherwise(0)
+        )
+    else:
+        d = d.withColumn("_e", F.lit(0)).withColumn("_i", F.lit(0))
+    if tie_id is not None:
+        order.append(F.col(tie_id).asc_nulls_last())
+    part = Window.partitionBy(*keys, "_b", "_e", "_i")
+    d = d.withColumn("_local", F.row_number().over(part.orderBy(*order, *tiebreak))).withColumn(
+        "_bn", F.count(F.lit(1)).over(part)
+    )
 
-    sizes = d.select(*keys, "_b", "_bn").distinct()
+    sizes = d.select(*keys, "_b", "_e", "_i", "_bn").distinct()
     earlier = (
         Window.partitionBy(*keys)
-        .orderBy(F.col("_b").desc())
+        .orderBy(F.col("_b").desc(), F.col("_e").desc(), F.col("_i").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_b").alias("_ob"),
+        F.col("_e").alias("_oe"),
+        F.col("_i").alias("_oi"),
         F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"),
     )
-    cond = F.col("_b") == F.col("_ob")
+    cond = (F.col("_b") == F.col("_ob")) & (F.col("_e") == F.col("_oe")) & (F.col("_i") == F.col("_oi"))
     for k in keys:
         cond = cond & d[k].eqNullSafe(F.col(f"_k_{k}"))
     joined = d.join(offsets, cond)
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
-        "_b", "_local", "_bn", "_ob", "_off", *[f"_k_{k}" for k in keys]
+        "_b", "_e", "_i", "_local", "_bn", "_ob", "_oe", "_oi", "_off", *[f"_k_{k}" for k in keys]
     )
 
 
@@ -202,9 +230,11 @@ def running_sums(
     order: str,
     amounts: dict[str, Column],
     cuts: Sequence[float],
+    descending: bool = False,
 ) -> DataFrame:
     """Add, for each name in ``amounts``, the sum of that amount over the rows
-    of the same ``keys`` group that come strictly earlier in ``order``.
+    of the same ``keys`` group that come strictly earlier in ``order``
+    (ascending, or descending with ``descending``; NULL comes last).
 
     ``order`` must be numeric and unique within a group.  Rows of a group are
     spread over ``order`` buckets at ``cuts``: each (group, bucket) sums its
@@ -214,14 +244,17 @@ def running_sums(
     tasks, never one.
     """
     keys = list(keys)
-    d = df.withColumn("_b", bucket_of(F.col(order).cast("double"), cuts))
+    null_bucket = -1 if descending else len(cuts) + 1
+    d = df.withColumn("_b", bucket_of(F.col(order).cast("double"), cuts, null_bucket))
     for name, amount in amounts.items():
         d = d.withColumn(f"_a_{name}", amount)
-    local = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
+    local = Window.partitionBy(*keys, "_b").orderBy(within).rowsBetween(Window.unboundedPreceding, -1)
     for name in amounts:
         d = d.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_a_{name}").over(local), F.lit(0)))
     sizes = d.groupBy(*keys, "_b").agg(*[F.sum(f"_a_{n}").alias(f"_s_{n}") for n in amounts])
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_order = F.col("_b").desc() if descending else F.col("_b").asc()
+    earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_b").alias("_ob"),

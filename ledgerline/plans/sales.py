@@ -347,8 +347,9 @@ def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_line_numbers_of(lines: DataFrame, names: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Number each customer's lines by sales, highest first.
 
-    Ties break on line id, then name.  Numbering is spread over value buckets
-    so the hot customer's lines are numbered by many tasks.
+    Ties break on line id, then name.  Numbering is spread over sales-value
+    and line-id buckets, so the hot customer's lines are numbered by many
+    tasks even when many of them share one sales value.
     """
     joined = join_distinct(
         lines.where(F.col("customer_id").isNotNull()).select("customer_id", "id", "order_id", "sales"),
@@ -356,8 +357,9 @@ def customer_line_numbers_of(lines: DataFrame, names: DataFrame, sample_from: Da
     )
     numbered = number_within(
         joined, ["customer_id"], "sales",
-        tiebreak=[F.col("id").asc_nulls_last(), F.col("customer_name").asc_nulls_last()],
-        out="order_rank", sample_from=sample_from,
+        tiebreak=[F.col("customer_name").asc_nulls_last()],
+        out="order_rank", sample_from=sample_from, tie_id="id",
+        tie_sample_from=sample_from.select(F.col("row_id").alias("id")) if sample_from is not None else None,
     )
     return numbered.select("customer_id", "customer_name", "order_id", "sales", "order_rank")
 
@@ -366,7 +368,7 @@ def customer_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lines numbered from highest to lowest sales."""
     raw = _raw(spark, data_dir)
     return customer_line_numbers_of(
-        order_lines_of(raw, LINE_DETAIL), customer_names_of(raw), sample_from=raw.select("sales")
+        order_lines_of(raw, LINE_DETAIL), customer_names_of(raw), sample_from=raw.select("sales", "row_id")
     )
 
 

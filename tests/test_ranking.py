@@ -94,3 +94,29 @@ def test_running_sums_match_brute_force(spark, nbuckets):
     for b, res, _ in rows:
         want[(res, b)] = sum(a for bb, rr, a in rows if rr == res and bb < b)
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 32])
+def test_number_within_splits_heavy_ties_exactly(spark, buckets):
+    rng = random.Random(buckets)
+    # Made-up lines: one key holds most rows and most of those tie on one value;
+    # some ids repeat under two names, some values are NULL.
+    rows = []
+    for i in range(2500):
+        k = "hot" if rng.random() < 0.7 else f"k{rng.randint(0, 20)}"
+        v = 5.0 if rng.random() < 0.6 else (None if rng.random() < 0.05 else float(rng.randint(0, 50)))
+        rows.append((i, k, v, "a"))
+        if rng.random() < 0.05:
+            rows.append((i, k, v, "b"))
+    df = spark.createDataFrame(rows, "id long, k string, v double, name string")
+    got = number_within(df, ["k"], "v", tiebreak=[F.col("name").asc()], out="n", buckets=buckets, tie_id="id")
+    got = {(r.id, r.name): r.n for r in got.collect()}
+    want = {}
+    by_key = {}
+    for i, k, v, name in rows:
+        by_key.setdefault(k, []).append((i, v, name))
+    for items in by_key.values():
+        items.sort(key=lambda t: (t[1] is None, -(t[1] or 0), t[0], t[2]))
+        for pos, (i, _, name) in enumerate(items, start=1):
+            want[(i, name)] = pos
+    assert got == want

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_iso_date
@@ -452,6 +452,91 @@ def sales_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_customer_summary_of(lines, names)
 
 
+# ---------------------------------------------------------------------------
+# Further analyses of the extract
+# ---------------------------------------------------------------------------
+
+
+def _line_attributes(raw: DataFrame, *columns: str) -> DataFrame:
+    """Distinct lines with extract columns that are fixed per line (region,
+    segment, ...).  Copies of a line share its row id, so one row per line."""
+    return raw.select(F.col("row_id").alias("id"), *columns).distinct()
+
+
+def region_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, profit, lines and customers per region and segment, with each
+    segment's rank by sales inside its region.
+
+    Region and segment are taken from each line's own address, so a customer
+    who moved counts in both places for the lines placed there.
+    """
+    lines = _line_attributes(_raw(spark, data_dir), "customer_id", "region", "segment", "sales", "profit")
+    per = lines.groupBy("region", "segment").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        exact_sum("sales").alias("_sales"),
+        exact_sum("profit").alias("_profit"),
+    )
+    within_region = Window.partitionBy("region").orderBy(F.col("_sales").desc_nulls_last())
+    return per.select(
+        "region", "segment", "line_count", "customer_count",
+        round_money("_sales").alias("total_sales"), round_money("_profit").alias("total_profit"),
+        F.rank().over(within_region).alias("sales_rank"),
+    )
+
+
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders, sales and profit per order month, with the change in
+    sales from the previous month that has lines.
+
+    The month-over-month step orders one row per calendar month, a table
+    whose size is bounded by the calendar, not by the data.
+    """
+    lines = conform_orders(_raw(spark, data_dir)).select("id", "order_id", "order_date", "sales", "profit").distinct()
+    per = (
+        lines.where(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            exact_sum("sales").alias("_sales"),
+            exact_sum("profit").alias("_profit"),
+        )
+    )
+    by_month = Window.orderBy("order_month")
+    return per.select(
+        "order_month", "line_count", "order_count",
+        round_money("_sales").alias("total_sales"), round_money("_profit").alias("total_profit"),
+        round_money(F.col("_sales") - F.lag("_sales").over(by_month)).alias("sales_change"),
+    )
+
+
+def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product name row ranked by the product's total sales.
+
+    Totals are per product id over distinct lines, summed before the join to
+    the distinct (product_id, product_name) pairs, so an id with two names
+    gives two rows with the same total and rank.
+    """
+    raw = _raw(spark, data_dir)
+    lines = conform_orders(raw).select("id", "product_id", "quantity", "sales").distinct()
+    per = (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("quantity").alias("units"),
+            exact_sum("sales").alias("_total"),
+        )
+    )
+    named = join_distinct(per, raw, "product_id", ["product_name"])
+    ranked = global_rank(named, "_total", out="sales_rank")
+    return ranked.select(
+        "product_id", "product_name", "line_count", "units",
+        round_money("_total").alias("total_sales"), "sales_rank",
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw extract, used by the tests.
 # ---------------------------------------------------------------------------
@@ -606,3 +691,45 @@ SELECT p.customer_id, n.customer_name, p.line_count, CAST(ROUND(p.t, 2) AS DOUBL
        p.highest_sale, CAST(RANK() OVER (ORDER BY p.t DESC NULLS LAST) AS INTEGER) AS sales_rank
 FROM per_id p JOIN names n ON n.customer_id = p.customer_id
 """
+
+REGION_SEGMENT_SALES_SQL = """
+WITH lines AS (SELECT DISTINCT row_id, customer_id, region, segment, sales, profit FROM sales_raw),
+per AS (
+  SELECT region, segment, COUNT(*) AS line_count, COUNT(DISTINCT customer_id) AS customer_count,
+         SUM(CAST(sales AS DECIMAL(38,9))) AS s, SUM(CAST(profit AS DECIMAL(38,9))) AS p
+  FROM lines GROUP BY region, segment
+)
+SELECT region, segment, line_count, customer_count,
+       CAST(ROUND(s, 2) AS DOUBLE) AS total_sales, CAST(ROUND(p, 2) AS DOUBLE) AS total_profit,
+       CAST(RANK() OVER (PARTITION BY region ORDER BY s DESC NULLS LAST) AS INTEGER) AS sales_rank
+FROM per
+"""
+
+MONTHLY_SALES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT row_id, order_id, TRY_CAST(order_date AS DATE) AS order_date, sales, profit FROM sales_raw
+),
+per AS (
+  SELECT date_trunc('month', order_date) AS order_month, COUNT(*) AS line_count,
+         COUNT(DISTINCT order_id) AS order_count,
+         SUM(CAST(sales AS DECIMAL(38,9))) AS s, SUM(CAST(profit AS DECIMAL(38,9))) AS p
+  FROM lines WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT CAST(order_month AS DATE) AS order_month, line_count, order_count,
+       CAST(ROUND(s, 2) AS DOUBLE) AS total_sales, CAST(ROUND(p, 2) AS DOUBLE) AS total_profit,
+       CAST(ROUND(s - LAG(s) OVER (ORDER BY order_month), 2) AS DOUBLE) AS sales_change
+FROM per
+"""
+
+PRODUCT_SALES_RANK_SQL = """
+WITH lines AS (SELECT DISTINCT row_id, product_id, CAST(quantity AS INTEGER) AS quantity, sales FROM sales_raw),
+per AS (
+  SELECT product_id, COUNT(*) AS line_count, SUM(quantity) AS units, SUM(CAST(sales AS DECIMAL(38,9))) AS t
+  FROM lines WHERE product_id IS NOT NULL GROUP BY product_id
+),
+names AS (SELECT DISTINCT product_id, product_name FROM sales_raw)
+SELECT p.product_id, n.product_name, p.line_count, CAST(p.units AS BIGINT) AS units,
+       CAST(ROUND(p.t, 2) AS DOUBLE) AS total_sales,
+       CAST(RANK() OVER (ORDER BY p.t DESC NULLS LAST) AS INTEGER) AS sales_rank
+FROM per p JOIN names n ON n.product_id = p.product_id
+"""

@@ -242,6 +242,32 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer row: orders placed, delivered revenue and first and last
+    order dates; customers without orders are kept with a count of 0.
+
+    Orders are summarised per customer before the join, so a customer with
+    a large share of the orders is combined map-side, not fanned out.
+    """
+    orders = _t(spark, data_dir, "shop_orders")
+    per = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("_cid"))
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum(F.when(F.col("status") == DELIVERED, F.col("total_amount"))).cast(REVENUE).alias("delivered_revenue"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+    customers = _t(spark, data_dir, "shop_customers").select("customer_id", "first_name", "last_name")
+    return customers.join(per, F.col("customer_id") == F.col("_cid"), "left").select(
+        "customer_id", "first_name", "last_name",
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("order_count"),
+        "delivered_revenue", "first_order_date", "last_order_date",
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------
@@ -331,3 +357,14 @@ FROM shop_order_items i
 JOIN shop_orders o ON o.order_id = i.order_id
 JOIN shop_products p ON p.product_id = i.product_id
 """
+CUSTOMER_ORDER_HISTORY_SQL = """
+WITH per AS (
+  SELECT customer_id, COUNT(*) AS n,
+         CAST(SUM(CASE WHEN status = 'Delivered' THEN total_amount END) AS DECIMAL(22,2)) AS delivered_revenue,
+         MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+  FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT c.customer_id, c.first_name, c.last_name, COALESCE(p.n, 0) AS order_count,
+       p.delivered_revenue, p.first_order_date, p.last_order_date
+FROM shop_customers c LEFT JOIN per p ON p.customer_id = c.customer_id
+"""

@@ -37,3 +37,19 @@ def test_sales_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_sales_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+MORE = [
+    (sales.region_segment_sales, sales.REGION_SEGMENT_SALES_SQL),
+    (sales.monthly_sales, sales.MONTHLY_SALES_SQL),
+    (sales.product_sales_rank, sales.PRODUCT_SALES_RANK_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_sales_analyses_match_sql(spark, data_root, folder, query, sql):
+    import os
+
+    data_dir = os.path.join(data_root, folder)
+    assert_same(query(spark, data_dir), data_dir, sql)

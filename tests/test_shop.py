@@ -13,7 +13,7 @@ NAMES = [
     "orders_date_between", "orders_since", "price_tiers", "order_count", "delivered_revenue",
     "category_avg_price", "category_avg_having", "category_price_range", "status_summary",
     "delivery_counts", "orders_with_customers", "customers_with_orders", "orders_right_join",
-    "customers_orders_full_join", "order_lines",
+    "customers_orders_full_join", "order_lines", "customer_order_history",
 ]
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import TableSpec
 
-VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "row_count"]
 VIOLATION_SCHEMA = "table_name string, rule string, row_key bigint, row_count bigint"
 
 # Case- and accent-insensitive comparison for values declared unique without

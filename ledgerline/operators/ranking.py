@@ -68,14 +68,6 @@ def bucket_of(x: Column, cuts: Sequence[float], null_bucket: int = -1) -> Column
     return F.when(x.isNull(), F.lit(null_bucket)).otherwise(build(0, len(cuts)))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def global_rank(
     df: DataFrame,
     value: str,

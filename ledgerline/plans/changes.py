@@ -39,7 +39,6 @@ from ledgerline.sources.schemas import (
 from ledgerline.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 2)
-BATCH_REPORT = "batch_id bigint, accepted boolean, row_count bigint"
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,6 @@ from ledgerline.sources.schemas import SALES_CUSTOMERS, SALES_ORDERS, SALES_PROD
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.warehouse import create_database, create_table, publish_version
 
-CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 ORDER_COLUMNS = [
     "id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
     "product_id", "sales", "quantity", "discount", "profit",

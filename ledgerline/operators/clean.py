@@ -54,11 +54,19 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.drop(*columns)
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
+def deduplicate(df: DataFrame, order_col: str | None = None) -> DataFrame:
     """Keep one copy of rows equal in every column (NULL equals NULL, NaN
     equals NaN).  Copies are combined map-side before the shuffle, so a
-    heavily repeated row costs one row per task on the wire."""
-    return df.distinct()
+    heavily repeated row costs one row per task on the wire.
+
+    With ``order_col`` (a position such as a row number), rows are compared
+    on the other columns and the copy with the smallest position is kept,
+    with its position.
+    """
+    if order_col is None:
+        return df.distinct()
+    data = [c for c in df.columns if c != order_col]
+    return df.groupBy(*data).agg(F.min(order_col).alias(order_col)).select(*df.columns)
 
 
 def with_total_amount(df: DataFrame, price: str, quantity: str | None = None, out: str = "total_amount") -> DataFrame:

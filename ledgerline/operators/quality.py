@@ -123,3 +123,12 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def check_fits_types(df: DataFrame, spec: TableSpec, types: Mapping[str, str]) -> DataFrame:
+    """Present values that do not convert to their declared type:
+    'bad_type:<column>' (for example text loaded for a date or number column)."""
+    flags = {
+        f"bad_type:{c}": F.col(c).isNotNull() & F.col(c).try_cast(t).isNull() for c, t in types.items()
+    }
+    return _flagged(df, spec.name, spec.key, flags)

@@ -73,3 +73,13 @@ def test_csv_keeps_tricky_text(spark, tmp_path):
     assert back[3].t is None and back[3].u is None and back[3].x is None
     assert back[4].t is None and back[4].x == 0.1
     assert dict(read_csv(spark, path).dtypes) == {"id": "bigint", "t": "string", "u": "string", "x": "double"}
+
+
+def test_deduplicate_keeps_first_position(spark):
+    from ledgerline.operators.clean import deduplicate
+
+    # Made-up rows: two copies of one row at positions 3 and 1, one other row.
+    df = spark.createDataFrame([("a", 1.0, 3), ("a", 1.0, 1), ("b", None, 2)], "t string, x double, pos long")
+    got = sorted((r.t, r.pos) for r in deduplicate(df, "pos").collect())
+    assert got == [("a", 1), ("b", 2)]
+    assert deduplicate(df, "pos").columns == ["t", "x", "pos"]

@@ -95,7 +95,7 @@ def test_values_that_do_not_fit_their_type(spark):
     from ledgerline.sources.schemas import CUSTOMERS_SPEC
 
     # Made-up rows loaded as text: one date and one flag do not parse.
-    rows = [(1, "2024-01-05", "true"), (2, "05/01/2024", "yes"), (3, None, None)]
+    rows = [(1, "2024-01-05", "true"), (2, "05/01/2024", "maybe"), (3, None, None)]
     df = spark.createDataFrame(rows, "customer_id long, join_date string, is_premium string")
     got = {(r.rule, r.row_key) for r in check_fits_types(df, CUSTOMERS_SPEC, {"join_date": "date", "is_premium": "boolean"}).collect()}
     assert got == {("bad_type:join_date", 2), ("bad_type:is_premium", 2)}

@@ -19,7 +19,7 @@ def test_same_rows_whatever_the_partition_count(spark, odd_dir, query):
     for parts in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         try:
-            results.append(sorted(tuple(r) for r in query(spark, odd_dir).collect()))
+            results.append(sorted((tuple(r) for r in query(spark, odd_dir).collect()), key=repr))
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]

@@ -132,3 +132,12 @@ def check_fits_types(df: DataFrame, spec: TableSpec, types: Mapping[str, str]) -
         f"bad_type:{c}": F.col(c).isNotNull() & F.col(c).try_cast(t).isNull() for c, t in types.items()
     }
     return _flagged(df, spec.name, spec.key, flags)
+
+
+def check_row_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Not-null, value and length rules of one table in a single scan: every
+    row is tagged with all the per-row rules it fails, then counted."""
+    flags = {f"not_null:{c}": F.col(c).isNull() for c in spec.required}
+    flags.update({name: ~F.coalesce(F.expr(expr), F.lit(True)) for name, expr in spec.rules.items()})
+    flags.update({f"too_long:{c}": F.length(F.col(c)) > n for c, n in spec.lengths.items()})
+    return _flagged(df, spec.name, spec.key, flags)

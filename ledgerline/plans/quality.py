@@ -15,6 +15,7 @@ from ledgerline.operators.quality import (
     check_lengths,
     check_not_null,
     check_primary_key,
+    check_row_rules,
     check_rules,
     check_unique,
     union_all,
@@ -89,14 +90,14 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """All violations of the four tables as one plan.  The per-row rules
+    (not-null, value, length) of each table are checked in one scan of it."""
     return union_all(
         [
             primary_key_violations(tables),
             email_violations(tables),
-            not_null_violations(tables),
-            rule_violations(tables),
+            *[check_row_rules(tables[n], SHOP_SPECS[n]) for n in SHOP_TABLES],
             reference_violations(tables),
-            length_violations(tables),
         ]
     )
 

@@ -120,3 +120,13 @@ def test_number_within_splits_heavy_ties_exactly(spark, buckets):
         for pos, (i, _, name) in enumerate(items, start=1):
             want[(i, name)] = pos
     assert got == want
+
+
+def test_ranking_on_empty_and_all_null_input(spark):
+    empty = spark.createDataFrame([], "id long, k string, v double")
+    assert global_rank(empty, "v", out="rk").count() == 0
+    assert number_within(empty, ["k"], "v", out="n", tie_id="id").count() == 0
+    nulls = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "b", None)], "id long, k string, v double")
+    assert sorted(r.rk for r in global_rank(nulls, "v", out="rk").collect()) == [1, 1, 1]
+    got = {r.id: r.n for r in number_within(nulls, ["k"], "v", out="n", tie_id="id").collect()}
+    assert got == {1: 1, 2: 2, 3: 1}

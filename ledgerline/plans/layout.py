@@ -18,6 +18,7 @@ from ledgerline.sources.tables import read_table
 
 PARTITION_BY = ["order_date"]
 CLUSTER_BY = ["order_date", "status"]
+SPREAD_BY = ["order_id"]
 
 
 def write_clustered(
@@ -25,12 +26,18 @@ def write_clustered(
     path: str,
     partition_by: list[str] = PARTITION_BY,
     cluster_by: list[str] = CLUSTER_BY,
+    spread_by: list[str] = SPREAD_BY,
     num_partitions: int | None = None,
 ) -> str:
-    """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by``."""
+    """Write ``df`` partitioned by ``partition_by`` and sorted by ``cluster_by``.
+
+    ``spread_by`` is appended to the range-partitioning key only: rows that
+    share one (date, status) can then fall into several ranges, so a day
+    holding a large share of the orders is written by several tasks.
+    """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(n, *cluster_by)
+        df.repartitionByRange(n, *cluster_by, *spread_by)
         .sortWithinPartitions(*cluster_by)
         .write.mode("errorifexists")
         .partitionBy(*partition_by)

@@ -56,12 +56,16 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def apply_order_defaults(requests: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Status 'Pending' and order date ``as_of`` where they were not supplied."""
+def apply_order_defaults(requests: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
+    """Status 'Pending' and order date ``as_of`` where they were not supplied.
+
+    ``as_of=None`` stamps the date the job runs (``current_date()``).
+    """
+    placed_on = F.current_date() if as_of is None else F.lit(as_of)
     return requests.withColumns(
         {
             "status": F.coalesce(F.col("status"), F.lit(ORDERS_SPEC.defaults["status"])),
-            "order_date": F.coalesce(F.col("order_date"), F.lit(as_of)),
+            "order_date": F.coalesce(F.col("order_date"), placed_on),
         }
     )
 
@@ -291,7 +295,7 @@ def place_order_batches_of(
     requests: DataFrame,
     request_items: DataFrame,
     out_dir: str,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | None = AS_OF,
     progress_dir: str | None = None,
 ) -> DataFrame:
     """Place requested order batches in batch order, each all or nothing.

@@ -237,3 +237,15 @@ def test_clean_export_writes_missing_counts(spark, odd_dir, tmp_path):
     catalog.catalog_clean_export(spark, odd_dir, str(tmp_path / "export")).count()
     counts = read_csv(spark, str(tmp_path / "export" / "missing_counts"))
     assert counts.where("stage = 'before'").count() == 13 and counts.where("stage = 'after'").count() == 12
+
+
+def test_defaults_stamp_today_without_a_placing_date(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from ledgerline.sources import schemas as s
+
+    # Made-up request with neither status nor date supplied.
+    req = spark.createDataFrame([(1, 9001, 1, None, None, D("1.00"))], s.ORDER_REQUESTS)
+    row = changes.apply_order_defaults(req, as_of=None).first()
+    assert row.status == "Pending" and abs((row.order_date - dt.date.today()).days) <= 1

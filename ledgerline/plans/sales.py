@@ -25,6 +25,7 @@ table and is used by the tests as an independent check.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,7 +143,7 @@ def write_normalized(raw: DataFrame, database: str, location: str) -> dict[str,
 def sales_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the three normalized tables and report their row counts."""
     target = location or work_dir(spark, "sales-normalized")
-    database = "sales_" + os.path.basename(target.rstrip("/")).replace("-", "_")
+    database = "sales_" + re.sub(r"[^0-9A-Za-z_]", "_", os.path.basename(target.rstrip("/")))
     tables = write_normalized(_raw(spark, data_dir), database, target)
     counts = None
     for name, full in tables.items():
@@ -536,6 +537,31 @@ def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with lines in two or more distinct order months, with the
+    number of months and their first and latest month, per name spelling.
+
+    Distinct (customer, month) pairs are combined map-side before they are
+    counted, so a customer with many lines adds one row per month and task.
+    """
+    raw = _raw(spark, data_dir)
+    lines = conform_orders(raw).select("id", "customer_id", "order_date").distinct()
+    month = F.trunc("order_date", "month")
+    per = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct(month).alias("month_count"),
+            F.min(month).alias("first_month"),
+            F.max(month).alias("latest_month"),
+        )
+        .where(F.col("month_count") >= 2)
+    )
+    return join_distinct(per, customer_names_of(raw), "customer_id", ["customer_name"]).select(
+        "customer_id", "customer_name", "month_count", "first_month", "latest_month"
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw extract, used by the tests.
 # ---------------------------------------------------------------------------
@@ -732,3 +758,17 @@ SELECT p.product_id, n.product_name, p.line_count, CAST(p.units AS BIGINT) AS un
        CAST(RANK() OVER (ORDER BY p.t DESC NULLS LAST) AS INTEGER) AS sales_rank
 FROM per p JOIN names n ON n.product_id = p.product_id
 """
+
+REPEAT_CUSTOMERS_SQL = """
+WITH lines AS (SELECT DISTINCT row_id, customer_id, TRY_CAST(order_date AS DATE) AS d FROM sales_raw),
+per AS (
+  SELECT customer_id, COUNT(DISTINCT date_trunc('month', d)) AS month_count,
+         CAST(MIN(date_trunc('month', d)) AS DATE) AS first_month,
+         CAST(MAX(date_trunc('month', d)) AS DATE) AS latest_month
+  FROM lines WHERE customer_id IS NOT NULL AND d IS NOT NULL
+  GROUP BY customer_id HAVING COUNT(DISTINCT date_trunc('month', d)) >= 2
+),
+names AS (SELECT DISTINCT customer_id, customer_name FROM sales_raw)
+SELECT p.customer_id, n.customer_name, p.month_count, p.first_month, p.latest_month
+FROM per p JOIN names n ON n.customer_id = p.customer_id
+"""

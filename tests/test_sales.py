@@ -43,6 +43,7 @@ MORE = [
     (sales.region_segment_sales, sales.REGION_SEGMENT_SALES_SQL),
     (sales.monthly_sales, sales.MONTHLY_SALES_SQL),
     (sales.product_sales_rank, sales.PRODUCT_SALES_RANK_SQL),
+    (sales.repeat_customers, sales.REPEAT_CUSTOMERS_SQL),
 ]
 
 

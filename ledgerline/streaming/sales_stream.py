@@ -4,7 +4,8 @@ Both jobs are Structured Streaming queries over a folder of extract files.
 Progress (which files were read) and operator state (lines already seen,
 running totals) live in the query's checkpoint folder, so a query stopped at
 any point and started again with the same checkpoint resumes where it left
-off: no file is read twice into the result and none is skipped.
+off: no file is read twice into the result and none is skipped.  The totals
+are stored as per-batch changes; readers take each customer's newest row.
 
 Rows may arrive in any order and more than once; there is no watermark, so a
 late line is never dropped.  De-duplication therefore keeps every line key in
@@ -97,10 +98,11 @@ def running_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _version_path(target: str, batch_id: int) -> str:
-    """A new folder for the state after micro-batch ``batch_id``; a replayed
-    batch gets its own folder, so no published version is ever replaced."""
-    return os.path.join(target, f"version={batch_id:020d}-{uuid.uuid4().hex[:8]}")
+def _batch_path(target: str, batch_id: int) -> str:
+    """A new folder for the changes of micro-batch ``batch_id``; a batch
+    replayed after a restart gets a folder of its own, so nothing written
+    earlier is ever replaced."""
+    return os.path.join(target, f"batch={batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
 
 def update_totals(
@@ -113,18 +115,21 @@ def update_totals(
 ) -> None:
     """Keep a stored customer totals table current as extract files arrive.
 
-    Each micro-batch publishes the complete totals as a new version folder
-    named by its batch id; a batch replayed after a restart publishes the
-    same state again in a folder of its own.  Readers take the newest
-    completely written version.
+    The aggregation runs in update mode: each micro-batch writes only the
+    customers whose totals it changed, tagged with the batch id, so the
+    stored data grows with the changes, not with batches x customers.  A
+    batch replayed after a restart writes the same rows again under the
+    same batch id.  ``read_totals`` takes each customer's latest row.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_version_path(target, batch_id))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            _batch_path(target, batch_id)
+        )
 
     query = (
         running_totals(distinct_lines(read_extract_stream(spark, source, files_per_trigger, name_glob)))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -133,20 +138,36 @@ def update_totals(
     query.awaitTermination()
 
 
-def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The newest published totals as (customer_id, line_count, total_sales)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(jvm_path)
-        if s.getPath().getName().startswith("version=")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+def _complete_folders(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Sub-folders of ``target`` named ``prefix...`` whose write finished."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith(prefix)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
-    if not versions:
+
+
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Current totals (customer_id, line_count, total_sales): for each
+    customer, the row written by the latest micro-batch that changed it."""
+    folders = _complete_folders(spark, target, "batch=")
+    if not folders:
         return spark.createDataFrame([], "customer_id string, line_count bigint, total_sales double")
-    latest = spark.read.parquet(os.path.join(target, versions[-1]))
-    return latest.select("customer_id", "line_count", F.col("total_exact").cast("double").alias("total_sales"))
+    changes = spark.read.schema(
+        "customer_id string, line_count bigint, total_exact decimal(38,9), batch_id bigint"
+    ).parquet(*folders)
+    latest = changes.groupBy("customer_id").agg(
+        F.max_by(F.struct("line_count", "total_exact"), "batch_id").alias("_t")
+    )
+    return latest.select(
+        "customer_id", F.col("_t.line_count").alias("line_count"), F.col("_t.total_exact").cast("double").alias("total_sales")
+    )
 
 
 def customer_totals_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -153,23 +153,61 @@ def _complete_folders(spark: SparkSession, target: str, prefix: str) -> list[str
     )
 
 
-def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current totals (customer_id, line_count, total_sales): for each
-    customer, the row written by the latest micro-batch that changed it."""
-    folders = _complete_folders(spark, target, "batch=")
+_CHANGES_SCHEMA = "customer_id string, line_count bigint, total_exact decimal(38,9), batch_id bigint"
+
+
+def _batch_of(folder: str) -> int:
+    """The micro-batch id in a folder name such as ``batch=<20 digits>-<tag>``."""
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    return int(name.split("=", 1)[1][:20])
+
+
+def _current_changes(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete snapshot plus every later change folder."""
+    snapshots = _complete_folders(spark, target, "snapshot=")
+    since = _batch_of(snapshots[-1]) if snapshots else -1
+    folders = [f for f in _complete_folders(spark, target, "batch=") if _batch_of(f) > since]
+    if snapshots:
+        folders.insert(0, snapshots[-1])
     if not folders:
-        return spark.createDataFrame([], "customer_id string, line_count bigint, total_sales double")
-    changes = spark.read.schema(
-        "customer_id string, line_count bigint, total_exact decimal(38,9), batch_id bigint"
-    ).parquet(*folders)
+        return None
+    return spark.read.schema(_CHANGES_SCHEMA).parquet(*folders)
+
+
+def _latest_rows(changes: DataFrame) -> DataFrame:
     latest = changes.groupBy("customer_id").agg(
-        F.max_by(F.struct("line_count", "total_exact"), "batch_id").alias("_t")
+        F.max_by(F.struct("line_count", "total_exact"), "batch_id").alias("_t"),
+        F.max("batch_id").alias("batch_id"),
     )
     return latest.select(
-        "customer_id", F.col("_t.line_count").alias("line_count"), F.col("_t.total_exact").cast("double").alias("total_sales")
+        "customer_id", F.col("_t.line_count").alias("line_count"), F.col("_t.total_exact").alias("total_exact"), "batch_id"
     )
 
 
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Current totals (customer_id, line_count, total_sales): for each
+    customer, the row written by the latest micro-batch that changed it."""
+    changes = _current_changes(spark, target)
+    if changes is None:
+        return spark.createDataFrame([], "customer_id string, line_count bigint, total_sales double")
+    return _latest_rows(changes).select(
+        "customer_id", "line_count", F.col("total_exact").cast("double").alias("total_sales")
+    )
+
+
+def compact_totals(spark: SparkSession, target: str) -> str | None:
+    """Write the current totals as one snapshot folder named by the newest
+    batch id it covers.  Readers then start from the snapshot and skip the
+    older change folders, which are left in place."""
+    changes = _current_changes(spark, target)
+    if changes is None:
+        return None
+    newest = max(_batch_of(f) for f in _complete_folders(spark, target, "batch="))
+    path = os.path.join(target, f"snapshot={newest:020d}-{uuid.uuid4().hex[:8]}")
+    _latest_rows(changes).withColumn("batch_id", F.lit(newest).cast("long")).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def customer_totals_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the sales extract into running customer totals and return them."""
     base = work or work_dir(spark, "customer-totals-stream")

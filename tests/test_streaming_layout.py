@@ -55,10 +55,13 @@ def test_stream_totals_restart(spark, odd_dir, tmp_path):
     landing, target, ckpt = str(tmp_path / "landing"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
     _stage(paths, landing, 3)
     sales_stream.update_totals(spark, landing, target, ckpt, files_per_trigger=2)
+    sales_stream.compact_totals(spark, target)
     _stage(paths, landing, len(paths))
     sales_stream.update_totals(spark, landing, target, ckpt, files_per_trigger=2)
     got = sales_stream.read_totals(spark, target)
     assert_same(got, odd_dir, sales_stream.CUSTOMER_TOTALS_STREAM_SQL)
+    sales_stream.compact_totals(spark, target)
+    assert_same(sales_stream.read_totals(spark, target), odd_dir, sales_stream.CUSTOMER_TOTALS_STREAM_SQL)
 
 
 def test_stream_queries_match_sql(spark, sf001):

@@ -8,7 +8,7 @@ off: no file is read twice into the result and none is skipped.  The totals
 are stored as per-batch changes; readers take each customer's newest row.
 
 Rows may arrive in any order and more than once; there is no watermark, so a
-late line is never dropped.  De-duplication therefore keeps every line key in
+late line is never dropped.  De-duplication therefore keeps every line id in
 state; use the RocksDB state store provider for large extracts.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import exact
-from ledgerline.plans.sales import ORDER_COLUMNS, conform_orders
+from ledgerline.plans.sales import conform_orders
 from ledgerline.session import work_dir
 from ledgerline.sources.schemas import SALES_RAW
 
@@ -46,8 +46,13 @@ def read_extract_stream(
 
 
 def distinct_lines(stream: DataFrame) -> DataFrame:
-    """Typed order lines of a raw stream, each distinct line emitted once."""
-    return conform_orders(stream).dropDuplicates(ORDER_COLUMNS)
+    """Typed order lines of a raw stream, each distinct line emitted once.
+
+    The extract promises that rows sharing a row id are copies, so the line
+    id alone identifies a line: state holds one id per line seen instead of
+    the whole line.
+    """
+    return conform_orders(stream).dropDuplicates(["id"])
 
 
 def load_orders(

@@ -207,7 +207,7 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
         .where((F.col("_lo") != F.col("_hi")) | (F.col("customer_id").isNull() & F.col("_hi").isNotNull() & (F.col("_n") > 1)))
         .select("batch_id", F.lit("email_repeated").alias("rule"), F.col("customer_id").cast("long").alias("row_key"))
     )
-    violations = _union(
+    violations = reliable_checkpoint(_union(
         [
             row_failures(signups, _spec_checks(CUSTOMERS_SPEC, required), "customer_id"),
             _existing(signups, "customer_id", customers, "customer_id", "key_exists", "customer_id"),
@@ -215,7 +215,7 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
             email_in_table,
             email_in_batch,
         ]
-    )
+    ))
     batches = reliable_checkpoint(_batch_table(signups, violations))
     rules = BatchRules(
         claims={
@@ -253,13 +253,13 @@ def checked_append_products_of(products: DataFrame, submissions: DataFrame, out_
     ``<out_dir>/products`` and ``<out_dir>/violations``; returns the report.
     """
     subs = submissions.withColumn("stock_qty", F.coalesce(F.col("stock_qty"), F.lit(PRODUCTS_SPEC.defaults["stock_qty"])))
-    violations = _union(
+    violations = reliable_checkpoint(_union(
         [
             row_failures(subs, _spec_checks(PRODUCTS_SPEC, ["product_id", "product_name", "category", "brand", "unit_price"]), "product_id"),
             _existing(subs, "product_id", products, "product_id", "key_exists", "product_id"),
             _repeated_in_batch(subs, "product_id", "key_repeated"),
         ]
-    )
+    ))
     batches = reliable_checkpoint(_batch_table(subs, violations))
     rules = BatchRules(
         claims={"product_id": subs.where(F.col("product_id").isNotNull()).select("batch_id", F.col("product_id").alias("key"))}
@@ -336,7 +336,7 @@ def place_order_batches_of(
     resolved_items = item_order_known.unionByName(item_order_own).distinct()
     foreign_order_items = new_items.join(resolved_items, ["batch_id", "item_id"], "left_anti")
 
-    violations = _union(
+    violations = reliable_checkpoint(_union(
         [
             row_failures(new_orders, order_checks, "order_id"),
             _existing(new_orders, "order_id", orders, "order_id", "order_exists", "order_id"),
@@ -350,7 +350,7 @@ def place_order_batches_of(
             new_items.join(products.select(F.col("product_id").alias("_p")).distinct(), F.col("product_id") == F.col("_p"), "left_anti")
             .select("batch_id", F.lit("fk_product").alias("rule"), F.col("item_id").cast("long").alias("row_key")),
         ]
-    )
+    ))
 
     batch_ids = requests.select("batch_id").distinct()
     counts = (

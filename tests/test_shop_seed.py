@@ -60,8 +60,22 @@ ITEMS = [
     (5015, 1010, 208, 1, D("599.00"), None),
 ]
 # Order 1011 for customer 102: one lamp and one mug, the mug sold at 299.00.
-REQUESTS = [(1, 1011, 102, None, None, D("1598.00"))]
-REQUEST_ITEMS = [(1, 5016, 1011, 206, 1, D("1299.00"), None), (1, 5017, 1011, 208, 1, D("299.00"), None)]
+# Batch 2 is an order for customer 999, who does not exist.
+REQUESTS = [(1, 1011, 102, None, None, D("1598.00")), (2, 1012, 999, None, "Pending", D("799.00"))]
+REQUEST_ITEMS = [
+    (1, 5016, 1011, 206, 1, D("1299.00"), None), (1, 5017, 1011, 208, 1, D("299.00"), None),
+    (2, 5018, 1012, 202, 1, D("799.00"), None),
+]
+# Batch 1 repeats customer 101's e-mail in another letter case; batch 2 is clean.
+SIGNUPS = [
+    (1, 109, "Ira", "Gill", "ASHA@example.test", "Pune", "Maharashtra", dt.date(2024, 8, 30), None),
+    (2, 110, "Jai", "Mehta", "jai@example.test", "Surat", "Gujarat", dt.date(2024, 8, 31), None),
+]
+# Batch 1 prices product 209 at -50.00; batch 2 leaves stock unsupplied.
+SUBMISSIONS = [
+    (1, 209, "Heater", "Home", "Glow", D("-50.00"), 10),
+    (2, 210, "Kettle", "Home", "Glow", D("999.00"), None),
+]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +88,8 @@ def seed_dir(spark, tmp_path_factory):
         "shop_order_items": (ITEMS, s.SHOP_ORDER_ITEMS),
         "order_requests": (REQUESTS, s.ORDER_REQUESTS),
         "request_items": (REQUEST_ITEMS, s.REQUEST_ITEMS),
+        "customer_signups": (SIGNUPS, s.CUSTOMER_SIGNUPS),
+        "product_submissions": (SUBMISSIONS, s.PRODUCT_SUBMISSIONS),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -135,3 +151,24 @@ def test_placing_order_1011(spark, seed_dir, tmp_path):
     assert (stock[206], stock[208]) == (299, 399)
     placed = spark.read.parquet(str(tmp_path / "orders")).where("order_id = 1011").first()
     assert placed.status == "Pending" and placed.order_date == dt.date(2025, 1, 2)
+
+
+def test_order_for_unknown_customer_is_rejected(spark, seed_dir, tmp_path):
+    report = {r.batch_id: (r.accepted, r.orders_added) for r in changes.place_order_batches(spark, seed_dir, str(tmp_path)).collect()}
+    assert report == {1: (True, 1), 2: (False, 0)}
+    rules = {r.rule for r in spark.read.parquet(str(tmp_path / "violations")).where("batch_id = 2").collect()}
+    assert "fk_customer" in rules
+
+
+def test_negative_price_product_is_rejected(spark, seed_dir, tmp_path):
+    report = {r.batch_id: r.accepted for r in changes.checked_append_products(spark, seed_dir, str(tmp_path)).collect()}
+    assert report == {1: False, 2: True}
+    products = {r.product_id: r.stock_qty for r in spark.read.parquet(str(tmp_path / "products")).collect()}
+    assert 209 not in products and products[210] == 0 and len(products) == 9
+
+
+def test_repeated_email_signup_is_rejected(spark, seed_dir, tmp_path):
+    report = {r.batch_id: r.accepted for r in changes.checked_append_customers(spark, seed_dir, str(tmp_path)).collect()}
+    assert report == {1: False, 2: True}
+    added = spark.read.parquet(str(tmp_path / "customers")).where("customer_id = 110").first()
+    assert added.is_premium is False

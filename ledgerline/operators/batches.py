@@ -171,11 +171,14 @@ def resolve_in_order(
         # running sums over many tasks in every round.
         cuts = cut_points(usage, "batch_id", default_buckets(usage))
 
+    # Every round decides at least the earliest undecided batch, so the
+    # number of undecided batches bounds the rounds.
+    limit = max_rounds if max_rounds is not None else status.where(F.col("state") == UNDECIDED).count()
     rounds = 0
     while status.where(F.col("state") == UNDECIDED).limit(1).count() > 0:
         rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"batch resolution did not settle in {max_rounds} rounds")
+        if rounds > limit:
+            raise RuntimeError(f"batch resolution did not settle in {limit} rounds")
         parts = [_claim_flags(c, status) for c in claims.values()]
         parts += [_need_flags(n, claims[k], status) for k, n in needs.items()]
         if usage is not None:

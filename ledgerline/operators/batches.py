@@ -22,8 +22,9 @@ Each round decides every batch whose outcome is already certain; the
 earliest undecided batch is always among them, so the loop ends.  Keys are
 compared through per-key aggregates (the earliest accepted and the earliest
 undecided claimant), so no pairs of batches are ever formed, and a key shared
-by many batches is combined map-side.  The status table is checkpointed each
-round to keep lineage short.
+by many batches is combined map-side.  The status table is written out each
+round (to a progress folder when given, so a rerun resumes) to keep lineage
+short.
 """
 
 from __future__ import annotations

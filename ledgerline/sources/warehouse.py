@@ -1,4 +1,4 @@
-"""Typed tables in the session catalog: create, insert by position, overwrite.
+"""Typed tables in the session catalog: create, insert by position, publish versions.
 
 A database is created at an explicit location (shared storage on a cluster),
 and each table is an external Parquet table with a declared schema.  Inserts

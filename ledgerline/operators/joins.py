@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_distinct(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,3 +18,35 @@ def join_distinct(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str
     dimension only when its measured size is under the broadcast threshold.
     """
     return fact.join(dim.select(key, *attrs).distinct(), key, how)
+
+
+def unmatched(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` matches no ``other_key`` of ``other``
+    (NULL keys never match).
+
+    Only the distinct keys of ``other`` are needed, and they are combined
+    map-side, so a key held by a large share of ``other`` is one row here.
+    """
+    keys = other.select(F.col(other_key).alias("_other_key")).distinct()
+    return rows.join(keys, F.col(key) == F.col("_other_key"), "left_anti")
+
+
+def outer_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, keep_right: bool = False
+) -> DataFrame:
+    """Left outer (or, with ``keep_right``, full outer) equi-join, written as
+    an inner join plus the unmatched rows of each kept side.
+
+    Adaptive execution splits a hot key of an inner join on either side, but
+    an outer join only on its preserved side (a full outer join not at all).
+    This form gives the same rows while every part stays splittable.  The
+    two key columns must have different names.
+    """
+    inner = left.join(right, F.col(left_key) == F.col(right_key), "inner")
+    parts = [inner, unmatched(left, left_key, right, right_key)]
+    if keep_right:
+        parts.append(unmatched(right, right_key, left, left_key))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

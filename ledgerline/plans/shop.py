@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import between_dates, in_year, on_or_after
 from ledgerline.functions.money import rounded_mean_column
 from ledgerline.functions.tiers import price_tier
+from ledgerline.operators.joins import outer_join
 from ledgerline.sources.tables import read_table
 
 REVENUE = T.DecimalType(22, 2)
@@ -200,10 +201,14 @@ def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with each of their orders; customers without orders kept."""
+    """Every customer with each of their orders; customers without orders kept.
+
+    Written as matched pairs plus customers without orders, so the orders of
+    a customer holding a large share of them can be split across tasks.
+    """
     customers = _t(spark, data_dir, "shop_customers").select("customer_id", "first_name", "last_name")
-    orders = _t(spark, data_dir, "shop_orders").select("customer_id", "order_id", "order_date")
-    return customers.join(orders, "customer_id", "left").select(
+    orders = _t(spark, data_dir, "shop_orders").select(F.col("customer_id").alias("_oid"), "order_id", "order_date")
+    return outer_join(customers, orders, "customer_id", "_oid").select(
         "customer_id", "first_name", "last_name", "order_id", "order_date"
     )
 
@@ -220,12 +225,17 @@ def orders_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_orders_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and orders matched, unmatched rows of both sides kept."""
+    """Customers and orders matched, unmatched rows of both sides kept.
+
+    Written as matched pairs plus the unmatched rows of each side, so a hot
+    customer's orders can be split across tasks (a plain full outer join
+    cannot be split).
+    """
     c = _t(spark, data_dir, "shop_customers").select(
         F.col("customer_id").alias("_cid"), "first_name", "last_name"
     )
     o = _t(spark, data_dir, "shop_orders").select(F.col("customer_id").alias("_oid"), "order_id", "order_date")
-    return c.join(o, c["_cid"] == o["_oid"], "full").select(
+    return outer_join(c, o, "_cid", "_oid", keep_right=True).select(
         F.coalesce("_cid", "_oid").alias("customer_id"), "first_name", "last_name", "order_id", "order_date"
     )
 

@@ -161,20 +161,22 @@ def resolve_in_order(
             progress_dir,
             0,
         )
-    claims = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.claims.items()}
-    needs = {k: reliable_checkpoint(v.select("batch_id", "key")) for k, v in rules.needs.items()}
+    # Every round decides at least the earliest undecided batch, so the
+    # number of undecided batches bounds the rounds.
+    undecided = status.where(F.col("state") == UNDECIDED).count()
+    limit = max_rounds if max_rounds is not None else undecided
+    # Inputs read in several rounds are materialised once; a single round
+    # (one undecided batch, as when placing one batch) reads them directly.
+    keep = reliable_checkpoint if undecided > 1 else (lambda df: df)
+    claims = {k: keep(v.select("batch_id", "key")) for k, v in rules.claims.items()}
+    needs = {k: keep(v.select("batch_id", "key")) for k, v in rules.needs.items()}
     usage, cuts = None, []
-    if rules.usage is not None:
-        usage = reliable_checkpoint(
-            rules.usage.groupBy("batch_id", "resource").agg(F.sum("amount").alias("amount"))
-        )
+    if rules.usage is not None and undecided > 0:
+        usage = keep(rules.usage.groupBy("batch_id", "resource").agg(F.sum("amount").alias("amount")))
         # Batch-id cut points, found once: they split a much-used resource's
         # running sums over many tasks in every round.
-        cuts = cut_points(usage, "batch_id", default_buckets(usage))
-
-    # Every round decides at least the earliest undecided batch, so the
-    # number of undecided batches bounds the rounds.
-    limit = max_rounds if max_rounds is not None else status.where(F.col("state") == UNDECIDED).count()
+        if undecided > 1:
+            cuts = cut_points(usage, "batch_id", default_buckets(usage))
     rounds = 0
     while status.where(F.col("state") == UNDECIDED).limit(1).count() > 0:
         rounds += 1

@@ -145,13 +145,33 @@ def _repeated_in_batch(rows: DataFrame, key: str, rule: str) -> DataFrame:
     )
 
 
+def present_keys(rows: DataFrame, column: Column | str, table: DataFrame, table_column: Column | str) -> DataFrame:
+    """The distinct values of ``rows.column`` that occur in ``table.table_column``
+    (one column, ``_found``).
+
+    The large table is probed with the batch's distinct candidate values as
+    the build side of a semi join, so when the candidates are small adaptive
+    execution broadcasts them and the table is scanned without a shuffle.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    tcol = F.col(table_column) if isinstance(table_column, str) else table_column
+    candidates = rows.select(col.alias("_found")).where(F.col("_found").isNotNull()).distinct()
+    return table.select(tcol.alias("_found")).join(candidates, "_found", "left_semi").distinct()
+
+
 def _existing(rows: DataFrame, column: str, table: DataFrame, table_column: str, rule: str, key: str) -> DataFrame:
-    hits = rows.where(F.col(column).isNotNull()).join(
-        table.select(F.col(table_column).alias("_e")).distinct(), F.col(column) == F.col("_e"), "left_semi"
-    )
+    found = present_keys(rows, column, table, table_column)
+    hits = rows.join(found, F.col(column) == F.col("_found"), "left_semi")
     return hits.select("batch_id", F.lit(rule).alias("rule"), F.col(key).cast("long").alias("row_key"))
 
 
+def _unknown(rows: DataFrame, column: str, table: DataFrame, table_column: str, rule: str, key: str) -> DataFrame:
+    """Rows whose ``column`` is NULL-free and matches no ``table_column``."""
+    found = present_keys(rows, column, table, table_column)
+    misses = rows.where(F.col(column).isNotNull()).join(found, F.col(column) == F.col("_found"), "left_anti")
+    return misses.select("batch_id", F.lit(rule).alias("rule"), F.col(key).cast("long").alias("row_key"))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -191,10 +211,9 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
     """
     required = [c for c in SHOP_CUSTOMERS.fieldNames() if c not in CUSTOMERS_SPEC.nullable]
     signups = signups.withColumn("_email", comparable(F.col("email")))
-    existing_email = customers.where(F.col("email").isNotNull()).select(comparable(F.col("email")).alias("_ce"))
+    existing_email = present_keys(signups, "_email", customers, comparable(F.col("email")))
     email_in_table = (
-        signups.where(F.col("_email").isNotNull())
-        .join(existing_email, F.col("_email") == F.col("_ce"), "left_semi")
+        signups.join(existing_email, F.col("_email") == F.col("_found"), "left_semi")
         .select("batch_id", F.lit("email_exists").alias("rule"), F.col("customer_id").cast("long").alias("row_key"))
     )
     email_stats = (
@@ -328,7 +347,7 @@ def place_order_batches_of(
     # or an order added by an earlier accepted batch.
     own_orders = new_orders.where(F.col("order_id").isNotNull()).select("batch_id", F.col("order_id").alias("_oo"))
     item_order_known = new_items.join(
-        orders.select(F.col("order_id").alias("_eo")).distinct(), F.col("order_id") == F.col("_eo"), "left_semi"
+        present_keys(new_items, "order_id", orders, "order_id"), F.col("order_id") == F.col("_found"), "left_semi"
     ).select("batch_id", "item_id")
     item_order_own = new_items.join(
         own_orders, (new_items["batch_id"] == own_orders["batch_id"]) & (F.col("order_id") == F.col("_oo")), "left_semi"
@@ -341,14 +360,11 @@ def place_order_batches_of(
             row_failures(new_orders, order_checks, "order_id"),
             _existing(new_orders, "order_id", orders, "order_id", "order_exists", "order_id"),
             _repeated_in_batch(new_orders, "order_id", "order_repeated"),
-            new_orders.where(F.col("customer_id").isNotNull())
-            .join(customers.select(F.col("customer_id").alias("_c")).distinct(), F.col("customer_id") == F.col("_c"), "left_anti")
-            .select("batch_id", F.lit("fk_customer").alias("rule"), F.col("order_id").cast("long").alias("row_key")),
+            _unknown(new_orders, "customer_id", customers, "customer_id", "fk_customer", "order_id"),
             row_failures(new_items, item_checks, "item_id"),
             _existing(new_items, "item_id", items, "item_id", "item_exists", "item_id"),
             _repeated_in_batch(new_items, "item_id", "item_repeated"),
-            new_items.join(products.select(F.col("product_id").alias("_p")).distinct(), F.col("product_id") == F.col("_p"), "left_anti")
-            .select("batch_id", F.lit("fk_product").alias("rule"), F.col("item_id").cast("long").alias("row_key")),
+            _unknown(new_items, "product_id", products, "product_id", "fk_product", "item_id"),
         ]
     ))
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_iso_date
 from ledgerline.functions.money import as_double, exact_sum, mean_of, round_money
 from ledgerline.operators.joins import join_distinct
+from ledgerline.operators.order import head
 from ledgerline.operators.ranking import global_rank, number_within, rank_at_most, rows_at_group_max, top_k
 from ledgerline.session import new_version_path, reliable_checkpoint, work_dir
 from ledgerline.sources.schemas import SALES_CUSTOMERS, SALES_ORDERS, SALES_PRODUCTS
@@ -452,6 +453,12 @@ def sales_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_customer_summary_of(lines, names)
 
 
+def sales_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of the raw extract in stored order (file, then
+    position in file), every column as stored: a quick look at the feed."""
+    return head(_raw(spark, data_dir), n)
+
+
 # ---------------------------------------------------------------------------
 # Further analyses of the extract
 # ---------------------------------------------------------------------------
@@ -772,3 +779,5 @@ names AS (SELECT DISTINCT customer_id, customer_name FROM sales_raw)
 SELECT p.customer_id, n.customer_name, p.month_count, p.first_month, p.latest_month
 FROM per p JOIN names n ON n.customer_id = p.customer_id
 """
+
+SALES_PREVIEW_SQL = "SELECT * FROM sales_raw LIMIT 10"

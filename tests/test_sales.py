@@ -54,3 +54,11 @@ def test_more_sales_analyses_match_sql(spark, data_root, folder, query, sql):
 
     data_dir = os.path.join(data_root, folder)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_preview_follows_stored_order(spark, data_root, folder):
+    import os
+
+    data_dir = os.path.join(data_root, folder)
+    assert_same(sales.sales_preview(spark, data_dir), data_dir, sales.SALES_PREVIEW_SQL, ordered=True)

@@ -326,8 +326,10 @@ def place_order_batches_of(
     batch: (batch_id, accepted, orders_added, items_added).
 
     The decision progress is kept under ``progress_dir`` (default
-    ``<out_dir>/_progress``); a run stopped part-way and started again with
-    the same folders resumes from the batches already decided.
+    ``<out_dir>/_progress``).  A run stopped part-way is resumed by calling
+    again with the same ``progress_dir`` and a new ``out_dir``: batches
+    already decided keep their decision and are not judged again, and the
+    tables are written afresh, so no batch is applied twice.
     """
     new_orders = apply_order_defaults(requests, as_of)
     new_items = request_items.withColumn(

@@ -6,6 +6,8 @@ using quantile cut points (a small, bounded list), rank inside each bucket in
 parallel, and add the number of rows in all earlier buckets, which comes from
 a per-bucket count table of at most ``buckets + 1`` rows.
 
+Buckets are assigned with a JVM-side binary search over the cut points.
+
 The same idea numbers rows within a key when one key is hot: rows of a key are
 spread over value buckets, numbered per (key, bucket), and shifted by the sizes
 of the key's earlier buckets.
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,20 +55,23 @@ def cut_points_and_hot_values(df: DataFrame, value: str, buckets: int) -> tuple[
     return sorted(set(cuts)), hot
 
 
-def bucket_of(x: Column, cuts: Sequence[float], null_bucket: int = -1) -> Column:
-    """Number of cut points strictly below ``x``; NULL goes to ``null_bucket``.
+def add_bucket(df: DataFrame, x: Column, cuts: Sequence[float], out: str, null_bucket: int = -1) -> DataFrame:
+    """Append ``out``: the number of cut points at or below ``x`` (so a value
+    equal to a cut point is the lowest value of its bucket); NULL goes to
+    ``null_bucket``, NaN above every number.
 
-    Built as a balanced tree of CASE expressions, so it is a binary search that
-    stays inside whole-stage code generation.
+    Spark's ``Bucketizer`` does a binary search over the cut points on the
+    JVM, so the cost per row stays small for thousands of buckets.
     """
-
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x > F.lit(cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return F.when(x.isNull(), F.lit(null_bucket)).otherwise(build(0, len(cuts)))
+    raw, bucket = f"_{out}_x", f"_{out}_n"
+    d = df.withColumn(raw, x.cast("double"))
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        d = Bucketizer(splits=splits, inputCol=raw, outputCol=bucket, handleInvalid="keep").transform(d)
+    else:
+        d = d.withColumn(bucket, F.when(F.isnan(raw), F.lit(1.0)).otherwise(F.lit(0.0)))
+    d = d.withColumn(out, F.when(F.col(raw).isNull(), F.lit(null_bucket)).otherwise(F.col(bucket).cast("int")))
+    return d.drop(raw, bucket)
 
 
 def global_rank(
@@ -87,7 +93,7 @@ def global_rank(
     base = reliable_checkpoint(df)
     counts = base.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     cuts = cut_points(counts, value, nb)
-    counts = counts.withColumn("_b", bucket_of(F.col(value).cast("double"), cuts))
+    counts = add_bucket(counts, F.col(value), cuts, "_b")
 
     higher_in_bucket = (
         Window.partitionBy("_b")
@@ -136,15 +142,17 @@ def number_within(
     nb = buckets or default_buckets(df)
     cuts, hot = cut_points_and_hot_values(sample_from if sample_from is not None else df, value, nb)
     x = F.col(value).cast("double")
-    d = df.withColumn("_b", bucket_of(x, cuts))
+    d = add_bucket(df, x, cuts, "_b")
     order = [F.col(value).desc_nulls_last()]
     if tie_id is not None and hot:
-        # A hot value is the top of its value bucket, so its rows come first in
-        # that bucket; give them their own sub-buckets by line id.
+        # A hot value is a cut point, so it is the lowest value of its bucket
+        # and its rows come last there in descending order; give them their
+        # own sub-buckets by line id.
         id_cuts = cut_points(tie_sample_from if tie_sample_from is not None else df, tie_id, nb)
+        d = add_bucket(d, F.col(tie_id), id_cuts, "_ib", len(id_cuts) + 1)
         d = d.withColumn("_e", F.coalesce(x.isin(*hot), F.lit(False)).cast("int")).withColumn(
-            "_i", F.when(F.col("_e") == 1, bucket_of(F.col(tie_id).cast("double"), id_cuts, len(id_cuts) + 1)).otherwise(0)
-        )
+            "_i", F.when(F.col("_e") == 1, F.col("_ib")).otherwise(0)
+        ).drop("_ib")
     else:
         d = d.withColumn("_e", F.lit(0)).withColumn("_i", F.lit(0))
     if tie_id is not None:
@@ -157,7 +165,7 @@ def number_within(
     sizes = d.select(*keys, "_b", "_e", "_i", "_bn").distinct()
     earlier = (
         Window.partitionBy(*keys)
-        .orderBy(F.col("_b").desc(), F.col("_e").desc(), F.col("_i").asc())
+        .orderBy(F.col("_b").desc(), F.col("_e").asc(), F.col("_i").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(
@@ -236,8 +244,8 @@ def running_sums(
     tasks, never one.
     """
     keys = list(keys)
-    null_bucket = -1 if descending else len(cuts) + 1
-    d = df.withColumn("_b", bucket_of(F.col(order).cast("double"), cuts, null_bucket))
+    null_bucket = -1 if descending else len(cuts) + 2
+    d = add_bucket(df, F.col(order), cuts, "_b", null_bucket)
     for name, amount in amounts.items():
         d = d.withColumn(f"_a_{name}", amount)
     within = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()

@@ -130,3 +130,19 @@ def test_ranking_on_empty_and_all_null_input(spark):
     assert sorted(r.rk for r in global_rank(nulls, "v", out="rk").collect()) == [1, 1, 1]
     got = {r.id: r.n for r in number_within(nulls, ["k"], "v", out="n", tie_id="id").collect()}
     assert got == {1: 1, 2: 2, 3: 1}
+
+
+def test_both_bucket_searches_agree(spark):
+    from ledgerline.operators import ranking
+
+    # Made-up values, including cut points themselves, NULL and NaN.
+    vals = [None, float("nan"), -5.0, 0.0, 0.5, 1.0, 2.5, 3.0, 300.0, 1e9]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    cuts = [float(c) for c in range(0, ranking.CASE_TREE_LIMIT + 10)]
+    small = [0.0, 1.0, 3.0]
+    by_tree = {repr(r.x): r.b for r in ranking.add_bucket(df, F.col("x"), small, "b").collect()}
+    assert by_tree == {"None": -1, "nan": 3, "-5.0": 0, "0.0": 1, "0.5": 1, "1.0": 2, "2.5": 2, "3.0": 3, "300.0": 3, "1000000000.0": 3}
+    by_search = {repr(r.x): r.b for r in ranking.add_bucket(df, F.col("x"), cuts, "b").collect()}
+    expected = {repr(v): (-1 if v is None else sum(1 for c in cuts if c <= v)) for v in vals if v is None or v == v}
+    assert {k: v for k, v in by_search.items() if k != "nan"} == expected
+    assert by_search["nan"] > len(cuts) - 1

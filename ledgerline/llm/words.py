@@ -8,6 +8,7 @@ carriage return; A-Z count as a-z and all other bytes as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -49,12 +50,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(count: int, base: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _run_powers(base: int) -> np.ndarray:
+    return _make_powers(2 * RUN_BYTES, base)
+
+
+def _make_powers(count: int, base: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(count: int, base: int) -> np.ndarray:
+    return _run_powers(base)[:count] if count <= 2 * RUN_BYTES else _make_powers(count, base)
+
+
 def word_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[Words]:
     """Hash the words of a column of texts, some texts at a time; a null text has no words."""
     texts = texts.cast(pa.large_string()).fill_null("")

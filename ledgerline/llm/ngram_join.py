@@ -89,25 +89,24 @@ def _memberships(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
                 "doc_id": pa.array(ids[[i for i, _ in rows]] if rows else [], pa.int64()),
                 "n_shingles": pa.array([len(s) for _, s in rows], pa.int64()),
                 "node": pa.array([_node_id(s) if len(s) else None for _, s in rows], pa.int64()),
+                "histogram": pa.array([_histogram(s) if len(s) else None for _, s in rows], pa.binary()),
             }
         )
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts) -> Iterator[pa.RecordBatch]:
-    counts = counts.value
-    schema = pa.schema([("gram", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("histogram", pa.binary())])
+    """The first n-grams of each set, once for all copies that a task sees."""
+    counts, seen = counts.value, set()
     for batch in batches:
-        grams, nodes, sizes, histograms = [], [], [], []
+        grams, nodes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for _, own in _sets(batch, size):
-            if len(own):
+            if len(own) and (node := _node_id(own)) not in seen:
+                seen.add(node)
                 kept = len(own) - -(-percent * len(own) // 100) + 1
                 often = counts[(own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 grams.append(own[np.lexsort((own, often))[:kept]].view(np.int64))
-                nodes.append(np.full(kept, _node_id(own)))
-                sizes.append(np.full(kept, len(own), dtype=np.int32))
-                histograms += [_histogram(own)] * kept
-        if grams:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes)), pa.array(histograms, pa.binary())], schema=schema)
+                nodes.append(np.full(kept, node))
+        yield pa.RecordBatch.from_pydict({"gram": np.concatenate(grams), "node": np.concatenate(nodes)})
 
 
 def _may_match(n: np.ndarray, table: np.ndarray, own_n: int, own: np.ndarray, percent: int) -> np.ndarray:
@@ -264,12 +263,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    member = reliable_checkpoint(docs.mapInArrow(partial(_memberships, size=size), "doc_id long, n_shingles long, node long"))
+    member = reliable_checkpoint(
+        docs.mapInArrow(partial(_memberships, size=size), "doc_id long, n_shingles long, node long, histogram binary")
+    )
     nodes = member.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     counts = spark.sparkContext.broadcast(gram_frequencies(docs, size))
-    leading = docs.mapInArrow(partial(_prefixes, size=size, percent=percent, counts=counts), "gram long, node long, n int, histogram binary")
+    leading = docs.mapInArrow(partial(_prefixes, size=size, percent=percent, counts=counts), "gram long, node long")
+    own = "partition by gram order by node"
+    shared = leading.selectExpr(
+        "gram", "node", f"lag(node) over ({own}) <> node or lead(node) over ({own}) <> node as met"
+    ).where("met")
+    sizes = member.join(nodes, ["node", "doc_id"], "left_semi").selectExpr("node", "n_shingles as n", "histogram")
     meetings = (
-        leading.dropDuplicates(["gram", "node"])
+        shared.select("gram", "node")
+        .join(sizes, "node")
         .repartition("gram")
         .sortWithinPartitions("gram", "n", "node")
         .mapInPandas(partial(_meetings, percent=percent), "a long, b long")
@@ -291,7 +298,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     named = groups.join(ids, "root").select("node", "component_id").unionByName(
         nodes.join(groups, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
     )
-    return member.join(named, "node", "left").select(
+    return member.drop("histogram").join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

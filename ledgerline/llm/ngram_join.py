@@ -28,7 +28,7 @@ from ledgerline.session import reliable_checkpoint
 SKETCH_BITS = 18
 _SLABS = 16
 #: A block of more sets than this is dealt out in parts, and each pair of parts is a task.
-PART_SETS = 4096
+PART_SETS = 2048
 #: Tokens in a node of the prefix tree.
 _NODE = 16
 
@@ -83,14 +83,11 @@ def _histogram(grams: np.ndarray) -> bytes:
 
 def _memberships(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, rows = batch.column("doc_id").to_numpy(zero_copy_only=False), list(_sets(batch, size))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "doc_id": pa.array(ids[[i for i, _ in rows]] if rows else [], pa.int64()),
-                "n_shingles": pa.array([len(s) for _, s in rows], pa.int64()),
-                "node": pa.array([_node_id(s) if len(s) else None for _, s in rows], pa.int64()),
-                "histogram": pa.array([_histogram(s) if len(s) else None for _, s in rows], pa.binary()),
-            }
+        rows = [(i, len(s), _node_id(s), _histogram(s)) if len(s) else (i, 0, None, None) for i, s in _sets(batch, size)]
+        at, n, nodes, histograms = zip(*rows, strict=True) if rows else ([], [], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(histograms, pa.binary())],
+            names=["doc_id", "n_shingles", "node", "histogram"],
         )
 
 

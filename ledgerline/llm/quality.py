@@ -51,7 +51,8 @@ class Model(NamedTuple):
 def text_features(texts: pa.Array) -> list[np.ndarray]:
     """The numbers of the features that each text has; none for a null or empty text."""
     out = []
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if texts.null_count:
+        texts = texts.fill_null("")
     for run in word_runs(texts):
         grams, bounds = shingles(run.hashes, run.bounds, 3)
         for i in range(len(bounds) - 1):

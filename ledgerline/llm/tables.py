@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from ledgerline.session import reliable_checkpoint
 
 
+#: Rows in an Arrow batch of texts.
+BATCH_ROWS = 1000
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, one file or a folder of part files."""
+    """Scan ``<data_dir>/<name>.parquet``, one file or a folder of part files.
+
+    Texts can be long, so the session is set to pass at most ``BATCH_ROWS`` rows at a time to Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 

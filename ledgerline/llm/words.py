@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in runs of about this many bytes, which bounds the memory used besides them.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _MASK = (1 << 64) - 1
@@ -67,10 +67,12 @@ def _powers(count: int, base: int) -> np.ndarray:
 
 def word_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[Words]:
     """Hash the words of a column of texts, some texts at a time; a null text has no words."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if texts.null_count:
+        texts = texts.fill_null("")
     if not len(texts):
         return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(texts):

@@ -27,8 +27,8 @@ from ledgerline.session import reliable_checkpoint
 #: Counters in the table of n-gram frequencies that every task gets (4 bytes each, whatever the input).
 SKETCH_BITS = 18
 _SLABS = 16
-#: A block of more sets than this is dealt out in parts, and each pair of parts is a task.
-PART_SETS = 2048
+#: A block of more n-grams than this is dealt out in parts, and each pair of parts is a task.
+PART_GRAMS = 2_000_000
 #: Tokens in a node of the prefix tree.
 _NODE = 16
 
@@ -168,7 +168,9 @@ class PrefixTree:
         rank = np.empty(len(grams), dtype=np.int64)
         rank[np.argsort(-often, kind="stable")] = np.arange(len(grams))
         shared = int((often > 1).sum())  # those of one set alone only add to its size
-        self.sets = [np.sort(r[r < shared]) for r in np.split(rank[places], np.cumsum(self.sizes)[:-1])]
+        ranks = rank.astype(np.int32)[places]
+        del grams, places
+        self.sets = [np.sort(r[r < shared]) for r in np.split(ranks, np.cumsum(self.sizes)[:-1])]
         self.mark = np.zeros(shared + 1, dtype=np.int32)
         self._build(shared)
 
@@ -241,10 +243,13 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
                 root[root == root[j]] = root[i]
 
 
-def _block(rows: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
-    rows = rows.sort_values("node")
-    sets = [s for _, s in _sets(pa.RecordBatch.from_pydict({"text": pa.array(rows["text"], pa.large_string())}), size)]
-    return pd.DataFrame(block_links(rows["node"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
+def _block(rows: pa.Table, size: int, percent: int) -> pa.Table:
+    rows = rows.select(["node", "text"])
+    sets = [s for batch in rows.to_batches() for _, s in _sets(batch, size)]
+    nodes = rows["node"].to_numpy()
+    del rows
+    links = np.array(block_links(nodes, sets, percent), dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -263,7 +268,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     member = reliable_checkpoint(
         docs.mapInArrow(partial(_memberships, size=size), "doc_id long, n_shingles long, node long, histogram binary")
     )
-    nodes = member.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = member.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("grams"))
     counts = spark.sparkContext.broadcast(gram_frequencies(docs, size))
     leading = docs.mapInArrow(partial(_prefixes, size=size, percent=percent, counts=counts), "gram long, node long")
     own = "partition by gram order by node"
@@ -279,16 +284,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .mapInPandas(partial(_meetings, percent=percent), "a long, b long")
     )
     blocks = connected_components(meetings).withColumnRenamed("root", "block")
-    parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
+    blocks = blocks.join(nodes, "node")
+    parts = blocks.groupBy("block").agg(F.ceil(F.sum("grams") / PART_GRAMS).cast("int").alias("parts"))
     placed = (
         blocks.join(parts, "block")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("node", "block", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"))
+        .select("doc_id", "node", "block", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"))
     )
-    texts = docs.join(placed.join(nodes, "node"), "doc_id")
-    links = texts.groupBy("block", "row", "column").applyInPandas(
-        lambda rows: _block(rows[["node", "text"]], size, percent), "a long, b long"
+    links = (
+        docs.join(placed, "doc_id")
+        .groupBy("block", "row", "column")
+        .applyInArrow(lambda rows: _block(rows, size, percent), "a long, b long")
     )
     groups = connected_components(links)
     ids = groups.join(nodes, "node").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -19,7 +19,7 @@ from ledgerline.llm.tables import read
 from ledgerline.llm.words import Words, mix, word_runs
 
 #: Words that the rolling hash looks back on, and cuts in sixteen places on average.
-GEAR_WORDS, CUTS = 4, 6
+GEAR_WORDS, CUTS = 4, 5
 #: A shared passage has at least this many words in whole shared chunks. The chunks at its two ends,
 #: which also hold words of its surroundings, come on top, so passages of 50 words are found.
 PASSAGE_WORDS = 22
@@ -115,10 +115,7 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
         .groupBy(F.col("doc_id").alias("_cut_id"))
         .agg(F.array_sort(F.collect_list(F.struct("start_word", "n_words"))).alias("passages"))
     )
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id")
-    return joined.where("passages is null").drop("passages").unionByName(
-        joined.where("passages is not null").mapInArrow(_cut, docs.schema)
-    )
+    return docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id").mapInArrow(_cut, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,10 +106,29 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
         yield pa.RecordBatch.from_pydict({"gram": np.concatenate(grams), "node": np.concatenate(nodes)})
 
 
-def _may_match(n: np.ndarray, table: np.ndarray, own_n: int, own: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets can be similar to one set, by size and histogram; never leaves out one that is."""
-    apart = np.abs(table.astype(np.int32) - own.astype(np.int32)).sum(axis=1)
-    return (100 * np.minimum(n, own_n) >= percent * np.maximum(n, own_n)) & (apart * (100 + percent) <= (100 - percent) * (n + own_n))
+class _Histograms:
+    """Finds sets that can be similar to one set, by size and histogram; never leaves out one that is."""
+
+    def __init__(self, n: np.ndarray, histograms: np.ndarray, percent: int):
+        self.n, self.percent, self.width = n, percent, np.array([len(h) for h in histograms])
+        self.tables = {}
+        for width in np.unique(self.width):
+            # Wider histograms are summed up to this width, so sets are compared at the finest that both have.
+            table = np.zeros((len(n), width), dtype=np.int32)
+            for i in np.flatnonzero(self.width >= width):
+                table[i] = np.frombuffer(histograms[i], dtype=np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32)
+            self.tables[width] = table
+
+    def near(self, i: int, others: np.ndarray) -> np.ndarray:
+        n, percent = self.n, self.percent
+        out = 100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])
+        at = np.flatnonzero(out)
+        widths = np.minimum(self.width[others[at]], self.width[i])
+        for width in np.unique(widths):
+            own = at[widths == width]
+            apart = np.abs(self.tables[width][others[own]] - self.tables[width][i]).sum(axis=1)
+            out[own] = apart * (100 + percent) <= (100 - percent) * (n[others[own]] + n[i])
+        return out
 
 
 def _meetings(batches: Iterator[pd.DataFrame], percent: int, piece: int = 50_000) -> Iterator[pd.DataFrame]:
@@ -145,14 +164,12 @@ def _group_links(rows: pd.DataFrame, percent: int, joined: set[int]) -> pd.DataF
         if joined and int(grams[start]) in joined:
             found.update((int(node[-1]), int(other)) for other in node[:-1])
             continue
-        width = min(map(len, histograms[start:end]))
-        table = np.stack([np.frombuffer(h, dtype=np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for h in histograms[start:end]])
-        left, queue = np.arange(end - start), []
+        sets, left, queue = _Histograms(n, histograms[start:end], percent), np.arange(end - start), []
         while len(left):
             if not queue:
                 queue, left = [left[0]], left[1:]
             i = queue.pop()
-            near = _may_match(n[left], table[left], n[i], table[i], percent)
+            near = sets.near(i, left)
             found.update((int(node[i]), int(node[j])) for j in left[near])
             queue += left[near].tolist()
             left = left[~near]

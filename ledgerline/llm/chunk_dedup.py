@@ -63,17 +63,24 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     """Passages of each document that a document with a smaller id also has.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Words are split at
-    ASCII white space, with A-Z in lower case. Null, empty and blank texts have no passages, and
-    repeats inside one document are left alone.
+    ASCII white space, with A-Z in lower case. Null, empty and blank texts and rows without a
+    ``doc_id`` have no passages, and repeats inside one document are left alone. Repeated rows count
+    once.
 
     Returns one row per passage: ``doc_id``, ``first_doc_id`` (the smallest id that shares a chunk of
     it), ``start_word`` and ``n_words``. An empty table gives an empty result.
     """
-    chunks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    chunks = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _chunks, "digest long, doc_id long, start int, words int"
     )
     keepers = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    repeats = chunks.join(keepers.drop("last"), "digest").where("doc_id > first_doc_id")
+    repeats = (
+        chunks.join(keepers.drop("last"), "digest")
+        .where("doc_id > first_doc_id")
+        .select("doc_id", "first_doc_id", "start", "words")
+        .repartition("doc_id")
+        .dropDuplicates(["doc_id", "start"])
+    )
     # Chunks that follow each other without a gap have the same distance from the words counted so far.
     own = "partition by doc_id order by start"
     runs = repeats.selectExpr(
@@ -88,8 +95,9 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, cuts = batch.column("text"), batch.column("passages")
+    for joined in batches:
+        batch = pa.RecordBatch.from_struct_array(joined.column("row"))
+        texts, cuts = batch.column("text"), joined.column("passages")
         out = []
         for run in word_runs(texts):
             for i in range(len(run.bounds) - 1):
@@ -102,20 +110,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         at = run.ends[low + p["start_word"] + p["n_words"] - 1]
                     text = b"".join([*kept, data[at:]]).decode()
                 out.append(text)
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, pa.string())).drop_columns(["passages"])
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, pa.string()))
 
 
 def remove_shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Documents without the passages that a document with a smaller id also has.
 
-    All rows and columns stay; only ``text`` changes. The text around a passage is kept as it is.
+    All rows and columns stay; only ``text`` changes. The text around a passage is kept as it is. Where
+    different texts have one ``doc_id``, it doesn't tell whose the passages are, so those texts stay whole.
     """
+    unclear = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b")).where("a <> b")
     cuts = (
         shared_passages(docs, passage_words)
-        .groupBy(F.col("doc_id").alias("_cut_id"))
+        .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("start_word", "n_words"))).alias("passages"))
+        .join(unclear, "doc_id", "left_anti")
     )
-    return docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id").mapInArrow(_cut, docs.schema)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(cuts, "doc_id", "left").select("row", "passages").mapInArrow(_cut, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,16 +117,16 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. A document leaks an item when 13 words in a row have at least four fifths of their words
     equal, place by place (ASCII white space splits words, A-Z count as lower case). Null and short
-    texts, and items of fewer words, leak nothing.
+    texts, items of fewer words, and rows without an id leak nothing.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``start_word`` (where the first
     hit lies) and ``share`` (of equal words in the best run).
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
         partial(_rows, key="item_id"), "seed long, item_id long, at int, words array<long>"
     )
     found = docs.sparkSession.sparkContext.broadcast(seed_filter(items))
-    hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    hits = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         partial(_rows, key="doc_id", filter_=found), "seed long, doc_id long, at int, words array<long>"
     )
     pairs = hits.join(items.select("seed", "item_id", F.col("words").alias("item_words")), "seed").drop("seed")

@@ -38,9 +38,9 @@ class Index(NamedTuple):
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """Rows whose vector isn't null or zero and holds finite numbers only."""
+    """Rows with an id whose vector isn't null or zero and holds finite numbers only."""
     good = "forall({0}, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists({0}, x -> x <> 0)"
-    return vectors.where(F.expr(good.format(column)))
+    return vectors.where("vec_id is not null").where(F.expr(good.format(column)))
 
 
 def fit_index(vectors: DataFrame, k: int, recall: float = 0.97) -> Index:
@@ -120,7 +120,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     """The ``k`` nearest vectors to each query by inner product, other than the query's own row.
 
     Both tables have ``vec_id`` and ``embedding`` (arrays of one length); other columns are ignored.
-    Rows whose vector is null, zero or holds null or non-finite numbers take no part. Returns
+    Rows without an id, and those whose vector is null, zero or holds null or non-finite numbers, take
+    no part. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, computed in double precision; equal
     scores are ordered by ``vec_id``. A query finds fewer than ``k`` only if there are no more. An empty
     table gives an empty result.

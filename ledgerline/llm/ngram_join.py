@@ -275,13 +275,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Words are split at
     ASCII white space, with A-Z in lower case. Two documents link when the distinct n-grams of
     ``size`` words in both are at least ``percent`` % of those in either. A text with fewer words
-    counts as one n-gram; a null, empty or blank text has none and links with nothing.
+    counts as one n-gram; a null, empty or blank text has none and links with nothing. Rows without a
+    ``doc_id`` are left out.
 
     Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (smallest doc_id of the
     group, the document's own when it is alone). An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     member = reliable_checkpoint(
         docs.mapInArrow(partial(_memberships, size=size), "doc_id long, n_shingles long, node long, histogram binary")
     )

@@ -33,12 +33,12 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record; a revisit names the record with the same payload and leaves its own out."""
     kind, body = ("response", payload) if refers_to is None else ("revisit", b"")
     head = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Payload-Length": str(len(payload)),
@@ -122,6 +122,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     ``pages`` has ``page_id`` (unique), ``url`` and ``html``; a null page has an empty payload. Of equal
     payloads of at least 100 bytes, the page with the smallest id is stored and the others refer to it.
+    A page without an id is always stored.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").withColumn(
         "digest", F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256)
@@ -161,7 +162,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             response = header["WARC-Type"] == "response"
             rows.append(
                 {
-                    "page_id": int(header["WARC-Record-ID"][10:-1]),
+                    "page_id": int(page) if (page := header["WARC-Record-ID"][10:-1]) else None,
                     "payload_bytes": len(body) if response else int(header["X-Payload-Length"]),
                     "payload_digest": hashlib.sha256(body).hexdigest() if response else header["WARC-Payload-Digest"][7:],
                     "record_type": header["WARC-Type"],

@@ -148,19 +148,16 @@ def resolve_in_order(
     ``batches`` holds one row per batch: (batch_id, static_ok) where
     ``static_ok`` is false when the batch breaks a rule that does not depend
     on other batches.  With ``progress_dir``, each round's status is kept
-    there and a rerun over the same inputs resumes from the newest one:
-    batches already decided stay decided and are never judged twice.
+    there and a rerun resumes from the newest one: batches already decided
+    stay decided, and batches that arrived since are judged after them.
     """
-    status = _resume_status(batches.sparkSession, progress_dir)
-    if status is None:
-        status = _save_status(
-            batches.select(
-                "batch_id",
-                F.when(F.col("static_ok"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("state"),
-            ),
-            progress_dir,
-            0,
-        )
+    status = batches.select(
+        "batch_id", F.when(F.col("static_ok"), F.lit(UNDECIDED)).otherwise(F.lit(REJECTED)).alias("state")
+    )
+    saved = _resume_status(batches.sparkSession, progress_dir)
+    if saved is not None:  # batches that came since then are still to be judged
+        status = saved.unionByName(status.join(saved, "batch_id", "left_anti"))
+    status = _save_status(status, progress_dir, 0)
     # Every round decides at least the earliest undecided batch, so the
     # number of undecided batches bounds the rounds.
     undecided = status.where(F.col("state") == UNDECIDED).count()

@@ -27,7 +27,7 @@ from ledgerline.operators.order import head, tail
 from ledgerline.operators.profile import schema_profile, shape, staged_null_counts
 from ledgerline.session import work_dir
 from ledgerline.sources.csv import read_csv, read_csv_exact, write_csv
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
 # Fixed fill values for missing catalog fields.
 FILL_DEFAULTS = {
@@ -84,8 +84,8 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position, name and type of each catalog column."""
-    return schema_profile(_catalog(spark, data_dir))
+    """Position, name and type of each catalog column as stored; only file footers are read."""
+    return schema_profile(spark.read.parquet(table_path(data_dir, "catalog_raw")))
 
 
 def catalog_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,9 @@ def catalog_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every catalog row as headed CSV and read it back with inferred types."""
     path = out_dir or work_dir(spark, "catalog-csv")
-    write_csv(_catalog(spark, data_dir), path)
-    return read_csv(spark, path)
+    catalog = _catalog(spark, data_dir)
+    write_csv(catalog, path)
+    return read_csv(spark, path, written=catalog.schema)
 
 
 def catalog_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:

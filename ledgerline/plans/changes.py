@@ -81,9 +81,13 @@ def append_rows(target: str, rows: DataFrame, columns: list[str]) -> None:
 
 
 def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the customers table, append every sign-up row unchecked, return it."""
+    """Append every sign-up row unchecked to the customers table at ``out_dir`` and return it.
+
+    A table that isn't there yet starts as a copy of the shop's customers; an
+    existing one only gets the new rows, so each run appends them once more.
+    """
     target = out_dir or work_dir(spark, "customers-appended")
-    _t(spark, data_dir, "shop_customers").write.mode("errorifexists").parquet(target)
+    _t(spark, data_dir, "shop_customers").write.mode("ignore").parquet(target)
     signups = _t(spark, data_dir, "customer_signups").drop("batch_id")
     append_rows(target, signups, SHOP_CUSTOMERS.fieldNames())
     return spark.read.schema(SHOP_CUSTOMERS).parquet(target)
@@ -193,12 +197,40 @@ def _report(batches: DataFrame, verdict: DataFrame) -> DataFrame:
     return batches.join(verdict, "batch_id").select("batch_id", "accepted", "row_count")
 
 
-def _dynamic_rejections(batches: DataFrame, verdict: DataFrame) -> DataFrame:
-    """Batches that passed their own checks but clash with earlier accepted ones."""
+def _first_accepted(claims: DataFrame, verdict: DataFrame) -> DataFrame:
+    """The earliest accepted batch that claimed each key: (key, first)."""
+    return claims.join(verdict.where("accepted"), "batch_id", "left_semi").groupBy("key").agg(F.min("batch_id").alias("first"))
+
+
+def _taken(claims: DataFrame, verdict: DataFrame, rule: str) -> DataFrame:
+    """Rows whose key an earlier accepted batch already added; ``claims`` is (batch_id, key, row_key)."""
+    return (
+        claims.join(_first_accepted(claims, verdict), "key")
+        .where(F.col("first") < F.col("batch_id"))
+        .select("batch_id", F.lit(rule).alias("rule"), F.col("row_key").cast("long").alias("row_key"))
+    )
+
+
+def _orders_missing(items: DataFrame, own_orders: DataFrame, verdict: DataFrame) -> DataFrame:
+    """Items whose order neither the shop, their own batch nor an earlier accepted batch holds."""
+    added = _first_accepted(own_orders.select("batch_id", F.col("_oo").alias("key")), verdict)
     return (
-        batches.where("static_ok")
-        .join(verdict.where(~F.col("accepted")), "batch_id")
-        .select("batch_id", F.lit("conflicts_with_earlier_batch").alias("rule"), F.lit(None).cast("long").alias("row_key"))
+        items.join(added, F.col("order_id") == F.col("key"), "left")
+        .where(F.col("first").isNull() | (F.col("first") >= F.col("batch_id")))
+        .select("batch_id", F.lit("fk_order").alias("rule"), F.col("item_id").cast("long").alias("row_key"))
+    )
+
+
+def _stock_short(items: DataFrame, capacity: DataFrame, verdict: DataFrame) -> DataFrame:
+    """Products of which a batch needs more than earlier accepted batches left."""
+    wanted = items.groupBy("batch_id", F.col("product_id").alias("resource")).agg(F.sum("quantity").alias("amount"))
+    before = "partition by resource order by batch_id rows between unbounded preceding and 1 preceding"
+    return (
+        wanted.join(verdict, "batch_id")
+        .selectExpr("*", f"coalesce(sum(if(accepted, amount, 0)) over ({before}), 0) as used")
+        .join(capacity, "resource")
+        .where(F.col("used") + F.col("amount") > F.col("cap"))
+        .select("batch_id", F.lit("stock_below_zero").alias("rule"), F.col("resource").cast("long").alias("row_key"))
     )
 
 
@@ -250,7 +282,9 @@ def checked_append_customers_of(customers: DataFrame, signups: DataFrame, out_di
         ]
     )
     customers.unionByName(accepted).write.mode("errorifexists").parquet(os.path.join(out_dir, "customers"))
-    _union([violations, _dynamic_rejections(batches, verdict)]).join(
+    ids = signups.where(F.col("customer_id").isNotNull()).select("batch_id", F.col("customer_id").alias("key"), F.col("customer_id").alias("row_key"))
+    emails = signups.where(F.col("_email").isNotNull()).select("batch_id", F.col("_email").alias("key"), F.col("customer_id").alias("row_key"))
+    _union([violations, _taken(ids, verdict, "key_exists"), _taken(emails, verdict, "email_exists")]).join(
         verdict.where(~F.col("accepted")), "batch_id", "left_semi"
     ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
     return _report(batches, verdict)
@@ -286,7 +320,8 @@ def checked_append_products_of(products: DataFrame, submissions: DataFrame, out_
     verdict = resolve_in_order(batches, rules)
     accepted = subs.join(verdict.where("accepted"), "batch_id", "left_semi").select(*SHOP_PRODUCTS.fieldNames())
     products.unionByName(accepted).write.mode("errorifexists").parquet(os.path.join(out_dir, "products"))
-    _union([violations, _dynamic_rejections(batches, verdict)]).join(
+    ids = subs.where(F.col("product_id").isNotNull()).select("batch_id", F.col("product_id").alias("key"), F.col("product_id").alias("row_key"))
+    _union([violations, _taken(ids, verdict, "key_exists")]).join(
         verdict.where(~F.col("accepted")), "batch_id", "left_semi"
     ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
     return _report(batches, verdict)
@@ -403,9 +438,16 @@ def place_order_batches_of(
     orders.unionByName(added_orders).write.mode("errorifexists").parquet(os.path.join(out_dir, "orders"))
     items.unionByName(added_items).write.mode("errorifexists").parquet(os.path.join(out_dir, "items"))
     apply_deltas(products, used, "product_id", "stock_qty").write.mode("errorifexists").parquet(os.path.join(out_dir, "products"))
-    _union([violations, _dynamic_rejections(batches, verdict)]).join(
-        verdict.where(~F.col("accepted")), "batch_id", "left_semi"
-    ).write.mode("errorifexists").parquet(os.path.join(out_dir, "violations"))
+    reasons = [
+        violations,
+        _taken(own_orders.select("batch_id", F.col("_oo").alias("key"), F.col("_oo").alias("row_key")), verdict, "order_exists"),
+        _taken(new_items.select("batch_id", F.col("item_id").alias("key"), F.col("item_id").alias("row_key")), verdict, "item_exists"),
+        _orders_missing(foreign_order_items, own_orders, verdict),
+        _stock_short(new_items, capacity, verdict),
+    ]
+    _union(reasons).distinct().join(verdict.where(~F.col("accepted")), "batch_id", "left_semi").write.mode(
+        "errorifexists"
+    ).parquet(os.path.join(out_dir, "violations"))
 
     return batches.join(verdict, "batch_id").select(
         "batch_id",

@@ -67,8 +67,12 @@ def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) ->
     )
 
 
-def infer_types(text: DataFrame) -> dict[str, T.DataType]:
-    """Pick bigint, double or string for each text column in one aggregate."""
+def infer_types(text: DataFrame, written: T.StructType | None = None) -> dict[str, T.DataType]:
+    """Pick bigint, double or string for each text column in one aggregate.
+
+    A column without values tells nothing: it gets its type in ``written``, or string.
+    """
+    known = {f.name: f.dataType for f in written.fields} if written is not None else {}
     aggs = []
     for i, c in enumerate(text.columns):
         col = F.col(c)
@@ -81,19 +85,30 @@ def infer_types(text: DataFrame) -> dict[str, T.DataType]:
     types: dict[str, T.DataType] = {}
     for i, c in enumerate(text.columns):
         n, longs, doubles = stats[f"n{i}"], stats[f"l{i}"], stats[f"d{i}"]
-        if n > 0 and longs == n:
+        if n == 0:
+            types[c] = known.get(c, T.StringType())
+        elif longs == n:
             types[c] = T.LongType()
-        elif n > 0 and doubles == n:
+        elif doubles == n:
             types[c] = T.DoubleType()
         else:
             types[c] = T.StringType()
     return types
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV; missing tokens become NULL; types are declared or inferred."""
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool = True,
+    written: T.StructType | None = None,
+) -> DataFrame:
+    """Read a headed CSV; missing tokens become NULL; types are declared or inferred.
+
+    ``written`` gives the types of columns without values when types are inferred.
+    """
     text = read_csv_as_text(spark, path, multi_line)
-    types = {f.name: f.dataType for f in schema.fields} if schema is not None else infer_types(text)
+    types = {f.name: f.dataType for f in schema.fields} if schema is not None else infer_types(text, written)
     return text.select(*[F.col(c).cast(types[c]).alias(c) for c in text.columns])
 
 

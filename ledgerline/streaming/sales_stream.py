@@ -24,14 +24,12 @@ from ledgerline.functions.money import exact
 from ledgerline.plans.sales import conform_orders
 from ledgerline.session import work_dir
 from ledgerline.sources.schemas import SALES_RAW
+from ledgerline.sources.tables import table_path
 
 ORDERS_SCHEMA = "id bigint, order_id string, order_date date, ship_date date, ship_mode string, " \
     "customer_id string, product_id string, sales double, quantity int, discount double, profit double"
 
 
-EXTRACT_FILES = "sales_raw.parquet"
-
-
 def read_extract_stream(
     spark: SparkSession, source: str, files_per_trigger: int | None = None, name_glob: str | None = None
 ) -> DataFrame:
@@ -45,6 +43,22 @@ def read_extract_stream(
     return reader.parquet(source)
 
 
+def extract_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder to stream the extract from, and the file names to keep in it.
+
+    A table stored as a folder of part files is streamed whole.  Spark cannot
+    stream a single file, so for one the folder around it is streamed and only
+    that file kept.
+    """
+    table = table_path(data_dir, "sales_raw")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"no sales extract at {table}")
+    return (table, None) if fs.getFileStatus(path).isDirectory() else (data_dir, os.path.basename(table))
+
+
 def distinct_lines(stream: DataFrame) -> DataFrame:
     """Typed order lines of a raw stream, each distinct line emitted once.
 
@@ -88,9 +102,8 @@ def read_orders_table(spark: SparkSession, target: str) -> DataFrame:
 def sales_stream_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the sales extract into a stored orders table and return the table."""
     base = work or work_dir(spark, "sales-stream-load")
-    load_orders(
-        spark, data_dir, os.path.join(base, "orders"), os.path.join(base, "_checkpoint"), name_glob=EXTRACT_FILES
-    )
+    source, names = extract_source(spark, data_dir)
+    load_orders(spark, source, os.path.join(base, "orders"), os.path.join(base, "_checkpoint"), name_glob=names)
     return read_orders_table(spark, os.path.join(base, "orders"))
 
 
@@ -167,16 +180,14 @@ def _batch_of(folder: str) -> int:
     return int(name.split("=", 1)[1][:20])
 
 
-def _current_changes(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete snapshot plus every later change folder."""
+def _current_folders(spark: SparkSession, target: str) -> list[str]:
+    """The newest complete snapshot, if any, and every later change folder."""
     snapshots = _complete_folders(spark, target, "snapshot=")
     since = _batch_of(snapshots[-1]) if snapshots else -1
     folders = [f for f in _complete_folders(spark, target, "batch=") if _batch_of(f) > since]
     if snapshots:
         folders.insert(0, snapshots[-1])
-    if not folders:
-        return None
-    return spark.read.schema(_CHANGES_SCHEMA).parquet(*folders)
+    return folders
 
 
 def _latest_rows(changes: DataFrame) -> DataFrame:
@@ -192,10 +203,10 @@ def _latest_rows(changes: DataFrame) -> DataFrame:
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current totals (customer_id, line_count, total_sales): for each
     customer, the row written by the latest micro-batch that changed it."""
-    changes = _current_changes(spark, target)
-    if changes is None:
+    folders = _current_folders(spark, target)
+    if not folders:
         return spark.createDataFrame([], "customer_id string, line_count bigint, total_sales double")
-    return _latest_rows(changes).select(
+    return _latest_rows(spark.read.schema(_CHANGES_SCHEMA).parquet(*folders)).select(
         "customer_id", "line_count", F.col("total_exact").cast("double").alias("total_sales")
     )
 
@@ -204,10 +215,12 @@ def compact_totals(spark: SparkSession, target: str) -> str | None:
     """Write the current totals as one snapshot folder named by the newest
     batch id it covers.  Readers then start from the snapshot and skip the
     older change folders, which are left in place."""
-    changes = _current_changes(spark, target)
-    if changes is None:
+    folders = _current_folders(spark, target)
+    if not folders:
         return None
-    newest = max(_batch_of(f) for f in _complete_folders(spark, target, "batch="))
+    # From the same listing, so a batch that arrives meanwhile is not counted as covered.
+    newest = max(_batch_of(f) for f in folders)
+    changes = spark.read.schema(_CHANGES_SCHEMA).parquet(*folders)
     path = os.path.join(target, f"snapshot={newest:020d}-{uuid.uuid4().hex[:8]}")
     _latest_rows(changes).withColumn("batch_id", F.lit(newest).cast("long")).write.mode("errorifexists").parquet(path)
     return path
@@ -216,9 +229,8 @@ def compact_totals(spark: SparkSession, target: str) -> str | None:
 def customer_totals_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the sales extract into running customer totals and return them."""
     base = work or work_dir(spark, "customer-totals-stream")
-    update_totals(
-        spark, data_dir, os.path.join(base, "totals"), os.path.join(base, "_checkpoint"), name_glob=EXTRACT_FILES
-    )
+    source, names = extract_source(spark, data_dir)
+    update_totals(spark, source, os.path.join(base, "totals"), os.path.join(base, "_checkpoint"), name_glob=names)
     return read_totals(spark, os.path.join(base, "totals"))
 
 

@@ -12,69 +12,56 @@ from ledgerline.plans import changes, shop
 from ledgerline.sources import schemas as s
 
 
-def _day(n):
-    return dt.date(2024, 8, n)
-
-
-# Made-up seed shop: names, e-mails, cities and brands are invented.
+# A made-up shop: all of its people, goods and orders are invented.
 CUSTOMERS = [
-    (101, "Asha", "Rao", "asha@example.test", "Pune", "Maharashtra", dt.date(2024, 1, 5), True),
-    (102, "Bina", "Das", "bina@example.test", "Kochi", "Kerala", dt.date(2024, 2, 1), False),
-    (103, "Chet", "Iyer", "chet@example.test", "Chennai", "Tamil Nadu", dt.date(2024, 3, 9), False),
-    (104, "Dev", "Sen", "dev@example.test", "Kolkata", "West Bengal", dt.date(2024, 3, 20), None),
-    (105, "Ela", "Roy", "ela@example.test", "Delhi", "Delhi", dt.date(2024, 4, 2), True),
-    (106, "Farah", "Ali", "farah@example.test", "Jaipur", "Rajasthan", dt.date(2024, 5, 11), False),
-    (107, "Gopal", "Nair", "gopal@example.test", "Mumbai", "Maharashtra", dt.date(2024, 6, 30), False),
-    (108, "Hema", "Pillai", "hema@example.test", "Goa", "Goa", dt.date(2024, 7, 4), True),
+    (11, "Lena", "Holm", "lena@example.test", "Umber", "North", dt.date(2024, 2, 11), True),
+    (12, "Otto", "Falk", "otto@example.test", "Umber", "North", dt.date(2023, 5, 2), False),
+    (13, "Mira", "Quist", "mira@example.test", "Sienna", "South", dt.date(2024, 7, 19), None),
+    (14, "Axel", "Brandt", "axel@example.test", "Ochre", "North", dt.date(2024, 11, 30), True),
+    (15, "Runa", "Voss", "runa@example.test", "Sienna", "South", dt.date(2022, 9, 8), False),
 ]
 PRODUCTS = [
-    (201, "Phone", "Electronics", "Volt", D("1499.00"), 250),
-    (202, "Shirt", "Clothing", "Weave", D("799.00"), 500),
-    (203, "Tablet", "Electronics", "Volt", D("2999.00"), 150),
-    (204, "Jacket", "Clothing", "Weave", D("4599.00"), 120),
-    (205, "Speaker", "Electronics", "Hum", D("3499.00"), 200),
-    (206, "Lamp", "Home", "Glow", D("1299.00"), 300),
-    (207, "Earbuds", "Electronics", "Hum", D("899.00"), 180),
-    (208, "Mug", "Home", "Glow", D("599.00"), 400),
+    (31, "Drone", "Electronics", "Kite", D("5200.00"), 12),
+    (32, "Cable", "Electronics", "Knot", D("450.00"), 90),
+    (33, "Coat", "Clothing", "Felt", D("3600.00"), 25),
+    (34, "Socks", "Clothing", "Felt", D("200.00"), 640),
+    (35, "Desk", "Home", "Plank", D("1800.00"), 8),
 ]
 ORDERS = [
-    (1001, 101, _day(1), "Delivered", D("4498.00")),
-    (1002, 102, _day(3), "Delivered", D("799.00")),
-    (1003, 103, _day(5), "Shipped", D("7498.00")),
-    (1004, 101, _day(10), "Delivered", D("3499.00")),
-    (1005, 104, _day(12), "Cancelled", D("2999.00")),
-    (1006, 105, _day(15), "Delivered", D("5898.00")),
-    (1007, 106, _day(18), "Pending", D("1299.00")),
-    (1008, 103, _day(20), "Delivered", D("899.00")),
-    (1009, 107, _day(25), "Shipped", D("6098.00")),
-    (1010, 108, _day(28), "Delivered", D("1598.00")),
+    (71, 11, dt.date(2024, 7, 30), "Delivered", D("5650.00")),
+    (72, 12, dt.date(2024, 8, 10), "Shipped", D("3600.00")),
+    (73, 11, dt.date(2024, 8, 14), "Cancelled", D("450.00")),
+    (74, 13, dt.date(2024, 8, 25), "Pending", D("1800.00")),
+    (75, 14, dt.date(2024, 8, 26), "Delivered", D("400.00")),
+    (76, 12, dt.date(2024, 9, 2), "Delivered", D("1800.00")),
 ]
 ITEMS = [
-    (5001, 1001, 201, 2, D("1499.00"), None), (5002, 1001, 207, 1, D("899.00"), D("10.00")),
-    (5003, 1002, 202, 1, D("799.00"), None), (5004, 1003, 203, 1, D("2999.00"), None),
-    (5005, 1003, 204, 1, D("4599.00"), D("5.00")), (5006, 1004, 205, 1, D("3499.00"), None),
-    (5007, 1005, 203, 1, D("2999.00"), None), (5008, 1006, 201, 1, D("1499.00"), D("10.00")),
-    (5009, 1006, 204, 1, D("4599.00"), D("5.00")), (5010, 1007, 206, 1, D("1299.00"), None),
-    (5011, 1008, 207, 1, D("899.00"), None), (5012, 1009, 205, 1, D("3499.00"), None),
-    (5013, 1009, 208, 2, D("599.00"), D("15.00")), (5014, 1010, 206, 1, D("1299.00"), None),
-    (5015, 1010, 208, 1, D("599.00"), None),
+    (901, 71, 31, 1, D("5200.00"), None), (902, 71, 32, 1, D("450.00"), None),
+    (903, 72, 33, 1, D("3600.00"), D("12.50")), (904, 73, 32, 1, D("450.00"), None),
+    (905, 74, 35, 1, D("1800.00"), None), (906, 75, 34, 2, D("200.00"), None),
+    (907, 76, 35, 1, D("1800.00"), D("0.00")),
+]
+# Batch 1 is fine. The others each have one fault: an unknown customer, more desks than there are,
+# an item of an unknown order, and an order id that batch 1 has taken.
+REQUESTS = [
+    (1, 77, 13, None, None, D("650.00")), (2, 78, 99, None, "Pending", D("200.00")),
+    (3, 79, 12, None, None, D("1.00")), (4, 80, 12, None, None, D("1.00")), (5, 77, 14, None, None, D("1.00")),
 ]
-# Order 1011 for customer 102: one lamp and one mug, the mug sold at 299.00.
-# Batch 2 is an order for customer 999, who does not exist.
-REQUESTS = [(1, 1011, 102, None, None, D("1598.00")), (2, 1012, 999, None, "Pending", D("799.00"))]
 REQUEST_ITEMS = [
-    (1, 5016, 1011, 206, 1, D("1299.00"), None), (1, 5017, 1011, 208, 1, D("299.00"), None),
-    (2, 5018, 1012, 202, 1, D("799.00"), None),
+    (1, 908, 77, 32, 1, D("450.00"), None), (1, 909, 77, 34, 1, D("200.00"), None),
+    (2, 910, 78, 34, 1, D("200.00"), None), (3, 911, 79, 35, 9, D("1800.00"), None),
+    (4, 912, 500, 34, 1, D("200.00"), None),
 ]
-# Batch 1 repeats customer 101's e-mail in another letter case; batch 2 is clean.
+# Batch 1 repeats customer 11's e-mail in another letter case; batch 3 takes the id that batch 2 took.
 SIGNUPS = [
-    (1, 109, "Ira", "Gill", "ASHA@example.test", "Pune", "Maharashtra", dt.date(2024, 8, 30), None),
-    (2, 110, "Jai", "Mehta", "jai@example.test", "Surat", "Gujarat", dt.date(2024, 8, 31), None),
+    (1, 17, "Tova", "Lind", "LENA@example.test", "Ochre", "North", dt.date(2024, 12, 1), None),
+    (2, 16, "Ivar", "Dahl", "ivar@example.test", "Ochre", "North", dt.date(2024, 12, 2), None),
+    (3, 16, "Siri", "Berg", "siri@example.test", "Ochre", "North", dt.date(2024, 12, 3), None),
 ]
-# Batch 1 prices product 209 at -50.00; batch 2 leaves stock unsupplied.
+# Batch 1 has a price below zero; batch 2 leaves stock unsupplied.
 SUBMISSIONS = [
-    (1, 209, "Heater", "Home", "Glow", D("-50.00"), 10),
-    (2, 210, "Kettle", "Home", "Glow", D("999.00"), None),
+    (1, 36, "Lamp", "Home", "Plank", D("-3.00"), 10),
+    (2, 37, "Shelf", "Home", "Plank", D("700.00"), None),
 ]
 
 
@@ -100,40 +87,42 @@ def _ids(df, col):
     return sorted(r[col] for r in df.collect())
 
 
+def _reasons(spark, folder):
+    return {(r.batch_id, r.rule, r.row_key) for r in spark.read.parquet(str(folder / "violations")).collect()}
+
+
 def test_filters(spark, seed_dir):
     assert sorted(r.category for r in shop.distinct_categories(spark, seed_dir).collect()) == ["Clothing", "Electronics", "Home"]
-    assert _ids(shop.delivered_orders(spark, seed_dir), "order_id") == [1001, 1002, 1004, 1006, 1008, 1010]
-    assert _ids(shop.category_price_filter(spark, seed_dir), "product_id") == [203, 205]
-    assert _ids(shop.state_year_customers(spark, seed_dir, state="Maharashtra", year=2024), "customer_id") == [101, 107]
-    assert _ids(shop.orders_date_between(spark, seed_dir), "order_id") == [1004, 1006, 1007, 1008, 1009]
-    assert _ids(shop.orders_since(spark, seed_dir), "order_id") == list(range(1004, 1011))
-    assert len(_ids(shop.customers_joined_in_year(spark, seed_dir), "customer_id")) == 8
+    assert _ids(shop.delivered_orders(spark, seed_dir), "order_id") == [71, 75, 76]
+    assert _ids(shop.category_price_filter(spark, seed_dir), "product_id") == [31]
+    assert _ids(shop.state_year_customers(spark, seed_dir, state="North", year=2024), "customer_id") == [11, 14]
+    assert _ids(shop.orders_date_between(spark, seed_dir), "order_id") == [72, 74]
+    assert _ids(shop.orders_since(spark, seed_dir), "order_id") == [72, 73, 74, 75, 76]
+    assert _ids(shop.customers_joined_in_year(spark, seed_dir), "customer_id") == [11, 13, 14]
 
 
 def test_aggregates(spark, seed_dir):
-    assert shop.order_count(spark, seed_dir).first().total_orders == 10
-    assert shop.delivered_revenue(spark, seed_dir).first().total_revenue == D("17191.00")
+    assert shop.order_count(spark, seed_dir).first().total_orders == 6
+    assert shop.delivered_revenue(spark, seed_dir).first().total_revenue == D("7850.00")
     avg = {r.category: r.average_price for r in shop.category_avg_price(spark, seed_dir).collect()}
-    assert avg == {"Electronics": D("2224.00"), "Clothing": D("2699.00"), "Home": D("949.00")}
+    assert avg == {"Electronics": D("2825.00"), "Clothing": D("1900.00"), "Home": D("1800.00")}
     summary = [(r.status, r.total_orders, r.total_revenue) for r in shop.status_summary(spark, seed_dir).collect()]
-    assert summary == [("Delivered", 6, D("17191.00")), ("Shipped", 2, D("13596.00")),
-                       ("Cancelled", 1, D("2999.00")), ("Pending", 1, D("1299.00"))]
+    assert summary == [("Delivered", 3, D("7850.00")), ("Shipped", 1, D("3600.00")),
+                       ("Pending", 1, D("1800.00")), ("Cancelled", 1, D("450.00"))]
     ranges = {r.category: (r.most_expensive, r.cheapest) for r in shop.category_price_range(spark, seed_dir).collect()}
-    assert ranges == {"Electronics": (D("3499.00"), D("899.00")), "Clothing": (D("4599.00"), D("799.00")),
-                      "Home": (D("1299.00"), D("599.00"))}
-    assert sorted(r.category for r in shop.category_avg_having(spark, seed_dir).collect()) == ["Clothing", "Electronics"]
+    assert ranges == {"Electronics": (D("5200.00"), D("450.00")), "Clothing": (D("3600.00"), D("200.00")),
+                      "Home": (D("1800.00"), D("1800.00"))}
+    assert [r.category for r in shop.category_avg_having(spark, seed_dir).collect()] == ["Electronics"]
     counts = shop.delivery_counts(spark, seed_dir).first()
-    assert (counts.delivered_orders, counts.not_delivered_orders) == (6, 4)
+    assert (counts.delivered_orders, counts.not_delivered_orders) == (3, 3)
 
 
 def test_joins_and_tiers(spark, seed_dir):
-    assert shop.orders_with_customers(spark, seed_dir).count() == 10
-    assert shop.customers_with_orders(spark, seed_dir).count() == 10
-    assert shop.order_lines(spark, seed_dir).count() == 15
+    assert shop.orders_with_customers(spark, seed_dir).count() == 6
+    assert shop.customers_with_orders(spark, seed_dir).count() == 7
+    assert shop.order_lines(spark, seed_dir).count() == 7
     tiers = {r.product_name: r.price_tier for r in shop.price_tiers(spark, seed_dir).collect()}
-    assert {n for n, t in tiers.items() if t == "Budget"} == {"Shirt", "Earbuds", "Mug"}
-    assert {n for n, t in tiers.items() if t == "Mid-Range"} == {"Phone", "Tablet", "Lamp"}
-    assert {n for n, t in tiers.items() if t == "Premium"} == {"Jacket", "Speaker"}
+    assert tiers == {"Cable": "Budget", "Socks": "Budget", "Desk": "Mid-Range", "Coat": "Premium", "Drone": "Premium"}
 
 
 def test_seed_shop_is_clean(spark, seed_dir):
@@ -142,33 +131,72 @@ def test_seed_shop_is_clean(spark, seed_dir):
     assert quality.shop_quality_report(spark, seed_dir).count() == 0
 
 
-def test_placing_order_1011(spark, seed_dir, tmp_path):
+def test_placing_the_first_batch(spark, seed_dir, tmp_path):
     report = changes.place_orders(spark, seed_dir, str(tmp_path)).first()
     assert (report.accepted, report.orders_added, report.items_added) == (True, 1, 2)
-    assert spark.read.parquet(str(tmp_path / "orders")).count() == 11
-    assert spark.read.parquet(str(tmp_path / "items")).count() == 17
+    assert spark.read.parquet(str(tmp_path / "orders")).count() == 7
+    assert spark.read.parquet(str(tmp_path / "items")).count() == 9
     stock = {r.product_id: r.stock_qty for r in spark.read.parquet(str(tmp_path / "products")).collect()}
-    assert (stock[206], stock[208]) == (299, 399)
-    placed = spark.read.parquet(str(tmp_path / "orders")).where("order_id = 1011").first()
+    assert (stock[32], stock[34]) == (89, 639)
+    placed = spark.read.parquet(str(tmp_path / "orders")).where("order_id = 77").first()
     assert placed.status == "Pending" and placed.order_date == dt.date(2025, 1, 2)
 
 
-def test_order_for_unknown_customer_is_rejected(spark, seed_dir, tmp_path):
-    report = {r.batch_id: (r.accepted, r.orders_added) for r in changes.place_order_batches(spark, seed_dir, str(tmp_path)).collect()}
-    assert report == {1: (True, 1), 2: (False, 0)}
-    rules = {r.rule for r in spark.read.parquet(str(tmp_path / "violations")).where("batch_id = 2").collect()}
-    assert "fk_customer" in rules
+def test_rejected_orders_are_reported_with_rule_and_key(spark, seed_dir, tmp_path):
+    report = {r.batch_id: r.accepted for r in changes.place_order_batches(spark, seed_dir, str(tmp_path)).collect()}
+    assert report == {1: True, 2: False, 3: False, 4: False, 5: False}
+    assert _reasons(spark, tmp_path) == {
+        (2, "fk_customer", 78), (3, "stock_below_zero", 35), (4, "fk_order", 912), (5, "order_exists", 77),
+    }
+
+
+def test_resumed_run_also_places_batches_that_came_later(spark, seed_dir, tmp_path):
+    t = {n: spark.read.parquet(os.path.join(seed_dir, f"{n}.parquet")) for n in (
+        "shop_customers", "shop_products", "shop_orders", "shop_order_items", "order_requests", "request_items")}
+    *shop_tables, requests, items = t.values()
+    first = changes.place_order_batches_of(
+        *shop_tables, requests.where("batch_id = 3"), items.where("batch_id = 3"), str(tmp_path / "a"), progress_dir=str(tmp_path / "p"))
+    assert first.count() == 1
+    later = changes.place_order_batches_of(*shop_tables, requests, items, str(tmp_path / "b"), progress_dir=str(tmp_path / "p"))
+    assert {r.batch_id: r.accepted for r in later.collect()} == {1: True, 2: False, 3: False, 4: False, 5: False}
 
 
 def test_negative_price_product_is_rejected(spark, seed_dir, tmp_path):
     report = {r.batch_id: r.accepted for r in changes.checked_append_products(spark, seed_dir, str(tmp_path)).collect()}
     assert report == {1: False, 2: True}
     products = {r.product_id: r.stock_qty for r in spark.read.parquet(str(tmp_path / "products")).collect()}
-    assert 209 not in products and products[210] == 0 and len(products) == 9
+    assert 36 not in products and products[37] == 0 and len(products) == 6
 
 
-def test_repeated_email_signup_is_rejected(spark, seed_dir, tmp_path):
+def test_clashing_signups_are_rejected(spark, seed_dir, tmp_path):
     report = {r.batch_id: r.accepted for r in changes.checked_append_customers(spark, seed_dir, str(tmp_path)).collect()}
-    assert report == {1: False, 2: True}
-    added = spark.read.parquet(str(tmp_path / "customers")).where("customer_id = 110").first()
+    assert report == {1: False, 2: True, 3: False}
+    assert {(1, "email_exists", 17), (3, "key_exists", 16)} <= _reasons(spark, tmp_path)
+    added = spark.read.parquet(str(tmp_path / "customers")).where("customer_id = 16").first()
     assert added.is_premium is False
+
+
+def test_each_append_of_signups_adds_them_once_more(spark, seed_dir, tmp_path):
+    assert changes.append_signups(spark, seed_dir, str(tmp_path / "c")).count() == 8
+    assert changes.append_signups(spark, seed_dir, str(tmp_path / "c")).count() == 11
+
+
+def test_only_case_and_accents_make_emails_equal(spark):
+    from ledgerline.operators.quality import comparable
+
+    pairs = [("\u00c9va@x.test", "eva@x.test", True), ("stra\u00dfe@x.test", "strasse@x.test", False),
+             ("a\u200bb@x.test", "ab@x.test", False), ("\uff41b@x.test", "ab@x.test", False), (" ab@x.test", "ab@x.test", False)]
+    df = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    assert all(r.x == r.same for r in df.select("same", (comparable(df.a) == comparable(df.b)).alias("x")).collect())
+
+
+def test_catalog_types_come_from_the_stored_table(spark, tmp_path):
+    from ledgerline.plans import catalog
+    from ledgerline.sources.csv import read_csv, write_csv
+
+    odd = spark.createDataFrame([], "product_id int, note string")
+    odd.write.parquet(str(tmp_path / "catalog_raw.parquet"))
+    assert [tuple(r) for r in catalog.catalog_schema_profile(spark, str(tmp_path)).collect()] == [(1, "product_id", "int"), (2, "note", "string")]
+    empty = spark.createDataFrame([(1, None)], "id long, rating double")
+    write_csv(empty, str(tmp_path / "csv"))
+    assert read_csv(spark, str(tmp_path / "csv"), written=empty.schema).dtypes == [("id", "bigint"), ("rating", "double")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from oracle import assert_same
 
 from ledgerline.plans import layout, sales
@@ -81,3 +82,12 @@ def test_orders_layout_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(order_date" in plan and "PushedFilters: [IsNotNull(status), EqualTo(status,Delivered)]" in plan
     orig = spark.read.parquet(os.path.join(odd_dir, "shop_orders.parquet")).where(day & (F.col("status") == "Delivered"))
     assert filtered.exceptAll(orig).count() == 0 and orig.exceptAll(filtered).count() == 0
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, sf001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf001, "sales_raw.parquet"))
+    raw.repartition(3).write.parquet(str(tmp_path / "sales_raw.parquet"))
+    assert_same(sales_stream.sales_stream_load(spark, str(tmp_path)), sf001, sales.NORMALIZE_ORDERS_SQL)
+    assert_same(sales_stream.customer_totals_stream(spark, str(tmp_path)), sf001, sales_stream.CUSTOMER_TOTALS_STREAM_SQL)
+    with pytest.raises(FileNotFoundError):
+        sales_stream.sales_stream_load(spark, str(tmp_path / "none"))

@@ -73,11 +73,12 @@ def gram_frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _histogram(grams: np.ndarray) -> bytes:
-    """Counts of the set's n-grams by hash range, about one range for each 32 of them.
+    """Counts of the set's n-grams by hash range, about one range for each 8 of them, or 64 in long texts.
 
-    The counts of two sets differ by at most the number of n-grams that only one of them has.
+    The counts of two sets differ by at most the number of n-grams that only one of them has. The
+    finer the ranges, the closer they come to it, which keeps texts apart that are only alike in part.
     """
-    bits = max(4, int(len(grams) // 32).bit_length())
+    bits = max(4, min(9, (len(grams) // 8).bit_length()), (len(grams) // 64).bit_length())
     return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
@@ -289,14 +290,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     nodes = member.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("grams"))
     counts = spark.sparkContext.broadcast(gram_frequencies(docs, size))
     leading = docs.mapInArrow(partial(_prefixes, size=size, percent=percent, counts=counts), "gram long, node long")
-    own = "partition by gram order by node"
-    shared = leading.selectExpr(
-        "gram", "node", f"lag(node) over ({own}) <> node or lead(node) over ({own}) <> node as met"
-    ).where("met")
+    leading = leading.selectExpr("gram", "node", "lag(node) over (partition by gram order by node) as before")
+    # N-grams that the same sets lead with all tell the same, so one row for each such group of sets is enough.
+    sharers = "over (partition by gram)"
+    shared = (
+        leading.where("before is null or before <> node")
+        .selectExpr("node", f"count(*) {sharers} as n_sets", f"bit_xor(xxhash64(node)) {sharers} as sets")
+        .where("n_sets > 1")
+        .selectExpr("xxhash64(sets, n_sets) as gram", "node")
+        .distinct()
+    )
     sizes = member.join(nodes, ["node", "doc_id"], "left_semi").selectExpr("node", "n_shingles as n", "histogram")
     meetings = (
-        shared.select("gram", "node")
-        .join(sizes, "node")
+        shared.join(sizes, "node")
         .repartition("gram")
         .sortWithinPartitions("gram", "n", "node")
         .mapInPandas(partial(_meetings, percent=percent), "a long, b long")

@@ -176,6 +176,8 @@ def number_within(
         d = d.withColumn("_e", F.lit(0)).withColumn("_i", F.lit(0))
     if tie_id is not None:
         order.append(F.col(tie_id).asc_nulls_last())
+    # Rows that a join has already placed by key would otherwise stay together, buckets or not.
+    d = d.repartition(*keys, "_b", "_e", "_i")
     part = Window.partitionBy(*keys, "_b", "_e", "_i")
     d = d.withColumn("_local", F.row_number().over(part.orderBy(*order, *tiebreak))).withColumn(
         "_bn", F.count(F.lit(1)).over(part)

@@ -470,6 +470,34 @@ def place_order_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     return place_order_batches_of(c, p, o, i, r, ri, out_dir or work_dir(spark, "orders-placed"))
 
 
+def stock_after_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of every product row after adjustments and accepted order batches together.
+
+    Batches are judged against the stock without adjustments, so the two together can take more
+    than there is; such rows have ``below_zero`` set. A NULL stock stays NULL.
+    """
+    accepted = place_order_batches(spark, data_dir).where("accepted").select("batch_id")
+    ordered = (
+        _t(spark, data_dir, "request_items")
+        .join(accepted, "batch_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("_ordered"))
+    )
+    taken = stock_deltas(_t(spark, data_dir, "stock_adjustments"))
+    products = _t(spark, data_dir, "shop_products").select("product_id", "product_name", "stock_qty")
+    return (
+        products.join(taken, "product_id", "left")
+        .join(ordered, "product_id", "left")
+        .select(
+            *products.columns,
+            F.coalesce("delta", F.lit(0)).alias("adjusted_out"),
+            F.coalesce("_ordered", F.lit(0)).alias("ordered_out"),
+        )
+        .withColumn("stock_after", F.expr("stock_qty - adjusted_out - ordered_out"))
+        .withColumn("below_zero", F.expr("coalesce(stock_after < 0, false)"))
+    )
+
+
 def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place the first requested batch (smallest batch_id) all or nothing."""
     c, p, o, i, r, ri = _shop_inputs(spark, data_dir)

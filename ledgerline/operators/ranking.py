@@ -83,7 +83,8 @@ def add_bucket(df: DataFrame, x: Column, cuts: Sequence[float], out: str, null_b
     ``x``.
     """
     raw, bucket = f"_{out}_x", f"_{out}_n"
-    d = df.withColumn(raw, x.cast("double"))
+    # Adding 0.0 turns -0.0 into 0.0, which the two searches would place differently.
+    d = df.withColumn(raw, x.cast("double") + F.lit(0.0))
     if len(cuts) > CASE_TREE_LIMIT:
         splits = [float("-inf"), *cuts, float("inf")]
         d = Bucketizer(splits=splits, inputCol=raw, outputCol=bucket, handleInvalid="keep").transform(d)

@@ -146,3 +146,11 @@ def test_both_bucket_searches_agree(spark):
     expected = {repr(v): (-1 if v is None else sum(1 for c in cuts if c <= v)) for v in vals if v is None or v == v}
     assert {k: v for k, v in by_search.items() if k != "nan"} == expected
     assert by_search["nan"] > len(cuts) - 1
+
+
+def test_negative_zero_falls_into_the_bucket_of_zero(spark):
+    from ledgerline.operators.ranking import CASE_TREE_LIMIT, add_bucket
+
+    df = spark.createDataFrame([(-0.0,), (0.0,)], "x double")
+    for cuts in ([0.0, 1.0], [float(c) for c in range(CASE_TREE_LIMIT + 1)]):
+        assert [r.b for r in add_bucket(df, F.col("x"), cuts, "b").collect()] == [1, 1]

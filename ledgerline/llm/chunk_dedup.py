@@ -2,13 +2,15 @@
 
 A gear rolling hash over the words decides where a text is cut, so a cut depends only on the few
 words before it: text put in or taken out elsewhere moves no other cut, and a shared passage falls
-into the same chunks wherever it stands. Each chunk is then looked up by its digest. The document
-with the smallest id keeps a chunk, and in the others runs of such chunks are shared passages.
+into the same chunks wherever it stands. Single chunks are short and common, so successive ones that
+together have the length of a passage are looked up by one digest. The document with the smallest id
+keeps such a stretch, and in the others it is a shared passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read
-from ledgerline.llm.words import Words, mix, word_runs
+from ledgerline.llm.words import Words, span_hashes, word_runs
 
 #: Words that the rolling hash looks back on, and cuts in sixteen places on average.
 GEAR_WORDS, CUTS = 4, 5
@@ -38,23 +40,38 @@ def chunk_starts(run: Words) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(run: Words, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of the shortest stretches of whole chunks that have enough words.
+
+    There is one from every start of a chunk and one up to every end, so those inside a passage cover
+    it from its first cut to its last.
+    """
+    starts = chunk_starts(run)
+    cuts = np.append(starts, len(run.hashes))
+    own = np.searchsorted(run.bounds, starts, side="right") - 1
+    # The bounds of texts are cuts too, so a stretch that fits into its text ends there at the latest.
+    onward = np.searchsorted(cuts, starts + passage_words)
+    fits = starts + passage_words <= run.bounds[own + 1]
+    back = np.searchsorted(cuts, cuts[1:] - passage_words, side="right") - 1
+    more = np.flatnonzero(cuts[1:] - passage_words >= run.bounds[own])
+    more = more[onward[back[more]] != more + 1]
+    return np.concatenate([starts[fits], cuts[back[more]]]), np.concatenate([cuts[onward[fits]], cuts[more + 1]])
+
+
+def _digests(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for run in word_runs(batch.column("text")):
             if not len(run.hashes):
                 continue
-            starts = chunk_starts(run)
-            words = np.diff(starts, append=len(run.hashes))
-            place = np.arange(len(run.hashes)) - np.repeat(starts, words)
-            digests = mix(np.add.reduceat(mix(run.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts))
+            starts, ends = _stretches(run, passage_words)
             own = np.searchsorted(run.bounds, starts, side="right") - 1
             yield pa.RecordBatch.from_pydict(
                 {
-                    "digest": pa.array(digests.view(np.int64)),
+                    "digest": pa.array(span_hashes(run.hashes, starts, ends).view(np.int64)),
                     "doc_id": pa.array(ids[run.first + own], pa.int64()),
                     "start": pa.array((starts - run.bounds[own]).astype(np.int32)),
-                    "words": pa.array(words.astype(np.int32)),
+                    "words": pa.array((ends - starts).astype(np.int32)),
                 }
             )
 
@@ -67,29 +84,28 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     ``doc_id`` have no passages, and repeats inside one document are left alone. Repeated rows count
     once.
 
-    Returns one row per passage: ``doc_id``, ``first_doc_id`` (the smallest id that shares a chunk of
-    it), ``start_word`` and ``n_words``. An empty table gives an empty result.
+    Returns one row per passage: ``doc_id``, ``first_doc_id``, ``start_word`` and ``n_words``. Every word
+    of it lies in a run of at least ``passage_words`` words that ``first_doc_id`` also has, and no smaller
+    id has that run. Passages kept by different documents may overlap. An empty table gives an empty result.
     """
-    chunks = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _chunks, "digest long, doc_id long, start int, words int"
+    stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        partial(_digests, passage_words=passage_words), "digest long, doc_id long, start int, words int"
     )
-    keepers = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+    # Counts are mostly 1, so they take less room in the shuffle than a second id would.
+    keepers = stretches.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("times")).where("times > 1")
     repeats = (
-        chunks.join(keepers.drop("last"), "digest")
+        stretches.join(keepers.drop("times"), "digest")
         .where("doc_id > first_doc_id")
-        .select("doc_id", "first_doc_id", "start", "words")
+        .selectExpr("doc_id", "first_doc_id", "start", "start + words as end")
         .repartition("doc_id")
-        .dropDuplicates(["doc_id", "start"])
-    )
-    # Chunks that follow each other without a gap have the same distance from the words counted so far.
-    own = "partition by doc_id order by start"
-    runs = repeats.selectExpr(
-        "doc_id", "first_doc_id", "start", "words", f"start - sum(words) over ({own}) + words as run"
     )
+    # A stretch that begins after the end of all before it begins a new passage.
+    own = "partition by doc_id, first_doc_id order by start, end"
+    begun = repeats.selectExpr("*", f"max(end) over ({own} rows between unbounded preceding and 1 preceding) as reached")
+    runs = begun.selectExpr("*", f"count_if(reached is null or start > reached) over ({own} rows unbounded preceding) as run")
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start_word"), F.sum("words").alias("n_words"))
-        .where(F.col("n_words") >= passage_words)
+        runs.groupBy("doc_id", "first_doc_id", "run")
+        .agg(F.min("start").alias("start_word"), (F.max("end") - F.min("start")).cast("long").alias("n_words"))
         .select("doc_id", "first_doc_id", "start_word", "n_words")
     )
 
@@ -107,7 +123,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     data, low, kept, at = text.encode(), run.bounds[i], [], 0
                     for p in passages:
                         kept.append(data[at : run.starts[low + p["start_word"]]])
-                        at = run.ends[low + p["start_word"] + p["n_words"] - 1]
+                        at = max(at, run.ends[low + p["start_word"] + p["n_words"] - 1])
                     text = b"".join([*kept, data[at:]]).decode()
                 out.append(text)
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, pa.string()))

@@ -105,6 +105,12 @@ def _hash_run(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(first, hashes, starts - own, np.flatnonzero(closes) + 1 - own, bounds)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words from each start up to its end; runs may overlap."""
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * _powers(len(hashes), _BASE), dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * _powers(len(hashes), pow(_BASE, -1, 1 << 64))[starts])
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``size`` words, and their bounds by text.
 

@@ -211,6 +211,18 @@ def test_shared_passages_are_kept_once(spark):
             assert len(left) <= 50 + i + 60 - chunk_dedup.PASSAGE_WORDS
 
 
+def test_common_phrases_are_no_shared_passage(spark):
+    rng = random.Random(8)
+    phrases = [" ".join(words(i, 8)) for i in range(400)]
+    texts = [(i, " ".join(rng.choice(phrases) for _ in range(60))) for i in range(60)]
+    passage = " ".join(words(999, 50))
+    texts += [(100, f"{phrases[0]} {passage} {phrases[1]}"), (101, f"{phrases[2]} {passage} {phrases[3]}")]
+    docs = docs_of(spark, texts)
+    assert {(r["doc_id"], r["first_doc_id"]) for r in chunk_dedup.shared_passages(docs).collect()} == {(101, 100)}
+    kept = {r["doc_id"]: r["text"] for r in chunk_dedup.remove_shared_passages(docs).collect()}
+    assert {i for i, text in texts if kept[i] != text} == {101}
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, [(1, "x")]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -62,10 +62,7 @@ def _rows(batches: Iterator[pa.RecordBatch], key: str, filter_=None) -> Iterator
                     high, low = _bits(seeds)
                     hit = np.flatnonzero((table[high >> 3] >> (high & 7)) & 1)
                     hit = hit[((table[low[hit] >> 3] >> (low[hit] & 7)) & 1).astype(bool)]
-                    # Neighbouring hits see the same words, so one in a few is enough.
-                    first = np.flatnonzero(np.diff(at[hit], prepend=-2) != 1)
-                    place = np.arange(len(hit)) - np.repeat(first, np.diff(first, append=len(hit)))
-                    hit = hit[place % _SPAN == 0]
+                    # All hits stay: only the join tells which of them are real.
                     seeds, at = seeds[hit], at[hit]
                 own = np.searchsorted(run.bounds, at, side="right") - 1
                 around = at[:, None] + np.arange(-PASSAGE_WORDS, PASSAGE_WORDS + _SPAN)

@@ -177,6 +177,21 @@ def test_nearest_vectors_against_all_products(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_leaks_behind_false_hits_of_a_full_filter(spark):
+    items, texts = [], []
+    for i in range(150):
+        item = words(5000 + i, 15)
+        items.append((i, " ".join(item)))
+        item[i % 15] = "other"
+        texts.append((i, " ".join(words(i, 30 + i % 8) + item + words(i + 900, 20))))
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), docs_of(spark, texts)
+    wanted = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_passages(docs, benchmark).collect()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontaminate, "seed_filter", lambda _: b"\xff" * (1 << (decontaminate.FILTER_BITS - 3)))
+        found = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_passages(docs, benchmark).collect()}
+    assert found == wanted == {(i, i) for i in range(150)}
+
+
 def test_leaks_with_a_replaced_word(spark):
     item = words(77, 30)
     changed = [w if i % 13 != 6 else "other" for i, w in enumerate(item)]

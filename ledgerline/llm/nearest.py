@@ -68,14 +68,24 @@ def fit_index(vectors: DataFrame, k: int, recall: float = 0.97) -> Index:
     return Index(centres, int(depth[min(len(depth) - 1, int(recall * len(depth)))]) + 1)
 
 
-def _assign(batches, index, column: str, lists: int):
+def _assign(batches, index):
+    """The list of each vector: that of the closest centre."""
     centres = index.value.centres
     for rows in batches:
         if len(rows):
             x = np.stack(rows["embedding"]).astype(np.float64)
-            order = x @ centres.T - ((centres**2).sum(axis=1) / 2 if lists == 1 else 0)
-            near = np.argsort(-order, axis=1, kind="stable")[:, :lists]
-            yield rows.assign(**{column: list(near.astype(np.int32))})
+            yield rows.assign(list=(x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1).astype(np.int32))
+
+
+def _choose(batches, index, sizes: np.ndarray, k: int):
+    """The lists each query looks at: those that fit it best, and as many as hold more than k vectors."""
+    centres, probes = index.value
+    for rows in batches:
+        if len(rows):
+            x = np.stack(rows["embedding"]).astype(np.float64)
+            near = np.argsort(-(x @ centres.T), axis=1, kind="stable").astype(np.int32)
+            needed = (np.cumsum(sizes[near], axis=1) <= k).sum(axis=1) + 1
+            yield rows.assign(lists=[own[: max(probes, n)] for own, n in zip(near, needed, strict=True)])
 
 
 def scan(x: np.ndarray, ids: np.ndarray, q: np.ndarray, own: int, k: int, turned: np.ndarray, q_turned: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,17 +139,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     vectors, queries = (usable(t.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")) for t in (vectors, queries))
     index = fit_index(vectors, k)
     held = vectors.sparkSession.sparkContext.broadcast(index)
-    schema = "vec_id long, embedding array<double>, lists array<int>"
     stored = reliable_checkpoint(
-        vectors.select("vec_id", F.col("embedding").cast("array<double>")).mapInPandas(partial(_assign, index=held, column="lists", lists=1), schema)
-        .select("vec_id", "embedding", F.col("lists")[0].alias("list"))
+        vectors.select("vec_id", F.col("embedding").cast("array<double>")).mapInPandas(
+            partial(_assign, index=held), "vec_id long, embedding array<double>, list int"
+        )
     )
+    counts = stored.groupBy("list").count()
+    sizes = np.zeros(len(index.centres), dtype=np.int64)
+    for row in counts.collect():
+        sizes[row["list"]] = row["count"]
     asked = queries.select("vec_id", F.col("embedding").cast("array<double>")).mapInPandas(
-        partial(_assign, index=held, column="lists", lists=index.probes), schema
+        partial(_choose, index=held, sizes=sizes, k=k), "vec_id long, embedding array<double>, lists array<int>"
     ).select("vec_id", "embedding", F.explode("lists").alias("list"))
     # Full lists are split: each part of the vectors meets each part of the queries.
     parts = (
-        stored.groupBy("list").agg(F.ceil(F.count("*") / _PART_ROWS).cast("int").alias("parts"))
+        counts.select("list", F.ceil(F.col("count") / _PART_ROWS).cast("int").alias("parts"))
         .join(asked.groupBy("list").agg(F.ceil(F.count("*") / _PART_ROWS).cast("int").alias("query_parts")), "list")
     )
     number = F.xxhash64("vec_id")

@@ -177,6 +177,21 @@ def test_nearest_vectors_against_all_products(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_queries_of_small_lists_find_enough(spark):
+    rng = np.random.default_rng(6)
+    # Two large groups and a few vectors far from both, which get a list of their own.
+    x = 0.01 * rng.normal(size=(3000, 8))
+    x[:1500, 0] += 1
+    x[1500:, 1] += 1
+    x[:6] = 0.01 * rng.normal(size=(6, 8)) + 50 * np.eye(8)[2]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    centres = np.stack([np.eye(8)[0], np.eye(8)[1], 50 * np.eye(8)[2]])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(nearest, "fit_index", lambda *_: nearest.Index(centres, 1))
+        got = nearest.nearest_vectors(table, table.where("vec_id < 6 or vec_id = 2000"), 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys([*range(6), 2000], 20)
+
+
 def test_leaks_behind_false_hits_of_a_full_filter(spark):
     items, texts = [], []
     for i in range(150):

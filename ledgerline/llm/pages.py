@@ -1,9 +1,9 @@
-"""The main text of web pages, by their markup and by what neighbouring pages share.
+"""The main text of web pages, by what neighbouring pages share and by their markup.
 
 Pages of a site mostly differ in their article, while its frame repeats. Pages are sorted by host and
-URL path, so each stands beside the page with the nearest path. The text lines of the two are aligned
-by longest common subsequence, and shared lines are deleted. Text inside an ``article`` or ``main``
-element is marked as the page's own and stays, even where a neighbour repeats it.
+URL path, so each stands beside the page with the nearest path. The text
+lines of the two are aligned by longest common subsequence, and shared lines are deleted. Markup is a
+hint: a shared line between a page's own lines of an ``article`` or ``main`` element stays.
 """
 
 from __future__ import annotations
@@ -93,6 +93,9 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
     """Places in ``own`` of a longest common subsequence with ``other``."""
+    both = set(own) & set(other)
+    places = [i for i, text in enumerate(own) if text in both]
+    own, other = [own[i] for i in places], [text for text in other if text in both]
     start = 0
     while start < min(len(own), len(other)) and own[start] == other[start]:
         start += 1
@@ -110,7 +113,7 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
             i += 1
         else:
             j += 1
-    return found
+    return {places[i] for i in found}
 
 
 def _alike(a: str, b: str) -> int:
@@ -121,15 +124,17 @@ def _alike(a: str, b: str) -> int:
 def _main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
     _, host, path, blocks = page
     near = [p for p in (before, after) if p and host and p[1] == host]
-    loose = [i for i, (_, article) in enumerate(blocks) if not article]
-    gone: set[int] = set()
-    if near and loose:
+    inside = [i for i, (_, article) in enumerate(blocks) if article]
+    if near:
         other = max(near, key=lambda p: _alike(path, p[2]))
-        shared = shared_lines([blocks[i][0] for i in loose], [text for text, article in other[3] if not article])
-        gone = {loose[k] for k in shared}
-    # Where a page marks its article, what lies around it is not part of it.
-    marked = len(loose) < len(blocks)
-    return "\n\n".join(text for i, (text, article) in enumerate(blocks) if article or (not marked and i not in gone))
+        gone = shared_lines([text for text, _ in blocks], [text for text, _ in other[3]])
+        if own := [i for i in inside if i not in gone]:
+            gone -= {i for i in inside if own[0] < i < own[-1]}
+    else:
+        # Without a page to compare with, an element that holds most of the text is the article.
+        marked = 2 * sum(len(blocks[i][0]) for i in inside) > sum(len(text) for text, _ in blocks)
+        gone = set(range(len(blocks))) - set(inside) if marked else set()
+    return "\n\n".join(text for i, (text, _) in enumerate(blocks) if i not in gone)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +161,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """The article of each page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Blocks are joined by an
-    empty line. Null and empty pages have an empty text. A page without a URL, or alone on its host, is
-    judged by its markup. The nearest page is sought among those in the same range of sorted URLs, and
+    empty line. Null and empty pages have an empty text. A page without a URL, or alone on its host, is judged by its markup. The nearest page is sought among those in the same range of sorted URLs, and
     ranges are as large as a task.
     """
     address = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)

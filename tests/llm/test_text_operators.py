@@ -92,6 +92,20 @@ def test_main_text_by_markup_and_neighbour(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+def test_main_text_beside_teasers_and_copies(spark):
+    frame = "<body><div>Our site</div>{}<div>All rights</div></body>"
+    teaser = "<article>Read about {}</article><div><p>The long story of {} stands in plain elements.</p></div>"
+    rows = [
+        (1, "http://t/1", frame.format(teaser.format("cats", "dogs"))),
+        (2, "http://t/2", frame.format(teaser.format("cats", "birds"))),
+    ]
+    got = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    story = "The long story of {} stands in plain elements."
+    assert {r["page_id"]: r["text"] for r in got} == {
+        1: story.format("dogs"), 2: story.format("birds")
+    }
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = read(spark, folder, "labels").where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))

@@ -1,7 +1,7 @@
 """The main text of web pages, by what neighbouring pages share and by their markup.
 
 Pages of a site mostly differ in their article, while its frame repeats. Pages are sorted by host and
-URL path, so each stands beside the page with the nearest path. The text
+URL path, so each stands beside the page with the nearest path; copies of it are passed over. The text
 lines of the two are aligned by longest common subsequence, and shared lines are deleted. Markup is a
 hint: a shared line between a page's own lines of an ``article`` or ``main`` element stays.
 """
@@ -36,6 +36,8 @@ INLINE = {
     "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
 }
+#: Pages are copies of each other if less than this share of either one's text is missing in the other.
+OWN_SHARE = 0.1
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
@@ -121,6 +123,15 @@ def _alike(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
+def _copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+    """Whether two pages differ in no more than a few lines, as a print view does."""
+    for own, other in ((a, b), (b, a)):
+        there = {text for text, _ in other}
+        if sum(len(text) for text, _ in own if text not in there) <= OWN_SHARE * sum(len(text) for text, _ in own):
+            return True
+    return False
+
+
 def _main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
     _, host, path, blocks = page
     near = [p for p in (before, after) if p and host and p[1] == host]
@@ -138,18 +149,23 @@ def _main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come sorted; each waits for the one after it."""
-    before, page = None, None
+    """Pages come sorted; each waits with its copies for the next page that differs from them."""
+    # The fullest copy stands for all: an empty page or a bare frame is like any page of its host.
+    before, fullest, copies = None, None, []
     for batch in batches:
         done = []
         for key, url, host, path, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "host", "path", "html")), strict=True):
-            after = ((key, url), host, path or "", text_blocks(html))
-            if page:
-                done.append((*page[0], _main_text(page, before, after)))
-            before, page = page, after
+            page = ((key, url), host, path or "", text_blocks(html))
+            if copies and not (host == fullest[1] and _copies(page[3], fullest[3])):
+                done += [(*p[0], _main_text(p, before, page)) for p in copies]
+                before, fullest, copies = fullest, None, []
+            if fullest and page[3] == fullest[3]:
+                page = (*page[:3], fullest[3])  # equal blocks are held once
+            elif not fullest or sum(len(text) for text, _ in page[3]) > sum(len(text) for text, _ in fullest[3]):
+                fullest = page
+            copies.append(page)
         yield _texts(done)
-    if page:
-        yield _texts([(*page[0], _main_text(page, before, None))])
+    yield _texts([(*p[0], _main_text(p, before, None)) for p in copies])
 
 
 def _texts(rows: list[tuple]) -> pa.RecordBatch:
@@ -161,7 +177,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """The article of each page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Blocks are joined by an
-    empty line. Null and empty pages have an empty text. A page without a URL, or alone on its host, is judged by its markup. The nearest page is sought among those in the same range of sorted URLs, and
+    empty line. Null and empty pages have an empty text. A page without a URL, or with nothing but copies
+    of it on its host, is judged by its markup. The nearest page is sought among those in the same range of sorted URLs, and
     ranges are as large as a task.
     """
     address = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)

@@ -98,11 +98,18 @@ def test_main_text_beside_teasers_and_copies(spark):
     rows = [
         (1, "http://t/1", frame.format(teaser.format("cats", "dogs"))),
         (2, "http://t/2", frame.format(teaser.format("cats", "birds"))),
+        (8, "http://c/a/0", frame.format("")),
+        (3, "http://c/a/1", frame.format("<p>First text of this page</p>")),
+        (4, "http://c/a/1?print", frame.format("<p>First text of this page</p>")),
+        (5, "http://c/a/2", frame.format("<p>Another page</p>")),
+        (6, "http://d/1", "<p>Only copies</p>"),
+        (7, "http://d/2", "<p>Only copies</p>"),
     ]
     got = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
     story = "The long story of {} stands in plain elements."
+    first = "First text of this page"
     assert {r["page_id"]: r["text"] for r in got} == {
-        1: story.format("dogs"), 2: story.format("birds")
+        1: story.format("dogs"), 2: story.format("birds"), 3: first, 4: first, 5: "Another page", 6: "Only copies", 7: "Only copies", 8: ""
     }
 
 

@@ -143,6 +143,23 @@ def test_notices_found_wherever_they_stand(spark):
     assert all(r["share"] == 1 for r in got)
 
 
+def test_close_licences_are_told_apart(spark):
+    bsd = "and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "BSD-2-Clause": bsd.format(""),
+        "BSD-3-Clause": bsd.format(third),
+        "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-2.0-or-later": gnu.format("", "2"),
+        "LGPL-2.1-or-later": gnu.format("Lesser ", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero ", "3"),
+    }
+    notices = spark.createDataFrame(licenses.NOTICES, "license_id string, text string")
+    got = licenses.find_notices(docs_of(spark, list(enumerate(texts.values()))), notices).collect()
+    assert {(r["doc_id"], r["license_id"]) for r in got} == set(enumerate(texts))
+
+
 def test_pattern_stays_within_one_block_of_the_weights():
     shares = mixing.pattern_shares({"a": 5, "b": 3, "c": 1.5, "d": 0.01}, 200)
     order = mixing.interleave(shares)

@@ -15,23 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from ledgerline.functions.text import fold_case_and_accents
 from ledgerline.sources.schemas import TableSpec
 
 VIOLATION_SCHEMA = "table_name string, rule string, row_key bigint, row_count bigint"
 
-@F.pandas_udf(StringType())
-def _without_case_and_accents(values: pd.Series) -> pd.Series:
-    """Lower-cased text without combining accents; every other character stays.
-
-    Spark has no function that splits letters from their accents.
-    """
-    return values.str.normalize("NFD").str.replace(r"[\u0300-\u036f]", "", regex=True).str.lower()
-
 
 def _violations(df: DataFrame, table: str, rule: Column | str, key: str) -> DataFrame:
     """Count offending rows per (rule, key)."""
@@ -75,7 +66,7 @@ def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def comparable(c: Column) -> Column:
     """The value compared for case- and accent-insensitive uniqueness."""
-    return _without_case_and_accents(c)
+    return fold_case_and_accents(c)
 
 
 def check_unique(df: DataFrame, spec: TableSpec, column: str, rule: str | None = None) -> DataFrame:

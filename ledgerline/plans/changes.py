@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.batches import BatchRules, resolve_in_order, row_failures
 from ledgerline.operators.quality import comparable
-from ledgerline.session import reliable_checkpoint, work_dir
+from ledgerline.operators.ranking import cut_points, default_buckets, running_sums
+from ledgerline.session import complete_folders, new_version_path, reliable_checkpoint, work_dir
 from ledgerline.sources.schemas import (
     CUSTOMERS_SPEC,
     ORDER_ITEMS_SPEC,
@@ -76,8 +79,13 @@ def apply_defaults(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 
 
 def append_rows(target: str, rows: DataFrame, columns: list[str]) -> None:
-    """Append ``rows`` to the table at ``target``, matching columns by position."""
-    rows.select(*[F.col(src).alias(dst) for src, dst in zip(rows.columns, columns)]).write.mode("append").parquet(target)
+    """Append ``rows`` to the table at ``target``, matching columns by position.
+
+    Each append is a folder of its own, which counts once it is complete; a
+    stopped one leaves the table as it was.
+    """
+    named = rows.select(*[F.col(src).alias(dst) for src, dst in zip(rows.columns, columns)])
+    named.write.mode("errorifexists").parquet(new_version_path(target))
 
 
 def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,12 +93,14 @@ def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     A table that isn't there yet starts as a copy of the shop's customers; an
     existing one only gets the new rows, so each run appends them once more.
+    After a stop, the next run goes on from the last complete append.
     """
     target = out_dir or work_dir(spark, "customers-appended")
-    _t(spark, data_dir, "shop_customers").write.mode("ignore").parquet(target)
-    signups = _t(spark, data_dir, "customer_signups").drop("batch_id")
-    append_rows(target, signups, SHOP_CUSTOMERS.fieldNames())
-    return spark.read.schema(SHOP_CUSTOMERS).parquet(target)
+    columns = SHOP_CUSTOMERS.fieldNames()
+    if not complete_folders(spark, target, "version="):
+        append_rows(target, _t(spark, data_dir, "shop_customers"), columns)
+    append_rows(target, _t(spark, data_dir, "customer_signups").drop("batch_id"), columns)
+    return spark.read.schema(SHOP_CUSTOMERS).parquet(*complete_folders(spark, target, "version="))
 
 
 # ---------------------------------------------------------------------------
@@ -198,15 +208,17 @@ def _report(batches: DataFrame, verdict: DataFrame) -> DataFrame:
 
 
 def _first_accepted(claims: DataFrame, verdict: DataFrame) -> DataFrame:
-    """The earliest accepted batch that claimed each key: (key, first)."""
-    return claims.join(verdict.where("accepted"), "batch_id", "left_semi").groupBy("key").agg(F.min("batch_id").alias("first"))
+    """The turn of the earliest accepted batch that claimed each key: (key, first)."""
+    return claims.join(verdict.where("accepted"), "batch_id").groupBy("key").agg(F.min("turn").alias("first"))
 
 
 def _taken(claims: DataFrame, verdict: DataFrame, rule: str) -> DataFrame:
-    """Rows whose key an earlier accepted batch already added; ``claims`` is (batch_id, key, row_key)."""
+    """Rows of rejected batches whose key an earlier accepted batch already added;
+    ``claims`` is (batch_id, key, row_key)."""
     return (
-        claims.join(_first_accepted(claims, verdict), "key")
-        .where(F.col("first") < F.col("batch_id"))
+        claims.join(verdict.where("not accepted"), "batch_id")
+        .join(_first_accepted(claims, verdict), "key")
+        .where(F.col("first") < F.col("turn"))
         .select("batch_id", F.lit(rule).alias("rule"), F.col("row_key").cast("long").alias("row_key"))
     )
 
@@ -215,8 +227,9 @@ def _orders_missing(items: DataFrame, own_orders: DataFrame, verdict: DataFrame)
     """Items whose order neither the shop, their own batch nor an earlier accepted batch holds."""
     added = _first_accepted(own_orders.select("batch_id", F.col("_oo").alias("key")), verdict)
     return (
-        items.join(added, F.col("order_id") == F.col("key"), "left")
-        .where(F.col("first").isNull() | (F.col("first") >= F.col("batch_id")))
+        items.join(verdict.where("not accepted"), "batch_id")
+        .join(added, F.col("order_id") == F.col("key"), "left")
+        .where(F.col("first").isNull() | (F.col("first") >= F.col("turn")))
         .select("batch_id", F.lit("fk_order").alias("rule"), F.col("item_id").cast("long").alias("row_key"))
     )
 
@@ -224,10 +237,11 @@ def _orders_missing(items: DataFrame, own_orders: DataFrame, verdict: DataFrame)
 def _stock_short(items: DataFrame, capacity: DataFrame, verdict: DataFrame) -> DataFrame:
     """Products of which a batch needs more than earlier accepted batches left."""
     wanted = items.groupBy("batch_id", F.col("product_id").alias("resource")).agg(F.sum("quantity").alias("amount"))
-    before = "partition by resource order by batch_id rows between unbounded preceding and 1 preceding"
+    taken = F.when(F.col("accepted"), F.col("amount")).otherwise(F.lit(0))
+    cuts = cut_points(verdict, "turn", default_buckets(verdict))
     return (
-        wanted.join(verdict, "batch_id")
-        .selectExpr("*", f"coalesce(sum(if(accepted, amount, 0)) over ({before}), 0) as used")
+        running_sums(wanted.join(verdict, "batch_id"), ["resource"], "turn", {"used": taken}, cuts)
+        .where("not accepted")
         .join(capacity, "resource")
         .where(F.col("used") + F.col("amount") > F.col("cap"))
         .select("batch_id", F.lit("stock_below_zero").alias("rule"), F.col("resource").cast("long").alias("row_key"))
@@ -341,31 +355,28 @@ def checked_append_products(spark: SparkSession, data_dir: str, out_dir: str | N
 # ---------------------------------------------------------------------------
 
 
-def place_order_batches_of(
+class OrderDecision(NamedTuple):
+    """Which order batches are accepted, and what that was decided from."""
+
+    verdict: DataFrame
+    batches: DataFrame
+    orders: DataFrame
+    items: DataFrame
+    reasons: Callable[[], DataFrame]
+
+
+def decide_order_batches(
     customers: DataFrame,
     products: DataFrame,
     orders: DataFrame,
     items: DataFrame,
     requests: DataFrame,
     request_items: DataFrame,
-    out_dir: str,
     as_of: dt.date | None = AS_OF,
     progress_dir: str | None = None,
-) -> DataFrame:
-    """Place requested order batches in batch order, each all or nothing.
-
-    A batch adds its orders and items and lowers stock by its summed item
-    quantities, judged against the original tables plus everything added or
-    used by earlier accepted batches.  Writes ``orders``, ``items``,
-    ``products`` and ``violations`` under ``out_dir``; returns one row per
-    batch: (batch_id, accepted, orders_added, items_added).
-
-    The decision progress is kept under ``progress_dir`` (default
-    ``<out_dir>/_progress``).  A run stopped part-way is resumed by calling
-    again with the same ``progress_dir`` and a new ``out_dir``: batches
-    already decided keep their decision and are not judged again, and the
-    tables are written afresh, so no batch is applied twice.
-    """
+) -> OrderDecision:
+    """Judge requested order batches in order, each against the shop tables plus
+    everything added or used by earlier accepted batches. Writes no table."""
     new_orders = apply_order_defaults(requests, as_of)
     new_items = request_items.withColumn(
         "discount_pct", F.coalesce(F.col("discount_pct"), F.lit(ORDER_ITEMS_SPEC.defaults["discount_pct"]).cast("decimal(5,2)"))
@@ -429,25 +440,65 @@ def place_order_batches_of(
         usage=new_items.select("batch_id", F.col("product_id").alias("resource"), F.col("quantity").cast("long").alias("amount")),
         capacity=capacity,
     )
-    verdict = resolve_in_order(batches, rules, progress_dir=progress_dir or os.path.join(out_dir, "_progress"))
-    accepted = verdict.where("accepted").select("batch_id")
+    verdict = resolve_in_order(batches, rules, progress_dir)
+
+    def reasons() -> DataFrame:
+        claimed = own_orders.select("batch_id", F.col("_oo").alias("key"), F.col("_oo").alias("row_key"))
+        item_ids = new_items.select("batch_id", F.col("item_id").alias("key"), F.col("item_id").alias("row_key"))
+        return _union(
+            [
+                violations,
+                _taken(claimed, verdict, "order_exists"),
+                _taken(item_ids, verdict, "item_exists"),
+                _orders_missing(foreign_order_items, own_orders, verdict),
+                _stock_short(new_items, capacity, verdict),
+            ]
+        ).distinct()
+
+    return OrderDecision(verdict, batches, new_orders, new_items, reasons)
 
+
+def place_order_batches_of(
+    customers: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    requests: DataFrame,
+    request_items: DataFrame,
+    out_dir: str,
+    as_of: dt.date | None = AS_OF,
+    progress_dir: str | None = None,
+) -> DataFrame:
+    """Place requested order batches in batch order, each all or nothing.
+
+    A batch adds its orders and items and lowers stock by its summed item
+    quantities, judged against the original tables plus everything added or
+    used by earlier accepted batches.  Writes ``orders``, ``items``,
+    ``products`` and ``violations`` under ``out_dir``; returns one row per
+    batch: (batch_id, accepted, orders_added, items_added).
+
+    The decision progress is kept under ``progress_dir`` (default
+    ``<out_dir>/_progress``).  A run stopped part-way is resumed by calling
+    again with the same ``progress_dir`` and a new ``out_dir``: batches
+    already decided keep their decision and are not judged again, batches that
+    came since are judged after them, and the tables are written afresh, so no
+    batch is applied twice.
+    """
+    verdict, batches, new_orders, new_items, reasons = decide_order_batches(
+        customers, products, orders, items, requests, request_items, as_of, progress_dir or os.path.join(out_dir, "_progress")
+    )
+    accepted = verdict.where("accepted").select("batch_id")
     added_orders = new_orders.join(accepted, "batch_id", "left_semi").select(*SHOP_ORDERS.fieldNames())
     added_items = new_items.join(accepted, "batch_id", "left_semi").select(*SHOP_ORDER_ITEMS.fieldNames())
     used = added_items.groupBy("product_id").agg(F.sum("quantity").alias("delta"))
-    orders.unionByName(added_orders).write.mode("errorifexists").parquet(os.path.join(out_dir, "orders"))
-    items.unionByName(added_items).write.mode("errorifexists").parquet(os.path.join(out_dir, "items"))
-    apply_deltas(products, used, "product_id", "stock_qty").write.mode("errorifexists").parquet(os.path.join(out_dir, "products"))
-    reasons = [
-        violations,
-        _taken(own_orders.select("batch_id", F.col("_oo").alias("key"), F.col("_oo").alias("row_key")), verdict, "order_exists"),
-        _taken(new_items.select("batch_id", F.col("item_id").alias("key"), F.col("item_id").alias("row_key")), verdict, "item_exists"),
-        _orders_missing(foreign_order_items, own_orders, verdict),
-        _stock_short(new_items, capacity, verdict),
-    ]
-    _union(reasons).distinct().join(verdict.where(~F.col("accepted")), "batch_id", "left_semi").write.mode(
-        "errorifexists"
-    ).parquet(os.path.join(out_dir, "violations"))
+    written = {
+        "orders": orders.unionByName(added_orders),
+        "items": items.unionByName(added_items),
+        "products": apply_deltas(products, used, "product_id", "stock_qty"),
+        "violations": reasons().join(verdict.where("not accepted"), "batch_id", "left_semi"),
+    }
+    for name, frame in written.items():
+        frame.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
 
     return batches.join(verdict, "batch_id").select(
         "batch_id",
@@ -476,7 +527,7 @@ def stock_after_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Batches are judged against the stock without adjustments, so the two together can take more
     than there is; such rows have ``below_zero`` set. A NULL stock stays NULL.
     """
-    accepted = place_order_batches(spark, data_dir).where("accepted").select("batch_id")
+    accepted = decide_order_batches(*_shop_inputs(spark, data_dir)).verdict.where("accepted")
     ordered = (
         _t(spark, data_dir, "request_items")
         .join(accepted, "batch_id", "left_semi")

@@ -77,6 +77,19 @@ def new_version_path(base: str) -> str:
     return os.path.join(base.rstrip("/"), f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders under ``root`` whose name starts with ``prefix`` and whose write
+    has finished, sorted by name. A write that was stopped leaves no mark of
+    success, so its files are never read."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith(prefix)]
+    return sorted(f.toString() for f in found if fs.exists(hadoop.Path(f, "_SUCCESS")))
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
 

@@ -4,6 +4,7 @@ replay of the batches (one batch at a time, in Python) for the in-order jobs."""
 from __future__ import annotations
 
 import os
+import random
 import unicodedata
 
 import pandas as pd
@@ -249,3 +250,76 @@ def test_defaults_stamp_today_without_a_placing_date(spark):
     req = spark.createDataFrame([(1, 9001, 1, None, None, D("1.00"))], s.ORDER_REQUESTS)
     row = changes.apply_order_defaults(req, as_of=None).first()
     assert row.status == "Pending" and abs((row.order_date - dt.date.today()).days) <= 1
+
+
+def test_a_stopped_first_append_loses_no_customers(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "customers")
+    expected = changes.append_signups(spark, odd_dir, str(tmp_path / "whole")).count()
+    # What a stopped write leaves: some files, but no mark that they are all there.
+    stopped = os.path.join(target, "version=0")
+    spark.read.parquet(os.path.join(odd_dir, "shop_customers.parquet")).limit(5).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert changes.append_signups(spark, odd_dir, target).count() == expected
+
+
+def _tiny_shop(spark, orders, items):
+    """A made-up shop with one customer and three lamps, and batches of (batch, order) and (batch, item, order, units)."""
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from ledgerline.sources import schemas as s
+
+    day = dt.date(2024, 8, 1)
+    return (
+        spark.createDataFrame([(1, "A", "B", "a@example.test", "X", "Y", day, False)], s.SHOP_CUSTOMERS),
+        spark.createDataFrame([(10, "Lamp", "Home", "Lux", D("5.00"), 3)], s.SHOP_PRODUCTS),
+        spark.createDataFrame([], s.SHOP_ORDERS),
+        spark.createDataFrame([], s.SHOP_ORDER_ITEMS),
+        spark.createDataFrame([(b, o, 1, None, None, D("9.00")) for b, o in orders], s.ORDER_REQUESTS),
+        spark.createDataFrame([(b, i, o, 10, n, D("5.00"), None) for b, i, o, n in items], s.REQUEST_ITEMS),
+    )
+
+
+def test_batches_that_come_later_are_judged_after_those_decided(spark, tmp_path):
+    progress = str(tmp_path / "progress")
+    late = _tiny_shop(spark, [(2, 100)], [(2, 1, 100, 3)])
+    assert changes.place_order_batches_of(*late, str(tmp_path / "a"), progress_dir=progress).first().accepted
+    # Batch 1 takes the order id of batch 2, batch 0 its last lamps; both arrive after it was placed.
+    everything = _tiny_shop(spark, [(2, 100), (1, 100), (0, 101), (3, 102)], [(2, 1, 100, 3), (0, 2, 101, 1)])
+    report = changes.place_order_batches_of(*everything, str(tmp_path / "b"), progress_dir=progress)
+    assert {r.batch_id: r.accepted for r in report.collect()} == {0: False, 1: False, 2: True, 3: True}
+    assert spark.read.parquet(str(tmp_path / "b" / "products")).first().stock_qty == 0
+    reasons = spark.read.parquet(str(tmp_path / "b" / "violations")).collect()
+    assert sorted(map(tuple, reasons)) == [(0, "stock_below_zero", 10), (1, "order_exists", 100)]
+
+
+@pytest.mark.parametrize("replayed_rows", [7, 60, 50_000])
+def test_chains_of_conflicts_settle_many_steps_at_a_time(spark, tmp_path, replayed_rows):
+    from ledgerline.operators.batches import BatchRules, resolve_in_order
+
+    rng = random.Random(replayed_rows)
+    claims = [(b, k) for b in range(120) for k in (b, b + 1)]  # each batch clashes with the next
+    claims += [(b, 1000 + rng.randrange(40)) for b in range(200, 260)] + [(300, 2000 + i) for i in range(90)]
+    needs = [(b, 1000 + rng.randrange(60)) for b in range(230, 260, 3)] + [(301, 2005), (302, 5)]
+    usage = [(b, r, rng.randrange(1, 5)) for b in range(100, 260) for r in rng.sample("xyz", 2)]
+    capacity = {"x": 90, "y": 40, "z": None}
+    batches = {b: b % 17 != 3 for b in {*range(260), 300, 301, 302, 400}}
+    claimed, left, want = set(), dict(capacity), {}
+    for b, ok in sorted(batches.items()):
+        own = {k for x, k in claims if x == b}
+        ok = ok and not own & claimed and {k for x, k in needs if x == b} <= claimed
+        ok = ok and all(left[r] is None or left[r] >= n for x, r, n in usage if x == b)
+        if ok:
+            claimed |= own
+            left |= {r: left[r] - n for x, r, n in usage if x == b and left[r] is not None}
+        want[b] = ok
+    rules = BatchRules(
+        {"id": spark.createDataFrame(claims, "batch_id long, key long")}, {"id": spark.createDataFrame(needs, "batch_id long, key long")},
+        spark.createDataFrame(usage, "batch_id long, resource string, amount long"),
+        spark.createDataFrame(list(capacity.items()), "resource string, cap int"),
+    )
+    progress = str(tmp_path / "p")
+    found = resolve_in_order(spark.createDataFrame(list(batches.items()), "batch_id long, static_ok boolean"), rules, progress, replayed_rows)
+    assert {r.batch_id: r.accepted for r in found.collect()} == want
+    steps = len([d for d in os.listdir(progress) if d.startswith("round=")])
+    assert steps == 1 if replayed_rows > 1000 else steps < len(batches) / (1 if replayed_rows < 10 else 5)

@@ -34,19 +34,16 @@ def unmatched(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> Da
 def outer_join(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, keep_right: bool = False
 ) -> DataFrame:
-    """Left outer (or, with ``keep_right``, full outer) equi-join, written as
-    an inner join plus the unmatched rows of each kept side.
-
-    Adaptive execution splits a hot key of an inner join on either side, but
-    an outer join only on its preserved side (a full outer join not at all).
-    This form gives the same rows while every part stays splittable.  The
-    two key columns must have different names.
+    """Left outer (or, with ``keep_right``, full outer) equi-join whose ``right``
+    side may hold a hot key.
+
+    Adaptive execution splits a hot key of an inner join on either side, of an
+    outer join only on its preserved side, and of a full outer join not at all.
+    So ``right`` is joined once, as either side of an inner join or as the
+    preserved side, and the unmatched rows of ``left`` are added; for those,
+    only the distinct keys of ``right`` are looked at. The two key columns
+    must have different names.
     """
-    inner = left.join(right, F.col(left_key) == F.col(right_key), "inner")
-    parts = [inner, unmatched(left, left_key, right, right_key)]
-    if keep_right:
-        parts.append(unmatched(right, right_key, left, left_key))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    matched = right.join(left, F.col(left_key) == F.col(right_key), "left" if keep_right else "inner")
+    columns = [*left.columns, *right.columns]
+    return matched.select(*columns).unionByName(unmatched(left, left_key, right, right_key), allowMissingColumns=True)

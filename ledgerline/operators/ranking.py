@@ -177,14 +177,12 @@ def number_within(
         d = d.withColumn("_e", F.lit(0)).withColumn("_i", F.lit(0))
     if tie_id is not None:
         order.append(F.col(tie_id).asc_nulls_last())
+    sizes = d.groupBy(*keys, "_b", "_e", "_i").agg(F.count(F.lit(1)).alias("_bn"))
     # Rows that a join has already placed by key would otherwise stay together, buckets or not.
     d = d.repartition(*keys, "_b", "_e", "_i")
     part = Window.partitionBy(*keys, "_b", "_e", "_i")
-    d = d.withColumn("_local", F.row_number().over(part.orderBy(*order, *tiebreak))).withColumn(
-        "_bn", F.count(F.lit(1)).over(part)
-    )
+    d = d.withColumn("_local", F.row_number().over(part.orderBy(*order, *tiebreak)))
 
-    sizes = d.select(*keys, "_b", "_e", "_i", "_bn").distinct()
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(F.col("_b").desc(), F.col("_e").asc(), F.col("_i").asc())
@@ -202,7 +200,7 @@ def number_within(
         cond = cond & d[k].eqNullSafe(F.col(f"_k_{k}"))
     joined = d.join(offsets, cond)
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
-        "_b", "_e", "_i", "_local", "_bn", "_ob", "_oe", "_oi", "_off", *[f"_k_{k}" for k in keys]
+        "_b", "_e", "_i", "_local", "_ob", "_oe", "_oi", "_off", *[f"_k_{k}" for k in keys]
     )
 
 
@@ -210,12 +208,16 @@ def rank_at_most(df: DataFrame, value: str, k: int, out: str = "rank") -> DataFr
     """Rows whose competition rank by ``value`` (highest first, NULL last) is
     at most ``k``; ties at the cut are all kept.
 
-    Spark plans the filter next to the window as a group limit: each task
-    keeps only its own top rows before the single-partition ranking step, so
-    the shuffled data is bounded by ``k`` per task plus ties.
+    The rank of a value follows from how many rows have higher ones, and only
+    the ``k`` highest distinct values can qualify. They are found first, with
+    counts combined before the shuffle, and the rows are then filtered where
+    they are. However many rows tie, they never meet in one task.
     """
-    w = Window.orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w)).where(F.col(out) <= k)
+    counts = df.groupBy(F.col(value).alias("_top")).agg(F.count(F.lit(1)).alias("_n"))
+    highest = counts.orderBy(F.col("_top").desc_nulls_last()).limit(k)
+    before = Window.orderBy(F.col("_top").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = highest.select("_top", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
+    return df.join(F.broadcast(ranks.where(F.col(out) <= k)), F.col(value).eqNullSafe(F.col("_top"))).drop("_top")
 
 
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str = "group_max") -> DataFrame:

@@ -55,3 +55,17 @@ def test_top_k_is_a_partial_sort(spark, sf0001):
 def test_aggregates_combine_before_the_shuffle(spark, sf0001):
     plan = _plan(sales.customer_totals(spark, sf0001))
     assert "partial_sum" in plan
+
+
+def test_full_join_shuffles_whole_orders_once(spark, sf0001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = shop.customers_orders_full_join(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "FullOuter" not in plan
+    assert plan.count("ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:date>") == 1

@@ -71,7 +71,7 @@ def test_rank_at_most_keeps_ties(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 9.0), (3, 9.0), (4, 8.0), (5, None)], "id long, v double")
     assert sorted(r.id for r in rank_at_most(df, "v", 2).collect()) == [1, 2, 3]
     plan = rank_at_most(df, "v", 2)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "TakeOrderedAndProject(limit=2" in plan  # only the highest distinct values are ranked
 
 
 def test_tied_totals_share_ranks(spark):
@@ -154,3 +154,12 @@ def test_negative_zero_falls_into_the_bucket_of_zero(spark):
     df = spark.createDataFrame([(-0.0,), (0.0,)], "x double")
     for cuts in ([0.0, 1.0], [float(c) for c in range(CASE_TREE_LIMIT + 1)]):
         assert [r.b for r in add_bucket(df, F.col("x"), cuts, "b").collect()] == [1, 1]
+
+
+def test_ties_at_the_last_rank_never_meet_in_one_task(spark):
+    df = spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id < 2, 9 - id, 5) as v", "if(id % 2 = 0, null, 1) as `_n`")
+    top = rank_at_most(df, "v", 3)
+    assert {(r["rank"], r["count"]) for r in top.groupBy("rank").count().collect()} == {(1, 1), (2, 1), (3, 19_998)}
+    assert len({r[0] for r in top.select(F.spark_partition_id()).distinct().collect()}) == 8
+    assert rank_at_most(df.selectExpr("id", "cast(null as int) as v"), "v", 1).count() == 20_000
+    assert rank_at_most(df, "v", 2).count() == 2

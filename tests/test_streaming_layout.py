@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -70,18 +71,26 @@ def test_stream_queries_match_sql(spark, sf001):
     assert_same(sales_stream.customer_totals_stream(spark, sf001), sf001, sales_stream.CUSTOMER_TOTALS_STREAM_SQL)
 
 
-def test_orders_layout_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
-    from pyspark.sql import functions as F
-
-    out = str(tmp_path / "orders")
-    back = layout.orders_layout(spark, odd_dir, out)
-    assert_same(back, odd_dir, layout.ORDERS_LAYOUT_SQL)
-    day = F.col("order_date") == F.lit("2024-08-10").cast("date")
-    filtered = back.where(day & (F.col("status") == "Delivered"))
-    plan = filtered._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_date" in plan and "PushedFilters: [IsNotNull(status), EqualTo(status,Delivered)]" in plan
-    orig = spark.read.parquet(os.path.join(odd_dir, "shop_orders.parquet")).where(day & (F.col("status") == "Delivered"))
-    assert filtered.exceptAll(orig).count() == 0 and orig.exceptAll(filtered).count() == 0
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_orders_layout_keeps_rows_and_either_filter_opens_fewer_files(spark, data_root, folder, tmp_path):
+    data_dir, out = os.path.join(data_root, folder), str(tmp_path / "orders")
+    assert_same(layout.orders_layout(spark, data_dir, out), data_dir, layout.ORDERS_LAYOUT_SQL)
+    layout.write_clustered(spark.read.parquet(os.path.join(data_dir, "shop_orders.parquet")), str(tmp_path / "fine"), num_files=40)
+    total = len(layout.read_clustered(spark, str(tmp_path / "fine")).inputFiles())
+    assert total <= 41
+    month = (dt.date(2024, 8, 1), dt.date(2024, 8, 31))
+    cases = {
+        "order_date BETWEEN '2024-08-01' AND '2024-08-31'": ({"order_date": month}, 0.5),
+        "status = 'Cancelled'": ({"status": ("Cancelled", "Cancelled")}, 0.3),
+        "status IS NULL": ({"status": None}, 0.1),
+        "status = 'Delivered' AND order_date BETWEEN '2024-08-01' AND '2024-08-31'":
+            ({"status": ("Delivered", "Delivered"), "order_date": month}, 0.1),
+        "status = 'zzz'": ({"status": ("zzz", "zzz")}, 0),
+    }
+    for where, (wanted, share) in cases.items():
+        found = layout.read_clustered(spark, str(tmp_path / "fine"), **wanted)
+        assert_same(found, data_dir, f"SELECT * FROM shop_orders WHERE {where}")
+        assert len(found.inputFiles()) <= share * total + 1
 
 
 def test_streams_read_a_table_stored_as_part_files(spark, sf001, tmp_path):

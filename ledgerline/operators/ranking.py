@@ -208,16 +208,15 @@ def rank_at_most(df: DataFrame, value: str, k: int, out: str = "rank") -> DataFr
     """Rows whose competition rank by ``value`` (highest first, NULL last) is
     at most ``k``; ties at the cut are all kept.
 
-    The rank of a value follows from how many rows have higher ones, and only
-    the ``k`` highest distinct values can qualify. They are found first, with
-    counts combined before the shuffle, and the rows are then filtered where
-    they are. However many rows tie, they never meet in one task.
+    A value qualifies if it is among the ``k`` highest rows, and its rank is its
+    first place there. Those rows are found by a partial top-k, and all rows
+    are then filtered where they are. However many tie, they never meet in
+    one task.
     """
-    counts = df.groupBy(F.col(value).alias("_top")).agg(F.count(F.lit(1)).alias("_n"))
-    highest = counts.orderBy(F.col("_top").desc_nulls_last()).limit(k)
-    before = Window.orderBy(F.col("_top").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = highest.select("_top", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
-    return df.join(F.broadcast(ranks.where(F.col(out) <= k)), F.col(value).eqNullSafe(F.col("_top"))).drop("_top")
+    highest = df.select(F.col(value).alias("_top")).orderBy(F.col("_top").desc_nulls_last()).limit(k)
+    place = F.rank().over(Window.orderBy(F.col("_top").desc_nulls_last()))
+    ranks = highest.withColumn(out, place).distinct()
+    return df.join(F.broadcast(ranks), F.col(value).eqNullSafe(F.col("_top"))).drop("_top")
 
 
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str = "group_max") -> DataFrame:

@@ -76,7 +76,7 @@ def test_a_chain_of_emails_merges_into_one_customer_and_a_second_run_moves_nothi
 def test_similar_sets_equal_comparing_all_pairs(spark, threshold):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(60)]
-    sets = {frozenset(rng.choices(words[: rng.choice([6, 60])], k=rng.choice([1, 2, 3, 5, 8, 30]))) for _ in range(150)}
+    sets = {frozenset(rng.choices(words[: rng.choice([6, 60])], k=rng.choice([1, 2, 3, 4, 5, 6, 8, 30]))) for _ in range(150)}
     for base in list(sets)[:60]:  # near copies, and sets on both sides of the size at which the look-up changes
         sets.add(frozenset(base | {rng.choice(words)}))
         sets.add(frozenset(sorted(base)[1:]) or base)

@@ -3,7 +3,9 @@
 Vectors are dealt into lists around centres, and a query looks at the lists whose centres fit it
 best. Within a list all vectors are rotated at random and read in blocks of columns: after each
 block, a hypothesis test on the partial product tells which vectors can hardly reach the results
-found so far, and those are read no further.
+found so far, and those are read no further. Neighbouring lists share a task, which searches them
+for many queries at once. The query's best list comes first, and the last score that still counts is
+carried from list to list, so later lists add little and a task returns ``k`` rows a query at most.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from ledgerline.session import reliable_checkpoint
 SAMPLE_ROWS = 10_000
 #: Vectors in a list on average, and the most lists there are.
 LIST_ROWS, MOST_LISTS = 1000, 1024
-#: A task compares at most about this many vectors with as many queries.
-_PART_ROWS = 4000
+#: A task holds about this many vectors and as many queries at most; lists beyond it are split.
+_PART_ROWS = 16_000
+#: Products worked on at once, which bounds a task's memory besides its vectors.
+_PAIRS = 2_000_000
 _BLOCK = 16
 #: Standard deviations that a partial product may lie below what is needed before it is given up.
 _DOUBT = 3.0
@@ -77,53 +81,105 @@ def _assign(batches, index):
             yield rows.assign(list=(x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1).astype(np.int32))
 
 
-def _choose(batches, index, sizes: np.ndarray, k: int):
-    """The lists each query looks at: those that fit it best, and as many as hold more than k vectors."""
+def _shelves(sizes: np.ndarray) -> np.ndarray:
+    """The shelf of each list: neighbouring lists are put together up to ``_PART_ROWS`` vectors."""
+    out, shelf, held = np.zeros(len(sizes), dtype=np.int32), 0, 0
+    for i, size in enumerate(sizes):
+        if held and held + size > _PART_ROWS:
+            shelf, held = shelf + 1, 0
+        out[i], held = shelf, held + size
+    return out
+
+
+def _choose(batches, index, sizes: np.ndarray, shelves: np.ndarray, k: int):
+    """The lists each query looks at, by shelf and best first: those whose centres fit it best, and as
+    many as hold more than k vectors."""
     centres, probes = index.value
     for rows in batches:
         if len(rows):
             x = np.stack(rows["embedding"]).astype(np.float64)
             near = np.argsort(-(x @ centres.T), axis=1, kind="stable").astype(np.int32)
             needed = (np.cumsum(sizes[near], axis=1) <= k).sum(axis=1) + 1
-            yield rows.assign(lists=[own[: max(probes, n)] for own, n in zip(near, needed, strict=True)])
+            lists = [own[: max(probes, n)] for own, n in zip(near, needed, strict=True)]
+            split = [[own[shelves[own] == s] for s in np.unique(shelves[own])] for own in lists]
+            yield rows.assign(lists=split).explode("lists").assign(shelf=lambda t: [shelves[own[0]] for own in t["lists"]])
+
+
+class _Best:
+    """The k best results of each query so far."""
 
+    def __init__(self, queries: int, k: int):
+        self.k, self.least = k, np.full(queries, -np.inf)
+        self.query, self.ids, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
-def scan(x: np.ndarray, ids: np.ndarray, q: np.ndarray, own: int, k: int, turned: np.ndarray, q_turned: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The k nearest of ``x`` to ``q``, best first, ties by id; ``turned`` holds the rotated vectors.
+    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        query, ids, score = (np.concatenate(c) for c in ((self.query, query), (self.ids, ids), (self.score, score)))
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        self.least[query[place == self.k - 1]] = score[place == self.k - 1]
+        kept = place < self.k
+        self.query, self.ids, self.score = query[kept], ids[kept], score[kept]
 
-    ``rest`` has the length of what remains of each rotated vector after each block of columns.
+
+def _scan(x: np.ndarray, turned: np.ndarray, ids: np.ndarray, q: np.ndarray, q_turned: np.ndarray, own: np.ndarray, at: np.ndarray, best: _Best) -> None:
+    """Compare one list with the queries numbered ``at`` and keep what belongs to their best.
+
+    ``turned`` and ``q_turned`` hold the rotated vectors. A pair is given up once its partial product
+    lies so far below the query's last result that the columns left can hardly make up for it.
     """
-    width = turned.shape[1]
-    live = np.flatnonzero(ids != own)
-    first = live[: 4 * k]
-    least = np.partition(turned[first] @ q_turned, -k)[-k] if len(first) > k else -np.inf
-    part = np.zeros(len(live))
-    for number, start in enumerate(range(0, width, _BLOCK)):
-        part = part + turned[live, start : start + _BLOCK] @ q_turned[start : start + _BLOCK]
-        left = width - start - _BLOCK
-        if left > 0:
-            spread = np.linalg.norm(q_turned[start + _BLOCK :]) / np.sqrt(left)
-            stay = part + _DOUBT * spread * rest[number, live] + 1e-9 >= least
-            live, part = live[stay], part[stay]
-    if len(live) > k:
-        live = live[part >= np.partition(part, -k)[-k] - 1e-9]
-    score = (x[live] * q).sum(axis=1)
-    order = np.lexsort((ids[live], -score))[:k]
-    return ids[live[order]], score[order]
-
-
-def _search(key, vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    out = []
-    if len(vectors) and len(queries):
-        x, q = (np.stack(t["embedding"]).astype(np.float64) for t in (vectors, queries))
-        turn = np.linalg.qr(np.random.default_rng(1).normal(size=(x.shape[1], x.shape[1])))[0]
-        turned, q_turned, ids = x @ turn, q @ turn, vectors["vec_id"].to_numpy()
-        squares = np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1]
-        rest = np.sqrt(np.array([squares[:, s] for s in range(_BLOCK, x.shape[1], _BLOCK)]))
-        for i, own in enumerate(queries["vec_id"].to_numpy()):
-            found, score = scan(x, ids, q[i], own, k, turned, q_turned[i], rest)
-            out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": score}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    width, step = x.shape[1], max(1, _PAIRS // len(x))
+    for first in range(0, len(at), step):
+        some = at[first : first + step]
+        if not np.isfinite(best.least[some]).all():  # no results yet: begin with a few vectors
+            few = np.arange(min(len(x), 4 * best.k))
+            row, query = (a.ravel() for a in np.meshgrid(few, some))
+            part = (turned[few] @ q_turned[some].T).T.ravel()
+            other = ids[row] != own[query]
+            least = np.full(len(best.least), -np.inf)
+            rough = np.where(other, part, -np.inf).reshape(len(some), -1)
+            if rough.shape[1] > best.k:
+                least[some] = np.partition(rough, -best.k, axis=1)[:, -best.k]
+            least = np.maximum(least, best.least)
+        else:
+            least = best.least
+        part = turned[:, :_BLOCK] @ q_turned[some, :_BLOCK].T
+        for start in range(_BLOCK, width + _BLOCK, _BLOCK):
+            left = width - start
+            rest = np.linalg.norm(turned[:, start:], axis=1), np.linalg.norm(q_turned[some, start:], axis=1)
+            doubt = _DOUBT / np.sqrt(left) if left > 0 else 0.0
+            if start == _BLOCK:
+                row, query = np.nonzero(part + doubt * np.outer(*rest) + 1e-9 >= least[some])
+                part = part[row, query]
+            else:
+                stay = part + doubt * rest[0][row] * rest[1][query] + 1e-9 >= least[some[query]]
+                row, query, part = row[stay], query[stay], part[stay]
+            if left <= 0:
+                break
+            part = part + np.einsum("ij,ij->i", turned[row, start : start + _BLOCK], q_turned[some[query], start : start + _BLOCK])
+        query = some[query]
+        other = ids[row] != own[query]
+        row, query = row[other], query[other]
+        best.add(query, ids[row], (x[row] * q[query]).sum(axis=1))
+
+
+def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best results of each query in the lists of one task that it looks at."""
+    if not len(vectors) or not len(queries):
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    vectors = vectors.drop_duplicates("vec_id")
+    x, q = (np.stack(t["embedding"]).astype(np.float64) for t in (vectors, queries))
+    turn = np.linalg.qr(np.random.default_rng(1).normal(size=(x.shape[1], x.shape[1])))[0]
+    turned, q_turned = x @ turn, q @ turn
+    ids, own, lists = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), vectors["list"].to_numpy()
+    asked = pd.DataFrame({"query": np.arange(len(q)), "list": queries["lists"]}).explode("list")
+    asked["later"] = asked.groupby("query").cumcount() > 0
+    best = _Best(len(q), k)
+    for (_, number), group in asked.groupby(["later", "list"]):
+        held = np.flatnonzero(lists == number)
+        if len(held):
+            _scan(x[held], turned[held], ids[held], q, q_turned, own, group["query"].to_numpy(), best)
+    return pd.DataFrame({"query_id": own[best.query], "vec_id": best.ids, "score": best.score})
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -133,40 +189,39 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     Rows without an id, and those whose vector is null, zero or holds null or non-finite numbers, take
     no part. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, computed in double precision; equal
-    scores are ordered by ``vec_id``. A query finds fewer than ``k`` only if there are no more. An empty
-    table gives an empty result.
+    scores are ordered by ``vec_id``. A query finds fewer than ``k`` only if there are no more. Repeated
+    rows of either table count once. An empty table gives an empty result.
     """
     vectors, queries = (usable(t.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")) for t in (vectors, queries))
     index = fit_index(vectors, k)
-    held = vectors.sparkSession.sparkContext.broadcast(index)
-    stored = reliable_checkpoint(
-        vectors.select("vec_id", F.col("embedding").cast("array<double>")).mapInPandas(
-            partial(_assign, index=held), "vec_id long, embedding array<double>, list int"
-        )
-    )
-    counts = stored.groupBy("list").count()
+    spark = vectors.sparkSession
+    held = spark.sparkContext.broadcast(index)
+    kind, query_kind = (t.schema["embedding"].dataType.simpleString() for t in (vectors, queries))
+    stored = reliable_checkpoint(vectors.mapInPandas(partial(_assign, index=held), f"vec_id long, embedding {kind}, list int"))
     sizes = np.zeros(len(index.centres), dtype=np.int64)
-    for row in counts.collect():
+    for row in stored.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    asked = queries.select("vec_id", F.col("embedding").cast("array<double>")).mapInPandas(
-        partial(_choose, index=held, sizes=sizes, k=k), "vec_id long, embedding array<double>, lists array<int>"
-    ).select("vec_id", "embedding", F.explode("lists").alias("list"))
-    # Full lists are split: each part of the vectors meets each part of the queries.
-    parts = (
-        counts.select("list", F.ceil(F.col("count") / _PART_ROWS).cast("int").alias("parts"))
-        .join(asked.groupBy("list").agg(F.ceil(F.count("*") / _PART_ROWS).cast("int").alias("query_parts")), "list")
+    shelves = _shelves(sizes)
+    asked = queries.mapInPandas(
+        partial(_choose, index=held, sizes=sizes, shelves=shelves, k=k),
+        f"vec_id long, embedding {query_kind}, lists array<int>, shelf int",
     )
+    # Full shelves are split: each part of the vectors meets each part of the queries.
     number = F.xxhash64("vec_id")
-    left = stored.join(F.broadcast(parts), "list").select(
-        "vec_id", "embedding", "list", F.pmod(number, F.col("parts")).cast("int").alias("part"), F.explode(F.expr("sequence(0, query_parts - 1)")).alias("query_part")
+    per_shelf = np.bincount(shelves, sizes)
+    parts = spark.createDataFrame([(i, int(-(-n // _PART_ROWS))) for i, n in enumerate(per_shelf)], "shelf int, parts int")
+    parts = parts.join(asked.groupBy("shelf").agg(F.ceil(F.count("*") / _PART_ROWS).cast("int").alias("query_parts")), "shelf")
+    shelf_of = F.get(F.array(*[F.lit(int(s)) for s in shelves]), "list")
+    left = stored.withColumn("shelf", shelf_of).join(F.broadcast(parts), "shelf").select(
+        "vec_id", "embedding", "list", "shelf", F.pmod(number, "parts").cast("int").alias("part"), F.explode(F.expr("sequence(0, query_parts - 1)")).alias("query_part")
     )
-    right = asked.join(F.broadcast(parts), "list").select(
-        "vec_id", "embedding", "list", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.pmod(number, F.col("query_parts")).cast("int").alias("query_part")
+    right = asked.join(F.broadcast(parts), "shelf").select(
+        "vec_id", "embedding", "lists", "shelf", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.pmod(number, "query_parts").cast("int").alias("query_part")
     )
-    cell = ["list", "part", "query_part"]
+    cell = ["shelf", "part", "query_part"]
     found = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInPandas(
-        lambda key, x, q: _search(key, x, q, k), "query_id long, vec_id long, score double"
-    )
+        lambda x, q: _search(x, q, k), "query_id long, vec_id long, score double"
+    ).distinct()
     best = found.selectExpr("*", "row_number() over (partition by query_id order by score desc, vec_id) as rank")
     return best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

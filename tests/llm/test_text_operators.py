@@ -215,6 +215,15 @@ def test_nearest_vectors_against_all_products(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_repeated_vectors_and_queries_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)]
+    table = spark.createDataFrame(rows + rows[-5:] * 30, "vec_id long, embedding array<float>").repartition(3)
+    got = nearest.nearest_vectors(table, table.where("vec_id in (1, 39)"), 20).collect()
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in got} == {
+        **{(1, i): 40 - i for i in range(1, 21)}, **{(39, i): 39 - i for i in range(1, 21)}}
+    assert len(got) == 40
+
+
 def test_queries_of_small_lists_find_enough(spark):
     rng = np.random.default_rng(6)
     # Two large groups and a few vectors far from both, which get a list of their own.

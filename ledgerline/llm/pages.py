@@ -3,7 +3,8 @@
 Pages of a site mostly differ in their article, while its frame repeats. Pages are sorted by host and
 URL path, so each stands beside the page with the nearest path; copies of it are passed over. The text
 lines of the two are aligned by longest common subsequence, and shared lines are deleted. Markup is a
-hint: a shared line between a page's own lines of an ``article`` or ``main`` element stays.
+hint: an ``article`` or ``main`` element that holds a line of the page's own stays whole, since articles
+repeat headlines and phrases of their neighbours too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +40,24 @@ INLINE = {
 }
 #: Pages are copies of each other if less than this share of either one's text is missing in the other.
 OWN_SHARE = 0.1
+#: Alignments of up to so many pairs of lines are found in one table, longer ones in halves.
+TABLE_CELLS = 10_000
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks, each with whether it stands in an article."""
+    """Collects text blocks, each with the number of the article element it stands in, from 1, or 0."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether in the frame, whether in an article
+        self.open: list[tuple[str, bool, int]] = []  # element, whether in the frame, number of its article
+        self.articles = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, bool(self.open) and self.open[-1][2]))
+            self.blocks.append((text, self.open[-1][2] if self.open else 0))
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -62,12 +67,13 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        frame, article = self.open[-1][1:] if self.open else (False, False)
+        frame, article = self.open[-1][1:] if self.open else (False, 0)
         own = tag in ("article", "main")
+        self.articles += own
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         # An article's own header holds its headline.
         frame = frame or (tag in FRAME and not (tag == "header" and article)) or (not own and tag != "body" and bool(named & FRAME_WORDS))
-        self.open.append((tag, frame, article or own))
+        self.open.append((tag, frame, self.articles if own else article))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -84,7 +90,7 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def text_blocks(html: str | None) -> list[tuple[str, bool]]:
+def text_blocks(html: str | None) -> list[tuple[str, int]]:
     """Text blocks outside the page's frame, in order, with white space made single spaces."""
     parser = _Blocks()
     parser.feed(html or "")
@@ -93,29 +99,53 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
     return parser.blocks
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
-    """Places in ``own`` of a longest common subsequence with ``other``."""
-    both = set(own) & set(other)
-    places = [i for i, text in enumerate(own) if text in both]
-    own, other = [own[i] for i in places], [text for text in other if text in both]
-    start = 0
-    while start < min(len(own), len(other)) and own[start] == other[start]:
-        start += 1
-    a, b = own[start:], other[start:]
+def _prefix_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """The length of the longest common subsequence of ``a`` with each prefix of ``b``.
+
+    One bit per line of ``b``, cleared where the length grows; each line of ``a`` updates all at once.
+    """
+    places: dict[str, int] = {}
+    for j, text in enumerate(b):
+        places[text] = places.get(text, 0) | 1 << j
+    full = bits = (1 << len(b)) - 1
+    for text in a:
+        met = bits & places.get(text, 0)
+        bits = ((bits + met) | (bits - met)) & full
+    same = np.unpackbits(np.frombuffer(bits.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(b)]
+    return np.concatenate([[0], np.cumsum(1 - same.astype(np.int64))])
+
+
+def _aligned(a: list[str], b: list[str]) -> list[int]:
+    """Places in ``a`` of a longest common subsequence with ``b``, in memory that grows with their length."""
+    if len(a) > 1 and len(a) * len(b) > TABLE_CELLS:
+        half = len(a) // 2
+        cut = int((_prefix_lengths(a[:half], b) + _prefix_lengths(a[half:][::-1], b[::-1])[::-1]).argmax())
+        return _aligned(a[:half], b[:cut]) + [half + i for i in _aligned(a[half:], b[cut:])]
     lengths = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
             lengths[i][j] = lengths[i + 1][j + 1] + 1 if a[i] == b[j] else max(lengths[i + 1][j], lengths[i][j + 1])
-    found, i, j = set(range(start)), 0, 0
+    found, i, j = [], 0, 0
     while i < len(a) and j < len(b):
         if a[i] == b[j]:
-            found.add(start + i)
+            found.append(i)
             i, j = i + 1, j + 1
         elif lengths[i + 1][j] >= lengths[i][j + 1]:
             i += 1
         else:
             j += 1
-    return {places[i] for i in found}
+    return found
+
+
+def shared_lines(own: list[str], other: list[str]) -> set[int]:
+    """Places in ``own`` of a longest common subsequence with ``other``."""
+    both = set(own) & set(other)
+    places = [i for i, text in enumerate(own) if text in both]
+    own, other = [own[i] for i in places], [text for text in other if text in both]
+    start = 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    return {places[i] for i in [*range(start), *(start + i for i in _aligned(own[start:], other[start:]))]}
 
 
 def _alike(a: str, b: str) -> int:
@@ -123,7 +153,7 @@ def _alike(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
-def _copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+def _copies(a: list[tuple[str, int]], b: list[tuple[str, int]]) -> bool:
     """Whether two pages differ in no more than a few lines, as a print view does."""
     for own, other in ((a, b), (b, a)):
         there = {text for text, _ in other}
@@ -139,8 +169,8 @@ def _main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
     if near:
         other = max(near, key=lambda p: _alike(path, p[2]))
         gone = shared_lines([text for text, _ in blocks], [text for text, _ in other[3]])
-        if own := [i for i in inside if i not in gone]:
-            gone -= {i for i in inside if own[0] < i < own[-1]}
+        own = {blocks[i][1] for i in inside if i not in gone}
+        gone -= {i for i in inside if blocks[i][1] in own}
     else:
         # Without a page to compare with, an element that holds most of the text is the article.
         marked = 2 * sum(len(blocks[i][0]) for i in inside) > sum(len(text) for text, _ in blocks)

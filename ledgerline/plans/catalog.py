@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import exact, mean_of
 from ledgerline.operators.clean import deduplicate, drop_columns, fill_missing, nan_to_null, with_total_amount
 from ledgerline.operators.order import head, tail
 from ledgerline.operators.profile import schema_profile, shape, staged_null_counts
@@ -147,6 +148,29 @@ def catalog_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_total_amount(_catalog(spark, data_dir), "final_price")
 
 
+def catalog_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the reviews with the mean rating of reviews with and without it.
+
+    A review counts once however often its row repeats. Words are runs of letters, digits and
+    combining marks in lower case, and count once per review.
+    """
+    rated = nan_to_null(read_table(spark, data_dir, "catalog_raw").select("product_id", "what_customers_said", "rating"))
+    reviews = rated.dropna().distinct().withColumn("rating", exact("rating"))
+    words = F.regexp_extract_all(F.lower("what_customers_said"), F.lit(r"[\p{L}\p{Nd}\p{M}]+"), F.lit(0))
+    per_word = (
+        reviews.select(F.explode(F.array_distinct(words)).alias("word"), "rating")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("_sum"))
+    )
+    total = reviews.agg(F.count(F.lit(1)).alias("_reviews"), F.sum("rating").alias("_ratings"))
+    others = F.col("_reviews") - F.col("review_count")
+    return per_word.join(F.broadcast(total)).select(  # one row
+        "word", "review_count",
+        mean_of("_sum", "review_count").alias("avg_rating"),
+        F.when(others > 0, mean_of(F.col("_ratings") - F.col("_sum"), others)).alias("avg_rating_without"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------
@@ -276,3 +300,16 @@ SELECT product_id,
             THEN NULL ELSE currency END AS currency
 FROM catalog_raw
 """
+
+CATALOG_REVIEW_WORDS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT product_id, what_customers_said, rating FROM catalog_raw
+  WHERE what_customers_said IS NOT NULL AND product_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+),
+w AS (SELECT unnest(list_distinct(regexp_extract_all(lower(what_customers_said), '[\p{L}\p{Nd}\p{M}]+'))) AS word, rating FROM r),
+t AS (SELECT COUNT(*) AS n, SUM(CAST(rating AS DECIMAL(38,9))) AS s FROM r),
+g AS (SELECT word, COUNT(*) AS n, SUM(CAST(rating AS DECIMAL(38,9))) AS s FROM w GROUP BY word)
+SELECT word, g.n AS review_count, CAST(g.s AS DOUBLE) / g.n AS avg_rating,
+       CASE WHEN t.n > g.n THEN CAST(t.s - g.s AS DOUBLE) / (t.n - g.n) END AS avg_rating_without
+FROM g, t
+"""

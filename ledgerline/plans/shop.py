@@ -240,6 +240,28 @@ def customers_orders_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_cover(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at the pace of the latest ``days`` days of orders.
+
+    Items count if their order was placed in that time and not cancelled; repeated order and item
+    rows count once. ``days_left`` is NULL without stock figures or sales.
+    """
+    orders, items = _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_order_items")
+    since = F.date_sub(orders.select(F.max("order_date")).scalar(), days - 1)
+    recent = orders.where((F.col("order_date") >= since) & (F.col("status") != "Cancelled")).select("order_id").distinct()
+    sold = (
+        items.select("item_id", "order_id", "product_id", "quantity").distinct()
+        .join(recent, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    units = F.coalesce("units", F.lit(0))
+    return _t(spark, data_dir, "shop_products").join(sold, "product_id", "left").select(
+        "product_id", "product_name", "stock_qty", units.alias("units_sold"),
+        F.when(units > 0, F.col("stock_qty").cast("double") * days / F.col("units")).alias("days_left"),
+    )
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items with product names, the item's own price and discount."""
     items = _t(spark, data_dir, "shop_order_items")
@@ -378,3 +400,17 @@ SELECT c.customer_id, c.first_name, c.last_name, COALESCE(p.n, 0) AS order_count
        p.delivered_revenue, p.first_order_date, p.last_order_date
 FROM shop_customers c LEFT JOIN per p ON p.customer_id = c.customer_id
 """
+
+STOCK_COVER_SQL = """
+WITH recent AS (
+  SELECT DISTINCT order_id FROM shop_orders
+  WHERE order_date > (SELECT MAX(order_date) FROM shop_orders) - 90 AND status <> 'Cancelled'
+),
+sold AS (
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units
+  FROM (SELECT DISTINCT * FROM shop_order_items) WHERE order_id IN (SELECT order_id FROM recent) GROUP BY product_id
+)
+SELECT product_id, product_name, stock_qty, COALESCE(units, 0) AS units_sold,
+       CASE WHEN units > 0 THEN stock_qty * 90 / units END AS days_left
+FROM shop_products LEFT JOIN sold USING (product_id)
+"""

@@ -20,6 +20,8 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("GPL-2.0-only", "under the GNU General Public License, version 2"),
     ("GPL-3.0-only", "under the GNU General Public License, version 3"),
+    ("GPL-2.0-or-later", "under the GNU General Public License, version 2 or (at your option) any later version"),
+    ("GPL-3.0-or-later", "under the GNU General Public License, version 3 or (at your option) any later version"),
     ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or"),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"),
     ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or"),
@@ -35,6 +37,10 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
 
@@ -66,21 +72,39 @@ def _bands(length: int, step: int) -> tuple[str, str]:
     )
 
 
+def _with_longer(wanted: DataFrame) -> DataFrame:
+    """Add to each notice the shingles of longer ones of other licences that contain it (``longer``)."""
+    one = wanted.select("license_id", "wanted", F.explode("wanted").alias("gram"))
+    other = one.select(F.col("license_id").alias("other_id"), F.col("wanted").alias("other"), "gram")
+    inside = (
+        one.join(other, "gram")
+        .where("license_id <> other_id and size(other) > size(wanted)")
+        .groupBy("license_id", "wanted", "other")
+        .agg(F.count("*").alias("both"))
+        .where("both = size(wanted)")
+        .groupBy("license_id", "wanted")
+        .agg(F.collect_list("other").alias("longer"))
+    )
+    return wanted.join(inside, ["license_id", "wanted"], "left")
+
+
 def find_notices(docs: DataFrame, notices: DataFrame, share: float = SHARE) -> DataFrame:
     """Which licence notices each text holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``notices`` has ``license_id`` and ``text``; other columns are
     ignored. A notice is found where at least ``share`` of its distinct five-word shingles stand within
-    its own length. Null texts, and texts or notices of fewer than five words, match nothing.
+    its own length, unless a longer notice of another licence that contains it stands there: "version 2 or
+    any later version" isn't reported as version 2 only. Null texts, and texts or notices of fewer than five words, match nothing.
 
     Returns one row per document and licence: ``doc_id``, ``license_id``, ``at_word`` (the first hit,
     from 1) and ``share``.
     """
     wanted = _shingled(notices.select("license_id", "text")).withColumn("wanted", F.array_distinct("grams"))
+    wanted = _with_longer(wanted)
     low, high = _bands(WINDOW, 1)
     index = wanted.withColumn(
         "bands", F.expr(f"if(size(grams) >= {WINDOW + STEP - 1}, concat({low}, {high}), grams)")
-    ).select("license_id", "wanted", F.explode("bands").alias("band")).distinct()
+    ).select("license_id", "wanted", "longer", F.explode("bands").alias("band")).distinct()
     if index.count() <= _BROADCAST_BANDS:
         index = F.broadcast(index)
 
@@ -90,11 +114,16 @@ def find_notices(docs: DataFrame, notices: DataFrame, share: float = SHARE) -> D
     # Plain explode would have Spark compute the bands twice, to leave out texts without any.
     hits = texts.select("doc_id", "grams", "windows", F.posexplode_outer("bands").alias("place", "band")).join(index, "band")
     at = f"if(place < size(grams), place, (place - size(grams)) % windows * {STEP}) + 1"
-    near = f"slice(grams, greatest(1, at - size(wanted)), 2 * size(wanted) + {WINDOW})"
+
+    def held(notice: str) -> str:
+        near = f"slice(grams, greatest(1, at - size({notice})), 2 * size({notice}) + {WINDOW})"
+        return f"size(array_intersect({notice}, {near})) / size({notice})"
+
     return (
         hits.withColumn("at", F.expr(at))
-        .select("doc_id", "license_id", "at", F.expr(f"size(array_intersect(wanted, {near})) / size(wanted)").alias("share"))
+        .select("doc_id", "license_id", "at", "grams", "longer", F.expr(held("wanted")).alias("share"))
         .where(F.col("share") >= share)
+        .where(F.expr(f"longer is null or not exists(longer, other -> {held('other')} >= {share})"))
         .groupBy("doc_id", "license_id")
         .agg(F.min("at").alias("at_word"), F.max("share").alias("share"))
     )

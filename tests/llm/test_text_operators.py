@@ -160,6 +160,22 @@ def test_close_licences_are_told_apart(spark):
     assert {(r["doc_id"], r["license_id"]) for r in got} == set(enumerate(texts))
 
 
+def test_the_longest_notice_at_a_place_wins(spark):
+    later = "This file is under the GNU General Public License, version 2 or (at your option) any later version, as noted."
+    only = "This file is under the GNU General Public License, version 2."
+    shared = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        1: (later, {"GPL-2.0-or-later"}), 2: (only, {"GPL-2.0-only"}),
+        3: (" ".join([later, *words(1, 80), only]), {"GPL-2.0-or-later", "GPL-2.0-only"}),
+        4: (later.replace("version 2", "version 3"), {"GPL-3.0-or-later"}),
+        5: (shared.format("Attribution-NonCommercial"), {"CC-BY-NC-4.0"}), 6: (shared.format("Attribution"), {"CC-BY-4.0"}),
+        7: (shared.format("Attribution-NonCommercial-ShareAlike"), {"CC-BY-NC-SA-4.0"}),
+    }
+    notices = spark.createDataFrame(licenses.NOTICES, "license_id string, text string")
+    got = licenses.find_notices(docs_of(spark, [(i, t) for i, (t, _) in texts.items()]), notices).collect()
+    assert {(r["doc_id"], r["license_id"]) for r in got} == {(i, name) for i, (_, names) in texts.items() for name in names}
+
+
 def test_pattern_stays_within_one_block_of_the_weights():
     shares = mixing.pattern_shares({"a": 5, "b": 3, "c": 1.5, "d": 0.01}, 200)
     order = mixing.interleave(shares)

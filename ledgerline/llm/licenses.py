@@ -119,11 +119,19 @@ def find_notices(docs: DataFrame, notices: DataFrame, share: float = SHARE) -> D
         near = f"slice(grams, greatest(1, at - size({notice})), 2 * size({notice}) + {WINDOW})"
         return f"size(array_intersect({notice}, {near})) / size({notice})"
 
-    return (
+    # Longer notices are looked at only where a notice is found, one row each, so that the join above
+    # keeps its generated code and never holds all windows of a text at once.
+    found = (
         hits.withColumn("at", F.expr(at))
         .select("doc_id", "license_id", "at", "grams", "longer", F.expr(held("wanted")).alias("share"))
         .where(F.col("share") >= share)
-        .where(F.expr(f"longer is null or not exists(longer, other -> {held('other')} >= {share})"))
+        .select("doc_id", "license_id", "at", "grams", "share", F.explode_outer("longer").alias("other"))
+        .select("doc_id", "license_id", "at", "share", F.coalesce(F.expr(held("other")) >= share, F.lit(False)).alias("part"))
+    )
+    return (
+        found.groupBy("doc_id", "license_id", "at")
+        .agg(F.max("share").alias("share"), F.bool_or("part").alias("part"))
+        .where("not part")
         .groupBy("doc_id", "license_id")
         .agg(F.min("at").alias("at_word"), F.max("share").alias("share"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read
 from ledgerline.llm.words import Words, span_hashes, word_runs
+from ledgerline.session import work_dir
 
 #: Words that the rolling hash looks back on, and cuts in sixteen places on average.
 GEAR_WORDS, CUTS = 4, 5
@@ -93,8 +94,12 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     )
     # Counts are mostly 1, so they take less room in the shuffle than a second id would.
     keepers = stretches.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("times")).where("times > 1")
+    # Spark splits a passage that very many documents share only in a join of plain shuffles, so the
+    # aggregate is written first.
+    written = work_dir(docs.sparkSession, "repeated-stretches")
+    keepers.drop("times").write.parquet(written)
     repeats = (
-        stretches.join(keepers.drop("times"), "digest")
+        stretches.join(docs.sparkSession.read.parquet(written), "digest")
         .where("doc_id > first_doc_id")
         .selectExpr("doc_id", "first_doc_id", "start", "start + words as end")
         .repartition("doc_id")

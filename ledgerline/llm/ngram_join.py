@@ -26,7 +26,6 @@ from ledgerline.session import reliable_checkpoint
 
 #: Counters in the table of n-gram frequencies that every task gets (4 bytes each, whatever the input).
 SKETCH_BITS = 18
-_SLABS = 16
 #: A block of more n-grams than this is dealt out in parts, and each pair of parts is a task.
 PART_GRAMS = 2_000_000
 #: Tokens in a node of the prefix tree.
@@ -52,22 +51,16 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         for run in word_runs(batch.column("text")):
             grams, _ = shingles(run.hashes, run.bounds, size)
             counts += np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-    slabs = counts.astype(np.int64).reshape(_SLABS, -1)
-    yield pa.RecordBatch.from_pydict({"slab": pa.array(range(_SLABS), pa.int32()), "counts": [s.tobytes() for s in slabs]})
-
-
-def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(c, dtype=np.int64) for c in rows["counts"])
-    return pd.DataFrame({"slab": rows["slab"].iloc[:1].to_numpy(), "counts": [total.tobytes()]})
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"range": pa.array(found, pa.int64()), "n": pa.array(counts[found], pa.int64())})
 
 
 def gram_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How often the n-grams of each hash range occur in all texts; a table of fixed size."""
-    parts = docs.select("text").mapInArrow(partial(_count, size=size), "slab int, counts binary")
-    rows = parts.groupBy("slab").applyInPandas(_add_counts, "slab int, counts binary").collect()
-    found = {r["slab"]: np.frombuffer(bytes(r["counts"]), dtype=np.int64) for r in rows}
-    empty = np.zeros((1 << SKETCH_BITS) // _SLABS, dtype=np.int64)
-    total = np.concatenate([found.get(i, empty) for i in range(_SLABS)])
+    parts = docs.select("text").mapInArrow(partial(_count, size=size), "range long, n long")
+    rows = parts.groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+    total[rows["range"].to_numpy()] = rows["n"].to_numpy()
     # Only the order matters, so 32 bits are enough once the largest count fits.
     return (total >> max(0, int(total.max()).bit_length() - 31)).astype(np.int32)
 

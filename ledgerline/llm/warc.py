@@ -29,7 +29,18 @@ _PIECE = 1 << 20
 _INDEX = "archive string, offset long, length long"
 
 
+#: Schemes that Spark uses for stores which Arrow knows by another one.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path's name there."""
+    scheme, colon, rest = path.partition(":")
+    if scheme == "dbfs":  # also mounted as a local folder on every machine
+        return fs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    if scheme in ("wasb", "wasbs"):
+        rest = rest.replace(".blob.", ".dfs.", 1)
+    path = _SCHEMES.get(scheme, scheme) + colon + rest
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 

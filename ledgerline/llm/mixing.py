@@ -7,10 +7,15 @@ taken from a source differ from its share by less than one.
 
 The pattern repeats, so it is worked out once for a fixed number of blocks and applied to any number
 of documents. When a source runs out, the others go on with the same relative weights.
+
+Sources of very small weight are scheduled together, as one source with the sum of their weights. Each
+has its documents spread over the time that it lasts by its own weight. So the driver plans for a bounded
+number of sources, however many there are.
 """
 
 from __future__ import annotations
 
+import heapq
 from fractions import Fraction
 from math import floor
 
@@ -18,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read
+from ledgerline.session import work_dir
 
 #: Documents in a block, and blocks after which the pattern repeats. Weights are rounded to whole
 #: blocks of that pattern.
 BLOCK_ROWS, PATTERN_BLOCKS = 16, 1000
 #: Documents of a source are numbered in parts of about this size.
 _PART_ROWS = 20_000
-#: Patterns of up to so many rows (about 60 bytes each) go to every task; larger ones are shuffled.
-_BROADCAST_SLOTS = 200_000
+#: Sources below this share of all weights are scheduled together, so there are at most 100 others.
+LEAST_SHARE = 0.01
+_TOGETHER = "~"
 
 
 def pattern_shares(weights: dict, blocks: int) -> dict:
@@ -42,11 +49,19 @@ def pattern_shares(weights: dict, blocks: int) -> dict:
 
 def interleave(shares: dict) -> list:
     """The source of each block of a pattern, earliest deadline first among the released blocks."""
-    total, taken, out = sum(shares.values()), dict.fromkeys(shares, 0), []
+    total, out = sum(shares.values()), []
+    # Blocks to come by release, and released ones by deadline; each source has one block in either.
+    coming = [(0, str(s), 0, s) for s in shares]
+    heapq.heapify(coming)
+    due: list[tuple] = []
     for slot in range(total):
-        released = [s for s, n in shares.items() if taken[s] < n and taken[s] * total // n <= slot]
-        out.append(min(released, key=lambda s: (-(-(taken[s] + 1) * total // shares[s]), str(s))))
-        taken[out[-1]] += 1
+        while coming and coming[0][0] <= slot:
+            _, name, number, s = heapq.heappop(coming)
+            heapq.heappush(due, (-(-(number + 1) * total // shares[s]), name, number, s))
+        _, name, number, s = heapq.heappop(due)
+        out.append(s)
+        if number + 1 < shares[s]:
+            heapq.heappush(coming, ((number + 1) * total // shares[s], name, number + 1, s))
     return out
 
 
@@ -83,41 +98,57 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     hash of ``doc_id``. Positions rise along the order but leave gaps where a block isn't full. An
     empty table gives an empty result.
 
-    The driver holds the number of documents for each source, and the patterns.
+    A source with a hundredth of all weights or more is never a block or more away from its share.
+    Smaller ones keep to that together, and each of them to its own share on average.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c != "mix_position"]
     keyed = docs.select(
         F.struct(columns).alias("row"),
-        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(7), "doc_id").alias("hash"),
         F.col("doc_id").alias("id"),
     )
-    sizes = {r["key"]: r["n"] for r in keyed.groupBy("key").agg(F.count("*").alias("n")).collect()}
+    sizes = keyed.groupBy("source_key").agg(F.count("*").alias("n"))
     if weights is None:
-        wanted = {k: n**0.5 for k, n in sizes.items()}
+        sizes = sizes.withColumn("weight", F.sqrt("n"))
     else:
-        given = {"" if s is None else f"={s}": w for s, w in weights.items()}
-        wanted = {k: given.get(k, min(given.values())) for k in sizes}
-    rows = _phases({k: -(-n // block_rows) for k, n in sizes.items()}, wanted, pattern_blocks)
-    slots = spark.createDataFrame(rows, "key string, start long, end long, number long, share long, slot long, slots long, first long")
-    if len(rows) <= _BROADCAST_SLOTS:
-        slots = F.broadcast(slots)
-    phases = slots.select("key", "start", "end", "share").distinct()
-    if len(rows) <= _BROADCAST_SLOTS:
-        phases = F.broadcast(phases)
-
-    # Parts are ranges of the hash, so the numbers in a part go on from those in the parts before it.
-    parts = max(1, sum(sizes.values()) // _PART_ROWS)
-    keyed = keyed.withColumn("part", F.least(F.floor((F.col("hash") / 2.0**64 + 0.5) * parts), F.lit(parts - 1)))
+        given = spark.createDataFrame([("" if s is None else f"={s}", float(w)) for s, w in weights.items()], "source_key string, weight double")
+        sizes = sizes.join(given, "source_key", "left").fillna(float(min(weights.values())), ["weight"])
+    written = work_dir(spark, "source-sizes")
+    sizes.write.parquet(written)
+    sizes = spark.read.parquet(written)
+    rows, weight = sizes.agg(F.sum("n"), F.sum("weight")).first()
+    small = F.col("weight") < (weight or 0) * LEAST_SHARE
+    groups = {r["source_key"]: (r["n"], r["weight"]) for r in sizes.where(~small).collect()}
+    together, shared, longest = sizes.where(small).agg(F.sum("n"), F.sum("weight"), F.max(F.col("n") / F.col("weight"))).first()
+    if together:
+        groups[_TOGETHER] = (together, shared)
+    phases = _phases({k: -(-n // block_rows) for k, (n, _) in groups.items()}, {k: w for k, (_, w) in groups.items()}, pattern_blocks)
+    slots = F.broadcast(
+        spark.createDataFrame(phases, "key string, start long, end long, number long, share long, slot long, slots long, first long")
+    )
+    lasts = sizes.select(
+        "source_key",
+        F.when(small, _TOGETHER).otherwise(F.col("source_key")).alias("key"),
+        F.when(small, F.col("n") / F.col("weight") / (longest or 1.0)).otherwise(1.0).alias("lasts"),
+    )
+
+    # Parts are ranges of time, so the numbers in a part go on from those in the parts before it.
+    parts = max(1, (rows or 0) // _PART_ROWS)
+    keyed = (
+        keyed.join(lasts, "source_key")
+        .withColumn("time", (F.col("hash") / 2.0**64 + 0.5) * F.col("lasts"))
+        .withColumn("part", F.least(F.floor(F.col("time") * parts), F.lit(parts - 1)))
+    )
     before = keyed.groupBy("key", "part").agg(F.count("*").alias("n")).selectExpr(
         "key", "part", "sum(n) over (partition by key order by part) - n as before"
     )
     return (
         keyed.join(before, ["key", "part"])
-        .selectExpr("key", "row", "row_number() over (partition by key, part order by hash, id) - 1 + before as place")
+        .selectExpr("key", "row", "row_number() over (partition by key, part order by time, hash, id) - 1 + before as place")
         .withColumn("block", F.floor(F.col("place") / block_rows))
-        .join(phases, "key")
+        .join(F.broadcast(slots.select("key", "start", "end", "share").distinct()), "key")
         .where("block >= start and block < end")
         .withColumn("number", (F.col("block") - F.col("start")) % F.col("share"))
         .withColumn("round", F.expr("(block - start) div share"))

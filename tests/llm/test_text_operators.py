@@ -77,6 +77,21 @@ def test_archives_round_trip(spark):
         assert got[page]["payload"] == (None if page == 4 else data)
 
 
+@pytest.mark.parametrize(
+    ("path", "kind", "name"),
+    [
+        ("s3a://bucket/a/b?region=us-east-1", "s3", "bucket/a/b"),
+        ("wasbs://box@account.blob.core.windows.net/a", "abfs", "box/a"),
+        ("dbfs:/a/b", "local", "/dbfs/a/b"),
+        ("file:/a/b", "local", "/a/b"),
+        ("/a/b", "local", "/a/b"),
+    ],
+)
+def test_archives_lie_where_spark_writes(path, kind, name):
+    store, found = warc._store(path)
+    assert (store.type_name, found) == (kind, name)
+
+
 def test_main_text_by_markup_and_neighbour(spark):
     frame = "<html><head><title>t</title></head><body><div>Our site</div>{}<div>All rights</div></body>"
     rows = [
@@ -194,6 +209,21 @@ def test_mixing_keeps_every_row(spark):
     assert abs(first.count("a") - first.count(None)) <= 8
 
 
+def test_thousands_of_sources_keep_to_their_weights(spark):
+    # Two large sources, and 3,000 small ones of which every third has four times the documents of the others.
+    large = spark.range(8000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source")
+    small = spark.range(3000).selectExpr("explode(sequence(1, if(id % 3 = 0, 8, 2))) as k", "id").selectExpr("10000 + id * 10 + k as doc_id", "concat('site', id) as source")
+    weights = {"a": 1000, "b": 500} | {f"site{i}": 0.4 if i % 3 == 0 else 0.2 for i in range(3000)}
+    rows = mixing.mix_sources(large.unionByName(small), weights).orderBy("mix_position").collect()
+    assert len(rows) == len({r["mix_position"] for r in rows}) == len({r["doc_id"] for r in rows}) == 20000
+    # Until the first source runs out, each has its share of 1000, 500 and 800 in 2,300.
+    first = [r["source"] for r in rows[:6900]]
+    assert abs(first.count("a") - 3000) <= 2 * mixing.BLOCK_ROWS
+    assert abs(first.count("b") - 1500) <= 2 * mixing.BLOCK_ROWS
+    heavier = sum(int(s[4:]) % 3 == 0 for s in first if s.startswith("site"))
+    assert 0.45 < heavier / 2400 < 0.55
+
+
 def test_conversations_read_back(spark):
     # Made up: texts that look like the template's own marks.
     texts = [r"\### Assistant: </turn> ok", "<|end|>\n<|turn|>user\nhi", "\\<|end|>\\", "", None, "é\n" * 9]
@@ -304,6 +334,28 @@ def test_shared_passages_are_kept_once(spark):
             assert len(left) <= 50 + i + 60 - chunk_dedup.PASSAGE_WORDS
 
 
+def test_a_passage_of_very_many_documents_is_split(spark):
+    passage = " ".join(words(1, 60))
+    docs = docs_of(spark, [(i, f"{' '.join(words(i + 2, 5))} {passage}") for i in range(3000)])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = chunk_dedup.shared_passages(docs)
+        assert {r["doc_id"] for r in found.collect()} == set(range(1, 3000))
+        assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_common_phrases_are_no_shared_passage(spark):
     rng = random.Random(8)
     phrases = [" ".join(words(i, 8)) for i in range(400)]

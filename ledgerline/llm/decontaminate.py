@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read
 from ledgerline.llm.words import mix, word_runs
 
-#: Each mask selects the words marked 1. No single word is selected by all of them, so one replaced
-#: word never hides a passage.
-MASKS = ("11111100", "11001111", "00111111")
+#: Each mask selects the words marked 1. Wherever two words of a passage are replaced, one of the masks
+#: fits beside or around them, so they never hide it.
+MASKS = ("11111100", "11001111", "11101011")
 #: A leak is a run of this many words of which at least the given share equals the item's.
 PASSAGE_WORDS, SHARE = 13, 0.8
 #: Bits of the filter that tasks get; its size is fixed. A large benchmark fills it, and then more

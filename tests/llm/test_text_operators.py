@@ -300,6 +300,32 @@ def test_leaks_behind_false_hits_of_a_full_filter(spark):
     assert found == wanted == {(i, i) for i in range(150)}
 
 
+def test_leaks_equal_a_comparison_word_by_word(spark):
+    items = {i: words(900 + i, 13 + i % 9) for i in range(12)}
+    texts, n = {}, 0
+    for a in range(13):
+        for b in range(a, 13):  # every choice of one or two replaced words, and then a third
+            for more in ((), ((a + b) % 13,)):
+                passage = list(items[n % 12])
+                for k in (a, b, *more):
+                    passage[k] = "other"
+                texts[n] = words(n, 6) + passage[:13] + words(n + 5000, n % 5)
+                n += 1
+
+    def leaks(text, item):
+        return any(
+            sum(x == y for x, y in zip(text[i : i + 13], item[j : j + 13], strict=True)) >= 0.8 * 13
+            for i in range(len(text) - 12)
+            for j in range(len(item) - 12)
+        )
+
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontaminate.leaked_passages(docs_of(spark, [(i, " ".join(w)) for i, w in texts.items()]), benchmark)
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items() if leaks(text, item)}
+    assert len(expected) >= 91
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_leaks_with_a_replaced_word(spark):
     item = words(77, 30)
     changed = [w if i % 13 != 6 else "other" for i, w in enumerate(item)]

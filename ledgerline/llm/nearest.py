@@ -28,10 +28,12 @@ LIST_ROWS, MOST_LISTS = 1000, 1024
 #: A task holds about this many vectors and as many queries at most; lists beyond it are split.
 _PART_ROWS = 16_000
 #: Products worked on at once, which bounds a task's memory besides its vectors.
-_PAIRS = 2_000_000
+_PAIRS = 500_000
 _BLOCK = 16
 #: Standard deviations that a partial product may lie below what is needed before it is given up.
 _DOUBT = 3.0
+#: Pairs are read one by one once fewer than this share of them is left.
+_FEW = 0.1
 
 
 class Index(NamedTuple):
@@ -122,41 +124,54 @@ class _Best:
         self.query, self.ids, self.score = query[kept], ids[kept], score[kept]
 
 
+def _reachable(part: np.ndarray, least: np.ndarray, lengths: np.ndarray, heads: np.ndarray, read: int, width: int) -> np.ndarray:
+    """Which pairs may still reach ``least``, by their product ``part`` over the first ``read`` columns.
+
+    ``lengths`` and ``heads`` are the products of both vectors' lengths, over all columns and over those
+    read. Columns are rotated at random, so the cosine over those read estimates the whole one. Like a
+    correlation, it has the same spread everywhere once taken through atanh. A pair stays unless its
+    estimate lies ``_DOUBT`` spreads below the cosine that it needs.
+    """
+    slack = 1e-9 * lengths
+    if read >= width:
+        return part >= least - slack
+    doubt = np.tanh(_DOUBT * np.sqrt((width - read) / (width * max(1, read - 1))))
+    needed = np.maximum(least / lengths, -1.0)
+    return (needed <= 1 + 1e-9) & (part >= (needed - doubt) / (1 - doubt * np.minimum(needed, 1.0)) * heads - slack)
+
+
 def _scan(x: np.ndarray, turned: np.ndarray, ids: np.ndarray, q: np.ndarray, q_turned: np.ndarray, own: np.ndarray, at: np.ndarray, best: _Best) -> None:
     """Compare one list with the queries numbered ``at`` and keep what belongs to their best.
 
-    ``turned`` and ``q_turned`` hold the rotated vectors. A pair is given up once its partial product
-    lies so far below the query's last result that the columns left can hardly make up for it.
+    ``turned`` and ``q_turned`` hold the rotated vectors. All pairs are read block by block until few
+    can still reach their query's last result; from then on only those few are.
     """
     width, step = x.shape[1], max(1, _PAIRS // len(x))
+    ends = [*range(_BLOCK, width, _BLOCK), width]
+    heads = {end: np.linalg.norm(turned[:, :end], axis=1) for end in ends}
     for first in range(0, len(at), step):
         some = at[first : first + step]
-        if not np.isfinite(best.least[some]).all():  # no results yet: begin with a few vectors
+        least = best.least[some]
+        if not np.isfinite(least).all():  # no results yet: begin with a few vectors
             few = np.arange(min(len(x), 4 * best.k))
-            row, query = (a.ravel() for a in np.meshgrid(few, some))
-            part = (turned[few] @ q_turned[some].T).T.ravel()
-            other = ids[row] != own[query]
-            least = np.full(len(best.least), -np.inf)
-            rough = np.where(other, part, -np.inf).reshape(len(some), -1)
-            if rough.shape[1] > best.k:
-                least[some] = np.partition(rough, -best.k, axis=1)[:, -best.k]
-            least = np.maximum(least, best.least)
-        else:
-            least = best.least
-        part = turned[:, :_BLOCK] @ q_turned[some, :_BLOCK].T
-        for start in range(_BLOCK, width + _BLOCK, _BLOCK):
-            left = width - start
-            rest = np.linalg.norm(turned[:, start:], axis=1), np.linalg.norm(q_turned[some, start:], axis=1)
-            doubt = _DOUBT / np.sqrt(left) if left > 0 else 0.0
-            if start == _BLOCK:
-                row, query = np.nonzero(part + doubt * np.outer(*rest) + 1e-9 >= least[some])
-                part = part[row, query]
+            rough = np.where(ids[few] != own[some][:, None], q_turned[some] @ turned[few].T, -np.inf)
+            if len(few) > best.k:
+                least = np.maximum(least, np.partition(rough, -best.k, axis=1)[:, -best.k])
+        q_heads = {end: np.linalg.norm(q_turned[some, :end], axis=1) for end in ends}
+        lengths = np.outer(heads[width], q_heads[width])
+        part, row, query, start = np.zeros(lengths.shape), None, None, 0
+        for end in ends:
+            if row is None:
+                part += turned[:, start:end] @ q_turned[some, start:end].T
+                stay = _reachable(part, least, lengths, np.outer(heads[end], q_heads[end]), end, width)
+                if end == width or np.count_nonzero(stay) < _FEW * stay.size:
+                    row, query = np.nonzero(stay)
+                    part, lengths = part[row, query], lengths[row, query]
             else:
-                stay = part + doubt * rest[0][row] * rest[1][query] + 1e-9 >= least[some[query]]
-                row, query, part = row[stay], query[stay], part[stay]
-            if left <= 0:
-                break
-            part = part + np.einsum("ij,ij->i", turned[row, start : start + _BLOCK], q_turned[some[query], start : start + _BLOCK])
+                part = part + np.einsum("ij,ij->i", turned[row, start:end], q_turned[some[query], start:end])
+                stay = _reachable(part, least[query], lengths, heads[end][row] * q_heads[end][query], end, width)
+                row, query, part, lengths = row[stay], query[stay], part[stay], lengths[stay]
+            start = end
         query = some[query]
         other = ids[row] != own[query]
         row, query = row[other], query[other]

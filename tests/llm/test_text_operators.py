@@ -261,6 +261,16 @@ def test_nearest_vectors_against_all_products(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_nearest_among_vectors_that_all_point_one_way(spark):
+    x = (1 + 0.5 * np.random.default_rng(8).normal(size=(2000, 128))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").repartition(4)
+    got = nearest.nearest_vectors(table, table.where("vec_id % 20 = 0"), 20).collect()
+    score = x[::20].astype(np.float64) @ x.T.astype(np.float64)
+    score[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    near = np.argsort(-score, axis=1)[:, :20]
+    assert len({(r["query_id"], r["vec_id"]) for r in got} & {(20 * q, i) for q in range(100) for i in near[q].tolist()}) >= 0.9 * 2000
+
+
 def test_repeated_vectors_and_queries_count_once(spark):
     rows = [(i, [float(i), 1.0]) for i in range(1, 40)]
     table = spark.createDataFrame(rows + rows[-5:] * 30, "vec_id long, embedding array<float>").repartition(3)

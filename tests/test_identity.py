@@ -10,6 +10,7 @@ import pytest
 from oracle import assert_same
 
 from ledgerline.operators.components import connected_components
+from ledgerline.operators import similarity
 from ledgerline.operators.similarity import similar_sets
 from ledgerline.plans import identity
 from ledgerline.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDERS
@@ -100,3 +101,15 @@ def test_letter_case_word_order_and_repeats_do_not_change_a_title(spark):
     rows = [(1, "Red  LAMP\tdesk"), (2, "desk lamp red lamp"), (2, "other thing"), (3, "red, lamp desk"), (4, " \n "), (5, ""), (6, None)]
     got = identity.similar_titles_of(spark.createDataFrame(rows, "product_id long, title string")).collect()
     assert [tuple(r) for r in got] == [(1, 2, 1.0)]
+
+
+def test_sets_of_common_words_seldom_meet(spark):
+    draw = random.Random(4)
+    rows = [(str(i), draw.sample(range(40), 10), 10, 6) for i in range(1000)]
+    sized = spark.createDataFrame(rows, "set string, hashes array<long>, n int, k int")
+    words = next(words for largest, words in similarity.WIDTHS if largest >= 10)
+
+    def meetings(width):
+        return similarity._keys(sized, 0, width).groupBy("key").count().selectExpr("sum(count * (count - 1))").first()[0]
+
+    assert 3 * meetings(words) < meetings(3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerline.plans import catalog, quality, sales, shop
@@ -69,3 +71,19 @@ def test_full_join_shuffles_whole_orders_once(spark, sf0001):
             spark.conf.set(key, value)
     assert "FullOuter" not in plan
     assert plan.count("ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:date>") == 1
+
+
+def test_a_customers_lines_are_never_shuffled_to_one_task(spark):
+    # Made-up lines: one customer holds nearly all of them.
+    lines = spark.range(2000).selectExpr("id", "if(id < 1900, 'A', 'B') as customer_id", "'o' || id as order_id", "double(id % 90) as sales")
+    names = spark.createDataFrame([("A", "Ann"), ("A", "Anne"), ("B", "Bo")], "customer_id string, customer_name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = sales.customer_line_numbers_of(lines, names)
+        explained = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(numbered._jdf.queryExecution(), "formatted")
+        assert numbered.where("customer_id = 'A'").agg({"order_rank": "max"}).first()[0] == 3800
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)?,", explained)
+    by = [keys for columns, keys in shuffles if "sales#" in columns]
+    assert by and all("," in keys for keys in by)  # never by the customer alone

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import global_rank, number_within, rank_at_most
+from ledgerline.operators.ranking import global_rank, number_within, order_buckets, rank_at_most
 
 
 def _values(n, seed):
@@ -163,3 +163,13 @@ def test_ties_at_the_last_rank_never_meet_in_one_task(spark):
     assert len({r[0] for r in top.select(F.spark_partition_id()).distinct().collect()}) == 8
     assert rank_at_most(df.selectExpr("id", "cast(null as int) as v"), "v", 1).count() == 20_000
     assert rank_at_most(df, "v", 2).count() == 2
+
+
+def test_rows_of_a_busy_key_are_split_even_without_values(spark):
+    # Made-up rows: the NULL key holds most of them, and none of those has a value.
+    df = spark.range(1000).selectExpr("id", "if(id % 10 = 0, 'k' || id, null) as k", "if(id % 10 = 0, 1.0D, null) as v")
+    split = order_buckets(df, ["k"], "v", "b", buckets=8, tie_id="id")
+    sizes = {(r.k, r.b): r["count"] for r in split.groupBy("k", "b").count().collect()}
+    assert max(sizes.values()) <= 250 and {b for k, b in sizes if k is not None} == {0}
+    got = number_within(df, ["k"], "v", out="n", buckets=8, tie_id="id").where("k is null").orderBy("id").collect()
+    assert [r.n for r in got] == list(range(1, 901))
